@@ -61,10 +61,11 @@ def test_one_sample_ttest_p_values(spark, sf001):
 
 def test_sessionize_splits_on_gap(spark):
     from metricloom.operators.sessions import sessionize
-    # Made-up events: user 1 has a 31-minute gap that crosses an hour bucket.
-    rows = [(1, 1, "2024-01-01 10:00:00"), (2, 1, "2024-01-01 10:29:00"), (3, 1, "2024-01-01 11:00:00"),
-            (4, 1, "2024-01-01 11:31:01"), (5, 2, "2024-01-01 23:50:00"), (6, 2, "2024-01-02 00:10:00")]
+    # Made-up events: user 1 splits after 45 minutes, keeps one session across an hour
+    # bucket (25-minute gap), then splits after 31 minutes; user 2 crosses midnight.
+    rows = [(1, 1, "2024-01-01 10:00:00"), (2, 1, "2024-01-01 10:45:00"), (3, 1, "2024-01-01 11:10:00"),
+            (4, 1, "2024-01-01 11:41:01"), (5, 2, "2024-01-01 23:50:00"), (6, 2, "2024-01-02 00:10:00")]
     df = spark.createDataFrame(rows, "event_id long, user_id long, t string").withColumn(
         "t", F.to_timestamp_ntz("t"))
     got = {r.event_id: r.session_no for r in sessionize(df, "user_id", "t", 1800, tie_break="event_id").collect()}
-    assert got == {1: 1, 2: 1, 3: 1, 4: 2, 5: 1, 6: 1}
+    assert got == {1: 1, 2: 2, 3: 2, 4: 3, 5: 1, 6: 1}
