@@ -17,7 +17,7 @@ def month_start(c: Column | str) -> Column:
 
 def parse_iso_date(c: Column | str) -> Column:
     """ISO 'yyyy-MM-dd' text to DATE; anything else gives NULL."""
-    return F.try_to_date(F.trim(_col(c)), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.trim(_col(c)), "yyyy-MM-dd")
 
 
 def calendar_days(end: Column | str, start: Column | str) -> Column:
