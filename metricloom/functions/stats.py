@@ -75,3 +75,53 @@ def safe_ratio(num: Column, den: Column, default: Column | None = None) -> Colum
     """num / den where den is positive, else ``default`` (NULL by default)."""
     out = F.when(den > 0, num.cast("double") / den.cast("double"))
     return F.coalesce(out, default) if default is not None else out
+
+
+# The same tail probabilities as SQL text for DuckDB, which has no error function:
+# Simpson's rule over a finite interval, used by the SQL statements that state
+# the results of the hypothesis-test jobs.
+_SIMPSON_STEPS = 40_000
+
+
+def _simpson_sql(integrand: str, lo: str, hi: str) -> str:
+    """Integral of ``integrand`` (with ``{x}`` for the variable) from ``lo`` to ``hi``."""
+    n = _SIMPSON_STEPS
+    step = f"(({hi}) - ({lo})) / {n}"
+    point = f"(({lo}) + i * {step})"
+    body = integrand.replace("{x}", point)
+    weight = f"CASE WHEN i = 0 OR i = {n} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
+    return f"(SELECT sum({weight} * {body}) * {step} / 3 FROM range(0, {n + 1}) r(i))"
+
+
+def normal_sf_sql(z: str) -> str:
+    """P(Z > |z|) as a DuckDB expression (upper tail of the absolute value)."""
+    integrand = "exp(-0.5 * {x} * {x})"
+    return f"({_simpson_sql(integrand, f'abs({z})', f'abs({z}) + 40')} / sqrt(2 * pi()))"
+
+
+def normal_p_value_sql(z: str, alternative: str = "two-sided") -> str:
+    tail = normal_sf_sql(z)
+    if alternative == "two-sided":
+        return f"least(1.0, 2 * {tail})"
+    sign = "" if alternative in ("larger", "greater") else "-"
+    return f"(CASE WHEN {sign}({z}) >= 0 THEN {tail} ELSE 1 - {tail} END)"
+
+
+def t_sf_abs_sql(t: str, df: str) -> str:
+    """P(T > |t|) for Student's t as a DuckDB expression.
+
+    With t = sqrt(df) tan(theta) the tail is
+    Gamma((df+1)/2) / (sqrt(pi) Gamma(df/2)) * integral of cos(theta)^(df-1) from atan(|t|/sqrt(df)) to pi/2.
+    """
+    lo = f"atan(abs({t}) / sqrt({df}))"
+    integral = _simpson_sql(f"pow(cos({{x}}), ({df}) - 1)", lo, "pi() / 2")
+    const = f"exp(lgamma(({df} + 1) / 2.0) - lgamma(({df}) / 2.0)) / sqrt(pi())"
+    return f"({const} * {integral})"
+
+
+def t_p_value_sql(t: str, df: str, alternative: str = "two-sided") -> str:
+    tail = t_sf_abs_sql(t, df)
+    if alternative == "two-sided":
+        return f"least(1.0, 2 * {tail})"
+    sign = "" if alternative in ("greater", "larger") else "-"
+    return f"(CASE WHEN {sign}({t}) >= 0 THEN {tail} ELSE 1 - {tail} END)"

@@ -74,14 +74,16 @@ def complete_grid(df: DataFrame, dims: Sequence[str], fill: dict[str, object],
     It is meant for categorical dimensions of aggregated report frames, whose
     domains are small; it never pairs input rows with each other.
     """
+    # Each value is wrapped in a one-element array so that NULL survives collect_set.
     domains = df.groupBy(*within).agg(
-        *[F.collect_set(F.struct(F.col(d).alias("v"))).alias(f"_dom_{d}") for d in dims])
+        *[F.collect_set(F.array(F.col(d))).alias(f"_dom_{d}") for d in dims])
     grid = domains
     for d in dims:
-        grid = grid.withColumn(d, F.explode(f"_dom_{d}").getField("v"))
+        grid = grid.withColumn(f"_one_{d}", F.explode(f"_dom_{d}")).withColumn(d, F.col(f"_one_{d}")[0])
     grid = grid.select(*within, *dims)
     keys = list(within) + list(dims)
-    cond = [grid[k].eqNullSafe(df[k]) for k in keys]
-    out = grid.join(df, cond, "left").select(
-        *[grid[k].alias(k) for k in keys], *[df[c] for c in df.columns if c not in keys])
+    others = [c for c in df.columns if c not in keys]
+    measures = df.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *others)
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    out = grid.join(measures, cond, "left").select(*keys, *others)
     return out.fillna(fill) if fill else out
