@@ -76,7 +76,9 @@ def ingest_app_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     from metricloom.sources.files import resolve_root, write_run
     root = resolve_root(spark, out_dir)
     clean, rejected = clean_app_events(spark, data_dir)
-    path = write_run(clean.repartition("event_day"), root, "app_events_clean", partition_by=["event_day"])
+    # Rebalance by day: adaptive execution splits a heavy day into several files
+    # and merges light ones, instead of one task per day.
+    path = write_run(clean.hint("rebalance", "event_day"), root, "app_events_clean", partition_by=["event_day"])
     write_run(rejected, root, "app_events_rejected")
     return spark.read.parquet(path).select(*CLEAN_EVENT_COLUMNS)
 
