@@ -8,6 +8,7 @@ repeated values, instead of one ``Expand`` copy of every row per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,9 +102,19 @@ def nullity_correlation(df: DataFrame) -> DataFrame:
     varying = [c for c in df.columns if 0 < counts[c] < counts["_rows"]]
     if len(varying) < 2:
         return df.sparkSession.createDataFrame([], "column_a string, column_b string, correlation double")
-    indicators = df.select(*[F.col(c).isNull().cast("int").alias(c) for c in varying])
-    m = pearson_matrix(indicators, varying, diagonal=False)
-    return m.select("column_a", "column_b", F.col("r").alias("correlation"))
+    # Indicators are 0/1 and never NULL, so every correlation follows from the
+    # column sums and the pairwise co-missing counts of one aggregate.
+    pairs = [(a, b) for i, a in enumerate(varying) for b in varying[i + 1:]]
+    both = df.agg(F.count(F.lit(1)).alias("_n"),
+                  *[F.count_if(F.col(a).isNull() & F.col(b).isNull()).alias(f"{a}__with__{b}") for a, b in pairs]).first()
+    n = both["_n"]
+    rows = []
+    for a, b in pairs:
+        sa, sb, sab = counts[a], counts[b], both[f"{a}__with__{b}"]
+        den = math.sqrt((n * sa - sa * sa) * (n * sb - sb * sb))
+        r = (n * sab - sa * sb) / den if den > 0 else None
+        rows += [(a, b, r), (b, a, r)]
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, correlation double")
 
 
 def join_coverage(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
