@@ -85,10 +85,14 @@ def contaminated_units(asg: DataFrame) -> DataFrame:
 
 
 def clean_units(asg: DataFrame) -> DataFrame:
-    """One row per kept (experiment, user_id, arm) with ``t0``, contaminated users removed."""
+    """One row per kept (experiment, user_id, arm) with ``t0``, contaminated users removed.
+
+    The unit's device is that of its earliest assignment; at equal times a
+    named device wins over a missing one, then the smaller name.
+    """
     units = asg.groupBy("experiment", "user_id").agg(
         F.min("arm").alias("arm"), F.min("assigned_at").alias("t0"),
-        F.min_by("device", F.col("assigned_at")).alias("device"))
+        F.min_by("device", F.struct("assigned_at", F.col("device").isNull(), "device")).alias("device"))
     return units.join(contaminated_units(asg), ["experiment", "user_id"], "left_anti")
 
 
@@ -299,9 +303,11 @@ def _ztest_sql(n_a: str, s_a: str, n_b: str, s_b: str) -> tuple[str, str, str]:
 # Units kept for a readout: users of one experiment in exactly one arm and in no other experiment.
 CLEAN_UNITS_CTE = """
 multi AS (SELECT user_id FROM asg GROUP BY 1 HAVING count(DISTINCT experiment) > 1),
+dv AS (SELECT experiment, user_id, device FROM asg
+       QUALIFY row_number() OVER (PARTITION BY experiment, user_id ORDER BY assigned_at, device IS NULL, device) = 1),
 pe AS (SELECT experiment, user_id, count(DISTINCT arm) AS arms, min(arm) AS arm, min(assigned_at) AS t0,
-              arg_min(device, assigned_at) AS device
-       FROM asg GROUP BY 1, 2),
+              any_value(dv.device) AS device
+       FROM asg JOIN dv USING (experiment, user_id) GROUP BY 1, 2),
 kept AS (SELECT * FROM pe WHERE arms <= 1 AND user_id NOT IN (SELECT user_id FROM multi)),
 conv AS (SELECT k.*, EXISTS (SELECT 1 FROM orders o WHERE o.user_id = k.user_id AND o.event_time >= k.t0
                              AND o.event_time < k.t0 + INTERVAL 168 HOURS) AS converted FROM kept k)"""
