@@ -7,7 +7,7 @@ that dashboards show beside the headline metrics. Orders are current versions;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.stats import t_p_value_sql
@@ -200,3 +200,65 @@ s AS (SELECT *, CASE WHEN days_a >= 2 AND days_b >= 2 AND qa + qb > 0 THEN (mean
 SELECT experiment, days_a::BIGINT AS days_a, days_b::BIGINT AS days_b, mean_a, mean_b, tt AS t, dof AS df,
        {t_p_value_sql("tt", "dof")} AS p_value FROM s
 """
+
+
+def metric_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid revenue, orders, buyers and AOV by month, by buyer region, by both and in total, with shares and ranks.
+
+    One grouping-sets aggregate computes every level; ``level`` names it, and
+    share and rank compare rows of the same level (within the month for the
+    month-and-region level).
+    """
+    accounts = read_table(spark, data_dir, "accounts", ["user_id", "region"])
+    paid = paid_orders(spark, data_dir).withColumn("month", F.trunc(F.to_date("order_date"), "month"))
+    j = paid.join(accounts, paid.buyer_id == accounts.user_id, "left")
+    agg = j.groupingSets([["month", "region"], ["month"], ["region"], []], "month", "region").agg(
+        F.grouping_id().alias("_g"), F.sum("total_amount").cast("decimal(18,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("buyer_id").alias("buyers"))
+    level = (F.when(F.col("_g") == 0, "month_region").when(F.col("_g") == 1, "month")
+             .when(F.col("_g") == 2, "region").otherwise("total"))
+    out = agg.withColumn("level", level)
+    within = F.when(F.col("level") == "month_region", F.col("month"))
+    w = Window.partitionBy("level", "_within")
+    out = out.withColumn("_within", within)
+    return out.select(
+        "level", "month", "region", "revenue", "orders", "buyers",
+        F.round(F.col("revenue") / F.col("orders"), 2).cast("double").alias("aov"),
+        (F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(w)).alias("revenue_share"),
+        F.rank().over(w.orderBy(F.col("revenue").desc())).cast("int").alias("revenue_rank"))
+
+
+METRIC_BREAKDOWN_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+j AS (SELECT date_trunc('month', p.order_date)::DATE AS month, a.region, p.total_amount, p.buyer_id
+      FROM paid p LEFT JOIN accounts a ON a.user_id = p.buyer_id),
+g AS (SELECT CASE grouping(month, region) WHEN 0 THEN 'month_region' WHEN 1 THEN 'month' WHEN 2 THEN 'region'
+                  ELSE 'total' END AS level, month, region, sum(total_amount)::DECIMAL(18,2) AS revenue,
+             count(*)::BIGINT AS orders, count(DISTINCT buyer_id)::BIGINT AS buyers
+      FROM j GROUP BY GROUPING SETS ((month, region), (month), (region), ())),
+w AS (SELECT *, CASE WHEN level = 'month_region' THEN month END AS within FROM g)
+SELECT level, month, region, revenue, orders, buyers,
+       ((revenue * 100)::BIGINT * 2 + orders) // (2 * orders) / 100.0 AS aov,
+       revenue::DOUBLE / sum(revenue::DOUBLE) OVER (PARTITION BY level, within) AS revenue_share,
+       (rank() OVER (PARTITION BY level, within ORDER BY revenue DESC))::INTEGER AS revenue_rank
+FROM w
+"""
+
+
+def calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings put on the market by weekday name, by month number and by year, from one grouping-sets pass."""
+    d = read_table(spark, data_dir, "listings", ["first_day_exposition"]).select(
+        F.date_format("first_day_exposition", "EEEE").alias("weekday"),
+        F.month("first_day_exposition").alias("month"), F.year("first_day_exposition").alias("year"))
+    agg = d.groupingSets([["weekday"], ["month"], ["year"]], "weekday", "month", "year").agg(
+        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("listings"))
+    dimension = F.when(F.col("_g") == 3, "weekday").when(F.col("_g") == 5, "month").otherwise("year")
+    value = F.coalesce(F.col("weekday"), F.col("month").cast("string"), F.col("year").cast("string"))
+    return agg.select(dimension.alias("dimension"), value.alias("value"), "listings")
+
+
+CALENDAR_PROFILE_SQL = """
+SELECT 'weekday' AS dimension, dayname(first_day_exposition) AS value, count(*)::BIGINT AS listings FROM listings GROUP BY 2
+UNION ALL SELECT 'month', month(first_day_exposition)::VARCHAR, count(*) FROM listings GROUP BY 2
+UNION ALL SELECT 'year', year(first_day_exposition)::VARCHAR, count(*) FROM listings GROUP BY 2
+"""

@@ -134,7 +134,9 @@ def sink_csv(df: DataFrame, root: str, name: str, sep: str = ";", decimals: int
     text = format_for_text(df, decimals)
     if single_file:
         text = text.coalesce(1)
+    # Leading and trailing blanks are part of the values, so the writer must not trim them.
     (text.write.mode("errorifexists").option("header", True).option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", "").csv(path))
     return path
 

@@ -19,3 +19,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_metric_breakdown_matches_sql(spark, sf001):
+    assert_same(sg.metric_breakdown(spark, sf001), sf001, sg.METRIC_BREAKDOWN_SQL)
+
+
+def test_calendar_profile_matches_sql(spark, sf001):
+    assert_same(sg.calendar_profile(spark, sf001), sf001, sg.CALENDAR_PROFILE_SQL)
