@@ -72,10 +72,8 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     from metricloom.sources.files import complete_runs, write_run
     summary = summarise_versions(batch)
     runs = complete_runs(spark, root, TABLE_NAME)
-    if runs:
-        merged = merge_states(spark.read.schema(STATE_SCHEMA).parquet(runs[-1]), summary)
-    else:
-        merged = merge_states(spark.createDataFrame([], STATE_SCHEMA), summary)
+    # The summary of a batch is already one row per order; only an existing table needs merging.
+    merged = merge_states(spark.read.schema(STATE_SCHEMA).parquet(runs[-1]), summary) if runs else summary
     path = write_run(merged, root, TABLE_NAME)
     return spark.read.parquet(path)
 
