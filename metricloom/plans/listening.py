@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import is_weekend, month_start, parse_iso_date
 from metricloom.functions.text import lower_trim
 from metricloom.operators.hypothesis import welch_ttest
-from metricloom.operators.quantiles import approx_quantiles, percentile_cont
+from metricloom.operators.quantiles import approx_quantiles, percentile_cont, ranged_quantiles
 from metricloom.plans.common import listen_sessions
 from metricloom.sources.tables import read_table
 
@@ -189,16 +189,16 @@ FROM uc JOIN um USING (user_id) GROUP BY 1
 def trim_quantile_hours(spark: SparkSession, data_dir: str, lo: float = 0.05, hi: float = 0.95) -> DataFrame:
     """Sessions whose hours lie within the interpolated ``lo`` and ``hi`` quantiles, limits included.
 
-    The two limits come from one aggregate over the whole table (Spark's exact
-    ``percentile`` combines value counts map-side) and are applied as
+    The two limits are exact quantiles computed from range-partitioned value
+    counts (no task holds the whole table's values) and are applied as
     constants in the filter, so the rows themselves are read in parallel and
     never shuffled.
     """
     s = read_table(spark, data_dir, "listen_sessions", ["session_id", "user_id", "hours"])
-    limits = s.agg(percentile_cont("hours", [lo, hi]).alias("q")).first()["q"]
-    if limits is None:
+    limits = {r.p: r.q for r in ranged_quantiles(s, "hours", [lo, hi]).collect()}
+    if not limits:
         return s.limit(0)
-    return s.filter((F.col("hours") >= F.lit(limits[0])) & (F.col("hours") <= F.lit(limits[1])))
+    return s.filter((F.col("hours") >= F.lit(limits[lo])) & (F.col("hours") <= F.lit(limits[hi])))
 
 
 TRIM_QUANTILE_HOURS_SQL = """
