@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metricloom.operators.quantiles import percentile_cont
+from metricloom.operators.quantiles import ranged_quantiles
 
 _FLOATS = (T.FloatType, T.DoubleType)
 _INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -140,11 +140,17 @@ def describe(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     long = df.select(by, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])))
     long = long.filter(F.col("v").isNotNull())
-    out = long.groupBy(by, "column_name").agg(
+    keys = [by, "column_name"]
+    basic = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
-        F.min("v").alias("min"), percentile_cont("v", [0.25, 0.5, 0.75]).alias("q"), F.max("v").alias("max"))
-    return out.select(by, "column_name", "count", "mean", "stddev", "min", F.col("q")[0].alias("p25"),
-                      F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    q = ranged_quantiles(long, "v", [0.25, 0.5, 0.75], keys).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in
+          [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]])
+    cond = [basic[k].eqNullSafe(q[k]) for k in keys]
+    out = basic.join(q, cond, "left").select(*[basic[k] for k in keys], "count", "mean", "stddev", "min",
+                                             "p25", "p50", "p75", "max")
+    return out
 
 
 def narrow_types(df: DataFrame) -> DataFrame:

@@ -52,6 +52,14 @@ def quantile_limits(df: DataFrame, spec: dict[str, Sequence[tuple[str, float, st
     return df.agg(*aggs)
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL (a NULL group is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys]
+    return left.join(renamed, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
+
+
 def ranged_quantiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = (),
                      kind: str = "cont", ranges: int = 256) -> DataFrame:
     """Exact quantiles without gathering a group's values in one task.
@@ -75,7 +83,7 @@ def ranged_quantiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequenc
     if keys:
         bounds = counts.groupBy(*keys).agg(F.percentile_approx("_v", grid, 10 * ranges).alias("_bounds"),
                                            F.sum("_c").alias("_n"))
-        j = counts.join(bounds, keys, "inner")
+        j = _join_null_safe(counts, bounds, keys)
     else:
         # One group: its range bounds (a bounded list) and size are applied as literals.
         row = counts.agg(F.percentile_approx("_v", grid, 10 * ranges).alias("b"), F.sum("_c").alias("n")).first()
@@ -90,7 +98,7 @@ def ranged_quantiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequenc
     w_r = Window.partitionBy(*[F.col(k) for k in keys] or [F.lit(0)]).orderBy("_r").rowsBetween(
         Window.unboundedPreceding, -1)
     per_range = per_range.withColumn("_before", F.coalesce(F.sum("_rc").over(w_r), F.lit(0))).drop("_rc")
-    j = j.join(per_range, [*keys, "_r"], "inner").withColumn("_cum", F.col("_cum_in") + F.col("_before"))
+    j = _join_null_safe(j, per_range, [*keys, "_r"]).withColumn("_cum", F.col("_cum_in") + F.col("_before"))
     targets = []
     for i, p in enumerate(ps):
         if kind == "disc":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.dates import calendar_days, parse_iso_date
 from metricloom.functions.text import lower_trim, normalize_delimited, parse_amount, trim_or_null
-from metricloom.operators.quantiles import percentile_cont
+from metricloom.operators.quantiles import ranged_quantiles
 from metricloom.sources.tables import read_table
 
 AMOUNT_COLUMNS = ["seed", "venture", "angel", "grant", "debt_financing", "private_equity", "equity_crowdfunding"]
@@ -210,10 +210,13 @@ SELECT span_group, companies::BIGINT AS companies, companies::DOUBLE / sum(compa
 def deal_size_trend(spark: SparkSession, data_dir: str, minimum: int = 50) -> DataFrame:
     """Per founding year with at least ``minimum`` funded companies: companies, rounds and median funding per round."""
     c = clean_startup_rows(spark, data_dir).filter((F.col("funding_rounds") > 0) & F.col("founded_year").isNotNull())
-    per = c.groupBy("founded_year").agg(
-        F.count(F.lit(1)).alias("companies"), F.sum("funding_rounds").alias("rounds"),
-        percentile_cont(F.col("funding_total_usd") / F.col("funding_rounds"), 0.5).alias("median_per_round"))
-    return per.filter(F.col("companies") >= minimum)
+    per = c.groupBy("founded_year").agg(F.count(F.lit(1)).alias("companies"), F.sum("funding_rounds").alias("rounds"))
+    per = per.filter(F.col("companies") >= minimum)
+    ratio = c.withColumn("_per_round", F.col("funding_total_usd") / F.col("funding_rounds"))
+    med = ranged_quantiles(ratio, "_per_round", [0.5], ["founded_year"]).select(
+        F.col("founded_year").alias("_y"), F.col("q").alias("median_per_round"))
+    out = per.join(med, per["founded_year"] == med["_y"], "left")
+    return out.select("founded_year", "companies", "rounds", "median_per_round")
 
 
 DEAL_SIZE_TREND_SQL = f"""
