@@ -17,8 +17,8 @@ Each job is one or two streaming queries of the same shape:
 
 Because update mode emits the full running value of every changed key, an
 upsert replaces rows and a replayed batch (after a restart from the
-checkpoint) writes the same values again. Each upsert writes a new immutable
-run of the table (see ``sources.files``).
+checkpoint) writes the same values again. Result tables are partitioned by
+day, and an upsert rewrites only the days its batch touches.
 
 Spark allows one distinct measure per streaming aggregation, so a result
 with two differently de-duplicated measures runs two queries whose tables
@@ -32,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.session import ensure_checkpoint_dir
+
 APP_EVENTS_SCHEMA = ("event_id bigint, user_id bigint, event_time timestamp_ntz, received_at timestamp_ntz, "
                      "event string, platform string, app_version string, city_id int, partner_id string, "
                      "object_id string, order_id bigint, revenue double, commission double")
@@ -49,24 +51,50 @@ def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return df.withColumn("event", F.nullif(F.lower(F.trim("event")), F.lit("")))
 
 
-def upsert_into(root: str, name: str, keys: Sequence[str]):
-    """A ``foreachBatch`` function that replaces the rows of the batch's keys in table ``name`` under ``root``."""
-    from metricloom.sources.files import complete_runs, write_run
+def upsert_into(path: str, keys: Sequence[str], part: str):
+    """A ``foreachBatch`` function that upserts the batch's keys into the table at ``path``.
+
+    The table is partitioned by ``part`` (a day). Only the partitions that the
+    batch touches are read, merged (batch rows replace rows with the same
+    keys) and overwritten; the rest of the table is never rewritten. The merged
+    rows are checkpointed before the overwrite so the write never reads the
+    files it replaces. A batch replayed after a failure rewrites the same
+    partitions with the same values.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        runs = complete_runs(spark, root, name)
-        if runs:
-            current = spark.read.parquet(runs[-1])
-            batch = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        write_run(batch, root, name)
+        batch = batch.persist()
+        touched = [r[0] for r in batch.select(part).distinct().collect()]
+        if not touched:
+            batch.unpersist()
+            return
+        merged = batch
+        if _table_exists(spark, path):
+            # The session caches file listings; the table's files changed since the last batch.
+            spark.catalog.refreshByPath(path)
+            current = spark.read.schema(batch.schema).parquet(path).filter(F.col(part).isin(touched))
+            merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(path))
+        spark.catalog.refreshByPath(path)
+        batch.unpersist()
 
     return merge
 
 
-def run_to_completion(df: DataFrame, root: str, name: str, keys: Sequence[str], checkpoint: str) -> None:
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def run_to_completion(df: DataFrame, path: str, keys: Sequence[str], part: str, checkpoint: str) -> None:
     """Process everything in the source now (in as many micro-batches as its limits allow), then stop."""
-    query = (df.writeStream.outputMode("update").foreachBatch(upsert_into(root, name, keys))
+    query = (df.writeStream.outputMode("update").foreachBatch(upsert_into(path, keys, part))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -81,9 +109,11 @@ def event_counts_streams(events: DataFrame, minutes: int = 10,
     ev = (events.filter(F.col("event").isNotNull()).withColumn("window_start", _window_start(minutes))
           .withWatermark("window_start", lateness))
     counts = (ev.dropDuplicates(["event_id", "window_start"])
-              .groupBy("window_start", "event").agg(F.count(F.lit(1)).alias("events")))
+              .groupBy("window_start", "event").agg(F.count(F.lit(1)).alias("events"))
+              .withColumn("day", F.to_date("window_start")))
     users = (ev.filter(F.col("user_id").isNotNull()).dropDuplicates(["window_start", "event", "user_id"])
-             .groupBy("window_start", "event").agg(F.count(F.lit(1)).alias("users")))
+             .groupBy("window_start", "event").agg(F.count(F.lit(1)).alias("users"))
+             .withColumn("day", F.to_date("window_start")))
     return counts, users
 
 
@@ -96,15 +126,16 @@ def stream_event_counts(spark: SparkSession, source: str, out_root: str, checkpo
     """
     counts, users = event_counts_streams(read_event_stream(spark, source, max_files_per_trigger), minutes)
     keys = ["window_start", "event"]
-    run_to_completion(counts, out_root, "event_window_counts", keys, f"{checkpoint_root}/event_window_counts")
-    run_to_completion(users, out_root, "event_window_users", keys, f"{checkpoint_root}/event_window_users")
+    run_to_completion(counts, f"{out_root}/event_window_counts", keys, "day", f"{checkpoint_root}/event_window_counts")
+    run_to_completion(users, f"{out_root}/event_window_users", keys, "day", f"{checkpoint_root}/event_window_users")
     return read_event_counts(spark, out_root)
 
 
 def read_event_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    from metricloom.sources.files import read_latest_run
-    counts = read_latest_run(spark, out_root, "event_window_counts")
-    users = read_latest_run(spark, out_root, "event_window_users")
+    for name in ("event_window_counts", "event_window_users"):
+        spark.catalog.refreshByPath(f"{out_root}/{name}")
+    counts = spark.read.parquet(f"{out_root}/event_window_counts").drop("day")
+    users = spark.read.parquet(f"{out_root}/event_window_users").drop("day")
     out = counts.join(users, ["window_start", "event"], "left")
     return out.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "event",
                       F.col("events").cast("long"), F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"))
@@ -129,15 +160,17 @@ def stream_partner_income(spark: SparkSession, source: str, out_root: str, check
     """Daily income (revenue x commission) and distinct orders per restaurant, upserted per batch; return the table."""
     sums, counts = partner_income_streams(read_event_stream(spark, source, max_files_per_trigger))
     keys = ["day_start", "partner_id"]
-    run_to_completion(sums, out_root, "partner_daily_income", keys, f"{checkpoint_root}/partner_daily_income")
-    run_to_completion(counts, out_root, "partner_daily_orders", keys, f"{checkpoint_root}/partner_daily_orders")
+    sums, counts = sums.withColumn("day", F.to_date("day_start")), counts.withColumn("day", F.to_date("day_start"))
+    run_to_completion(sums, f"{out_root}/partner_daily_income", keys, "day", f"{checkpoint_root}/partner_daily_income")
+    run_to_completion(counts, f"{out_root}/partner_daily_orders", keys, "day", f"{checkpoint_root}/partner_daily_orders")
     return read_partner_income(spark, out_root)
 
 
 def read_partner_income(spark: SparkSession, out_root: str) -> DataFrame:
-    from metricloom.sources.files import read_latest_run
-    sums = read_latest_run(spark, out_root, "partner_daily_income")
-    counts = read_latest_run(spark, out_root, "partner_daily_orders")
+    for name in ("partner_daily_income", "partner_daily_orders"):
+        spark.catalog.refreshByPath(f"{out_root}/{name}")
+    sums = spark.read.parquet(f"{out_root}/partner_daily_income").drop("day")
+    counts = spark.read.parquet(f"{out_root}/partner_daily_orders").drop("day")
     out = sums.join(counts, ["day_start", "partner_id"], "full")
     return out.select(F.to_date("day_start").alias("day"), "partner_id",
                       F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
