@@ -76,7 +76,8 @@ def upsert_into(path: str, keys: Sequence[str], part: str):
             current = spark.read.schema(batch.schema).parquet(path).filter(F.col(part).isin(touched))
             merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
         ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        # One task per day: a day's rows are aggregates (windows x events, or partners), so few.
+        merged = merged.repartition(part).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(path))
         spark.catalog.refreshByPath(path)
