@@ -45,3 +45,18 @@ def is_weekend(c: Column | str) -> Column:
 def add_months_exact(c: Column | str, months: int) -> Column:
     """Add calendar months keeping the time of day (add_months would drop it)."""
     return _col(c) + F.make_ym_interval(F.lit(0), F.lit(months))
+
+
+def midpoint_time(start: Column | str, end: Column | str) -> Column:
+    """The instant halfway between two times, to the microsecond; NULL when either is missing.
+
+    Dates count from midnight, so two dates an odd number of days apart meet at noon.
+    """
+    s = F.unix_micros(F.to_timestamp(_col(start)))
+    e = F.unix_micros(F.to_timestamp(_col(end)))
+    return F.timestamp_micros(s + F.floor((e - s) / F.lit(2)).cast("long"))
+
+
+def impute_midpoint(c: Column | str, start: Column | str, end: Column | str) -> Column:
+    """``c`` where present, else the midpoint of ``start`` and ``end`` when both are known."""
+    return F.coalesce(F.to_timestamp(_col(c)), midpoint_time(start, end))

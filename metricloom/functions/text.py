@@ -62,3 +62,14 @@ def parse_amount(c: Column | str) -> Column:
     """
     cleaned = F.regexp_replace(_col(c), r"[,\s]", "")
     return F.when(cleaned.rlike(_NUMBER), cleaned.try_cast("double"))
+
+
+def ordinal_code(c: Column | str, levels: list[str]) -> Column:
+    """Position (from 0) of the trimmed, lower-cased value in ordered ``levels``; unknown or missing gives NULL.
+
+    Levels are matched after the same trimming and lower-casing, so the codes
+    follow the order given and can feed rank statistics.
+    """
+    wanted = F.array(*[F.lit(level.strip().lower()) for level in levels])
+    pos = F.array_position(wanted, F.lower(F.trim(_col(c))))
+    return F.when(pos > 0, (pos - 1).cast("int"))

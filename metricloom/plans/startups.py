@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.dates import calendar_days, parse_iso_date
+from metricloom.functions.dates import calendar_days, midpoint_time, parse_iso_date
 from metricloom.functions.text import lower_trim, normalize_delimited, parse_amount, trim_or_null
 from metricloom.operators.quantiles import ranged_quantiles
 from metricloom.sources.tables import read_table
@@ -249,3 +249,71 @@ g AS (SELECT market FROM y GROUP BY 1
       HAVING max(funding) FILTER (WHERE year = 2013) > max(funding) FILTER (WHERE year = 2010))
 SELECT market, year, companies::BIGINT AS companies, funding FROM y WHERE market IN (SELECT market FROM g)
 """
+
+
+def funding_analysis_set(spark: SparkSession, data_dir: str, minimum: int = 50, k: float = 1.5) -> DataFrame:
+    """Clean companies prepared for funding-structure analysis, with ``mid_funding_at`` and its ``year``.
+
+    ``mid_funding_at`` is the midpoint of the first and last funding dates. A
+    company name is dropped entirely when any of its rows has a total strictly
+    outside its market's Tukey fences (``k`` times the interquartile range of
+    the market's totals; rows without a market are never flagged). Only rows
+    whose mid-funding year holds at least ``minimum`` companies are kept.
+    """
+    c = clean_startup_rows(spark, data_dir).withColumn(
+        "mid_funding_at", midpoint_time("first_funding_at", "last_funding_at"))
+    q = ranged_quantiles(c.filter(F.col("market").isNotNull()), "funding_total_usd", [0.25, 0.75], ["market"])
+    fences = q.groupBy("market").agg(F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("_q1"),
+                                     F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("_q3"))
+    iqr = F.col("_q3") - F.col("_q1")
+    total = F.col("funding_total_usd")
+    outliers = (c.join(fences, "market", "inner")
+                .filter((total < F.col("_q1") - k * iqr) | (total > F.col("_q3") + k * iqr))
+                .select("name").distinct())
+    kept = c.join(outliers, "name", "left_anti").withColumn("year", F.year("mid_funding_at"))
+    dense = (kept.filter(F.col("year").isNotNull()).groupBy("year").agg(F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") >= minimum).select("year"))
+    # One row per calendar year: a bounded side, safe to broadcast.
+    return kept.join(F.broadcast(dense), "year", "left_semi")
+
+
+def funding_type_totals(spark: SparkSession, data_dir: str, minimum: int = 50) -> DataFrame:
+    """Per funding type over the analysis set: total amount and the number of companies with a positive amount.
+
+    Comparing the two shows types that are common but small against types that
+    are rare but large. One pass computes every type's sums, then the single
+    result row is turned into one row per type.
+    """
+    c = funding_analysis_set(spark, data_dir, minimum)
+
+    def amount(name: str) -> Column:
+        return F.when(~F.isnan(name), F.col(name))
+
+    wide = c.agg(*[F.struct(F.lit(name).alias("funding_type"),
+                            F.coalesce(F.sum(amount(name)), F.lit(0.0)).alias("total_usd"),
+                            F.count_if(amount(name) > 0).alias("company_count")).alias(name)
+                   for name in AMOUNT_COLUMNS])
+    return wide.select(F.inline(F.array(*AMOUNT_COLUMNS)))
+
+
+FUNDING_TYPE_TOTALS_SQL = f"""
+WITH {CLEAN_CTE},
+m AS (SELECT *, first_funding_at::TIMESTAMP + to_hours(date_diff('day', first_funding_at, last_funding_at) * 12)
+                AS mid_funding_at FROM c),
+f AS (SELECT market, quantile_cont(funding_total_usd, 0.25) AS q1, quantile_cont(funding_total_usd, 0.75) AS q3
+      FROM m WHERE market IS NOT NULL GROUP BY 1),
+bad AS (SELECT DISTINCT m.name FROM m JOIN f USING (market)
+        WHERE m.funding_total_usd < q1 - 1.5 * (q3 - q1) OR m.funding_total_usd > q3 + 1.5 * (q3 - q1)),
+k AS (SELECT *, year(mid_funding_at) AS year FROM m WHERE name NOT IN (SELECT name FROM bad)),
+y AS (SELECT year FROM k WHERE year IS NOT NULL GROUP BY 1 HAVING count(*) >= 50),
+a AS (SELECT * FROM k WHERE year IN (SELECT year FROM y)),
+u AS (UNPIVOT (SELECT seed, venture, angel, "grant", debt_financing, private_equity, equity_crowdfunding FROM a)
+      ON seed, venture, angel, "grant", debt_financing, private_equity, equity_crowdfunding
+      INTO NAME funding_type VALUE amount)
+SELECT n.funding_type, coalesce(sum(u.amount) FILTER (WHERE NOT isnan(u.amount)), 0)::DOUBLE AS total_usd,
+       count(u.amount) FILTER (WHERE u.amount > 0 AND NOT isnan(u.amount))::BIGINT AS company_count
+FROM (VALUES ('seed'), ('venture'), ('angel'), ('grant'), ('debt_financing'), ('private_equity'),
+             ('equity_crowdfunding')) n(funding_type)
+LEFT JOIN u USING (funding_type)
+GROUP BY 1
+"""
