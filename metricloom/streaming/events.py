@@ -41,6 +41,14 @@ APP_EVENTS_SCHEMA = ("event_id bigint, user_id bigint, event_time timestamp_ntz,
 # Longest delay between an event and its delivery, plus a margin.
 DEFAULT_LATENESS = "21 days"
 
+# De-duplication state holds every event id of the lateness horizon. The
+# RocksDB store keeps it on local disk with changelog checkpoints instead of
+# in executor heap; it is chosen only when the session still has the built-in
+# in-memory store. A query keeps the store it was started with on restart.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder (a path or glob of Parquet files) as a stream with a normalised ``event``."""
@@ -95,11 +103,19 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 def run_to_completion(df: DataFrame, path: str, keys: Sequence[str], part: str, checkpoint: str) -> None:
     """Process everything in the source now (in as many micro-batches as its limits allow), then stop."""
+    use_disk_state_store(df.sparkSession)
     query = (df.writeStream.outputMode("update").foreachBatch(upsert_into(path, keys, part))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Switch a session on the default in-memory state store to the RocksDB store."""
+    if spark.conf.get(STATE_STORE_KEY, IN_MEMORY_STORE) in (IN_MEMORY_STORE, "", None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _window_start(minutes: int) -> Column:
     return F.window(F.col("event_time").cast("timestamp"), f"{int(minutes)} minutes")["start"]
 
