@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricloom.operators.quantiles import ranged_quantiles
+from metricloom.operators.relational import with_totals
 
 _FLOATS = (T.FloatType, T.DoubleType)
 _INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -33,6 +34,22 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def null_drilldown(df: DataFrame, column: str, by: str) -> DataFrame:
+    """Where ``column`` is missing, how those rows spread over the values of ``by`` (NULL is a value).
+
+    Returns ``(by, group_rows, missing_rows, missing_share_in_group,
+    share_of_missing)``: one grouped pass with map-side partial counts; the
+    number of all missing rows is a scalar subquery applied as a constant, so
+    a key of many values never meets in one task.
+    """
+    g = df.groupBy(by).agg(F.count(F.lit(1)).alias("group_rows"),
+                           F.count_if(is_missing(df, column)).alias("missing_rows"))
+    g = with_totals(g, "missing_rows", [], "_all_missing")
+    return g.select(by, "group_rows", "missing_rows",
+                    (F.col("missing_rows") / F.col("group_rows")).alias("missing_share_in_group"),
+                    F.try_divide(F.col("missing_rows").cast("double"), F.col("_all_missing")).alias("share_of_missing"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column in schema order: position, Spark type, rows, missing count and share, distinct present values."""
     fields = df.schema.fields

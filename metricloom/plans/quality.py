@@ -87,6 +87,28 @@ SELECT pattern, count(*)::BIGINT AS rows, count(*)::DOUBLE / sum(count(*)) OVER
 """
 
 
+def null_drilldown(spark: SparkSession, data_dir: str, table: str = "listings", column: str = "ceiling_height",
+                   by: str = "city") -> DataFrame:
+    """Rows of ``table`` missing ``column`` per value of ``by``: counts, the share within each group and of all gaps.
+
+    Shows whether a gap is concentrated in a few groups (a source that never
+    fills the field) or spread evenly.
+    """
+    df = read_table(spark, data_dir, table, [column, by])
+    return profiling.null_drilldown(df, column, by)
+
+
+NULL_DRILLDOWN_SQL = """
+WITH g AS (SELECT city, count(*) AS group_rows, count(*) FILTER (WHERE ceiling_height IS NULL OR isnan(ceiling_height))
+                  AS missing_rows FROM listings GROUP BY 1)
+SELECT city, group_rows::BIGINT AS group_rows, missing_rows::BIGINT AS missing_rows,
+       missing_rows::DOUBLE / group_rows AS missing_share_in_group,
+       CASE WHEN sum(missing_rows) OVER () > 0 THEN missing_rows::DOUBLE / sum(missing_rows) OVER () END
+           AS share_of_missing
+FROM g
+"""
+
+
 def nullity_correlation(spark: SparkSession, data_dir: str, table: str = "startups") -> DataFrame:
     """Pearson correlation between the NULL indicators of every pair of sometimes-missing columns of ``table``."""
     return profiling.nullity_correlation(read_table(spark, data_dir, table))

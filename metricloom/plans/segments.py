@@ -55,6 +55,34 @@ FROM l GROUP BY 1, 2
 """
 
 
+def segment_ltv(spark: SparkSession, data_dir: str, segment: str = "signup_channel") -> DataFrame:
+    """Per account segment: paid revenue, distinct payers and revenue per payer (lifetime value of a payer).
+
+    Orders are reduced to one revenue row per buyer before the join with the
+    accounts, so a buyer with very many orders adds one row to the join.
+    Orders of zero value are not purchases and are left out.
+    """
+    accounts = read_table(spark, data_dir, "accounts", ["user_id", segment])
+    per_buyer = (paid_orders(spark, data_dir).filter(F.col("buyer_id").isNotNull() & (F.col("total_amount") > 0))
+                 .groupBy("buyer_id").agg(F.sum("total_amount").alias("_revenue")))
+    joined = per_buyer.join(accounts, per_buyer.buyer_id == accounts.user_id, "inner")
+    out = joined.groupBy(segment).agg(F.sum("_revenue").cast("decimal(18,2)").alias("revenue"),
+                                      F.count(F.lit(1)).alias("payers"))
+    return out.select(F.col(segment).alias("segment"), "revenue", "payers",
+                      F.round(F.col("revenue").cast("double") / F.col("payers"), 2).alias("ltv"))
+
+
+SEGMENT_LTV_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT a.signup_channel AS segment, sum(p.total_amount)::DECIMAL(18,2) AS revenue,
+       count(DISTINCT p.buyer_id)::BIGINT AS payers,
+       round(sum(p.total_amount)::DOUBLE / count(DISTINCT p.buyer_id), 2) AS ltv
+FROM paid p JOIN accounts a ON a.user_id = p.buyer_id
+WHERE p.total_amount > 0
+GROUP BY 1
+"""
+
+
 def payer_profile(spark: SparkSession, data_dir: str, segment: str = "region") -> DataFrame:
     """Per account segment: accounts, payers, payer share, purchases per payer, mean and median paid order value.
 

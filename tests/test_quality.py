@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from metricloom.operators import profiling
 from metricloom.plans import quality as q
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = [
@@ -17,6 +20,7 @@ CASES = [
     (q.rule_violations, q.RULE_VIOLATIONS_SQL),
     (q.describe_numeric, q.DESCRIBE_NUMERIC_SQL),
     (q.narrow_types, q.NARROW_TYPES_SQL),
+    (q.null_drilldown, q.NULL_DRILLDOWN_SQL),
 ]
 
 
@@ -42,3 +46,20 @@ def test_narrow_types_whole_floats(spark):
     df = spark.createDataFrame([(1.0, 300.5, 40000), (-5.0, 2.0, 7)], "a double, b double, c long")
     got = {r.column_name: r.recommended_type for r in profiling.narrow_types(df).collect()}
     assert got == {"a": "tinyint", "b": "double", "c": "int"}
+
+
+def test_null_drilldown_groups_and_shares(spark):
+    # Made-up rows: NaN and NULL both count as missing; a NULL group is a group of its own.
+    df = spark.createDataFrame([(None, "a"), (float("nan"), "a"), (2.5, "a"), (None, None), (1.0, "b")],
+                               "h double, city string")
+    got = {r.city: tuple(r)[1:] for r in profiling.null_drilldown(df, "h", "city").collect()}
+    assert got == {"a": (3, 2, 2 / 3, 2 / 3), None: (1, 1, 1.0, 1 / 3), "b": (1, 0, 0.0, 0.0)}
+    none_missing = spark.createDataFrame([(1.0, "a")], "h double, city string")
+    assert profiling.null_drilldown(none_missing, "h", "city").first().share_of_missing is None
+
+
+def test_null_drilldown_on_odd_rows(spark):
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables")
+    assert_same(q.null_drilldown(spark, odd), odd, q.NULL_DRILLDOWN_SQL)

@@ -80,3 +80,11 @@ def test_ordinal_code(spark):
     levels = ["Low", "medium", "above average", "high"]
     df = spark.createDataFrame([(" LOW ",), ("High",), ("above Average",), ("unknown",), (None,), ("",)], "v string")
     assert [r[0] for r in df.select(ordinal_code("v", levels)).collect()] == [0, 3, 2, None, None, None]
+
+
+def test_funding_type_totals_on_odd_rows(spark):
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables")
+    sql = st.FUNDING_TYPE_TOTALS_SQL.replace("HAVING count(*) >= 50", "HAVING count(*) >= 1")
+    assert_same(st.funding_type_totals(spark, odd, minimum=1), odd, sql)
