@@ -77,6 +77,15 @@ def safe_ratio(num: Column, den: Column, default: Column | None = None) -> Colum
     return F.coalesce(out, default) if default is not None else out
 
 
+def clamp_floor(c: Column, floor: int | float = 0) -> Column:
+    """Values below ``floor`` raised to it; NULL stays NULL (``greatest`` would turn NULL into the floor).
+
+    An integer floor keeps a decimal column decimal. Count the repairs beside
+    it with ``count_if(c < floor)``.
+    """
+    return F.when(c < F.lit(floor), F.lit(floor)).otherwise(c)
+
+
 # The same tail probabilities as SQL text for DuckDB, which has no error function:
 # Simpson's rule over a finite interval, used by the SQL statements that state
 # the results of the hypothesis-test jobs.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricloom.operators import profiling
 from metricloom.plans import quality as q
@@ -63,3 +64,16 @@ def test_null_drilldown_on_odd_rows(spark):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     assert_same(q.null_drilldown(spark, odd), odd, q.NULL_DRILLDOWN_SQL)
+
+
+def test_clamp_floor_keeps_null_and_type(spark):
+    from decimal import Decimal
+
+    from metricloom.functions.stats import clamp_floor
+    # Made-up prices with a negative, a zero and a NULL.
+    df = spark.createDataFrame([(Decimal("-5.50"),), (Decimal("0.00"),), (Decimal("3.25"),), (None,)], "p decimal(18,2)")
+    out = df.select(clamp_floor(F.col("p")).alias("c"), (F.col("p") < 0).alias("repaired"))
+    assert out.schema["c"].dataType.typeName() == "decimal"
+    assert [(r.c, r.repaired) for r in out.collect()] == [
+        (Decimal("0.00"), True), (Decimal("0.00"), False), (Decimal("3.25"), False), (None, None)]
+    assert df.agg(F.count_if(F.col("p") < 0)).first()[0] == 1
