@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import month_start
-from metricloom.functions.text import lower_trim
+from metricloom.functions.text import lower_trim, trim_or_null
 from metricloom.operators.hypothesis import one_sample_ttest
 from metricloom.operators.relational import top_k
 from metricloom.operators.sessions import sessionize
@@ -351,6 +351,46 @@ FROM r LEFT JOIN partners pa USING (partner_id) WHERE rank <= 10
 """
 
 
+def chain_share_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant kind: venues, chain venues and their share, with delivery orders and the chain share of them.
+
+    A venue is a chain venue when its chain name is not blank. Orders are the
+    distinct order ids of each restaurant's order events (repeated deliveries
+    cannot change a distinct count, so the log is not de-duplicated first);
+    they are reduced to one row per restaurant before meeting the restaurant
+    list, whose restaurants without orders count zero. Orders of restaurants
+    missing from the list are left out.
+    """
+    ev = app_event_rows(spark, data_dir, ["event", "partner_id", "order_id"]).filter(
+        (F.col("event") == "order") & F.col("partner_id").isNotNull() & F.col("order_id").isNotNull())
+    per = ev.groupBy("partner_id").agg(F.count_distinct("order_id").alias("_orders"))
+    partners = read_table(spark, data_dir, "partners", ["partner_id", "kind", "chain"])
+    j = (partners.join(per, "partner_id", "left")
+         .select(lower_trim("kind").alias("kind"), trim_or_null("chain").isNotNull().alias("_chain"),
+                 F.coalesce(F.col("_orders"), F.lit(0)).alias("_orders")))
+    out = j.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("venues"), F.count_if("_chain").alias("chain_venues"),
+        F.sum("_orders").alias("orders"), F.sum(F.when(F.col("_chain"), F.col("_orders")).otherwise(0)).alias("chain_orders"))
+    return out.select("kind", "venues", "chain_venues",
+                      (F.col("chain_venues") / F.col("venues")).alias("chain_share"),
+                      F.col("orders").cast("long"), F.col("chain_orders").cast("long"),
+                      F.try_divide(F.col("chain_orders").cast("double"), F.col("orders")).alias("chain_order_share"))
+
+
+CHAIN_SHARE_BY_KIND_SQL = f"""
+WITH {EVENTS_CTE},
+o AS (SELECT partner_id, count(DISTINCT order_id) AS n FROM ev
+      WHERE event = 'order' AND partner_id IS NOT NULL AND order_id IS NOT NULL GROUP BY 1),
+j AS (SELECT nullif(lower(trim(p.kind)), '') AS kind, nullif(trim(p.chain), '') IS NOT NULL AS is_chain,
+             coalesce(o.n, 0) AS n FROM partners p LEFT JOIN o USING (partner_id))
+SELECT kind, count(*)::BIGINT AS venues, count(*) FILTER (WHERE is_chain)::BIGINT AS chain_venues,
+       (count(*) FILTER (WHERE is_chain))::DOUBLE / count(*) AS chain_share, sum(n)::BIGINT AS orders,
+       coalesce(sum(n) FILTER (WHERE is_chain), 0)::BIGINT AS chain_orders,
+       CASE WHEN sum(n) > 0 THEN coalesce(sum(n) FILTER (WHERE is_chain), 0)::DOUBLE / sum(n) END AS chain_order_share
+FROM j GROUP BY 1
+"""
+
+
 def top_dishes_of_top_partners(spark: SparkSession, data_dir: str, partners_k: int = 2,
                                dishes_k: int = 5) -> DataFrame:
     """The ``dishes_k`` most ordered dishes overall among the ``partners_k`` highest-income restaurants.

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from metricloom.plans import delivery as d
+from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_result
 
 CASES = [
     (d.daily_active_users, d.DAILY_ACTIVE_USERS_SQL),
+    (d.chain_share_by_kind, d.CHAIN_SHARE_BY_KIND_SQL),
     (d.monthly_active_users, d.MONTHLY_ACTIVE_USERS_SQL),
     (d.daily_goal_conversion, d.DAILY_GOAL_CONVERSION_SQL),
     (d.event_value_counts, d.EVENT_VALUE_COUNTS_SQL),
@@ -69,3 +73,12 @@ def test_sessionize_splits_on_gap(spark):
         "t", F.to_timestamp_ntz("t"))
     got = {r.event_id: r.session_no for r in sessionize(df, "user_id", "t", 1800, tie_break="event_id").collect()}
     assert got == {1: 1, 2: 2, 3: 2, 4: 3, 5: 1, 6: 1}
+
+
+def test_chain_share_by_kind_on_odd_rows(spark):
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables")
+    got = d.chain_share_by_kind(spark, odd)
+    assert_same(got, odd, d.CHAIN_SHARE_BY_KIND_SQL)
+    assert got.agg(F.sum("venues")).first()[0] == spark.read.parquet(os.path.join(odd, "partners.parquet")).count()
