@@ -391,6 +391,42 @@ FROM j GROUP BY 1
 """
 
 
+def top_chains(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` largest restaurant chains by venues, per chain and kind, with their delivery orders and income.
+
+    Ties in venues go to more orders, then chain and kind names. Order events
+    are reduced to one row per restaurant (distinct orders, income of the
+    de-duplicated events) before meeting the restaurant list; the chain
+    table is then one row per (chain, kind), and only ``k`` rows per
+    partition travel to the final ranking.
+    """
+    ev = _order_events(spark, data_dir, ["partner_id", "order_id", "revenue", "commission"]).filter(
+        F.col("partner_id").isNotNull())
+    per = ev.groupBy("partner_id").agg(F.count_distinct("order_id").alias("_orders"), F.sum(_income()).alias("_income"))
+    partners = (read_table(spark, data_dir, "partners", ["partner_id", "kind", "chain"])
+                .select("partner_id", trim_or_null("chain").alias("chain"), lower_trim("kind").alias("kind"))
+                .filter(F.col("chain").isNotNull()))
+    chains = (partners.join(per, "partner_id", "left").groupBy("chain", "kind")
+              .agg(F.count(F.lit(1)).alias("venues"), F.coalesce(F.sum("_orders"), F.lit(0)).alias("orders"),
+                   F.coalesce(F.sum("_income"), F.lit(0)).cast("double").alias("income")))
+    ranked = top_k(chains, [F.col("venues").desc(), F.col("orders").desc(), F.col("chain").asc(),
+                            F.col("kind").asc_nulls_last()], k)
+    return ranked.select("rank", "chain", "kind", "venues", F.col("orders").cast("long"), "income")
+
+
+TOP_CHAINS_SQL = f"""
+WITH {EVENTS_CTE},
+o AS (SELECT partner_id, count(DISTINCT order_id) AS n, sum(revenue::DECIMAL(18,2) * commission::DECIMAL(9,4)) AS inc
+      FROM ev WHERE event = 'order' AND partner_id IS NOT NULL GROUP BY 1),
+c AS (SELECT nullif(trim(p.chain), '') AS chain, nullif(lower(trim(p.kind)), '') AS kind, count(*) AS venues,
+             coalesce(sum(o.n), 0) AS orders, coalesce(sum(o.inc), 0)::DOUBLE AS income
+      FROM partners p LEFT JOIN o USING (partner_id) WHERE nullif(trim(p.chain), '') IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (ORDER BY venues DESC, orders DESC, chain, kind NULLS LAST) AS rank FROM c)
+SELECT rank::INTEGER AS rank, chain, kind, venues::BIGINT AS venues, orders::BIGINT AS orders, income
+FROM r WHERE rank <= 15
+"""
+
+
 def top_dishes_of_top_partners(spark: SparkSession, data_dir: str, partners_k: int = 2,
                                dishes_k: int = 5) -> DataFrame:
     """The ``dishes_k`` most ordered dishes overall among the ``partners_k`` highest-income restaurants.

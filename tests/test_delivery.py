@@ -14,6 +14,7 @@ from tests.oracle import assert_same, duckdb_result
 CASES = [
     (d.daily_active_users, d.DAILY_ACTIVE_USERS_SQL),
     (d.chain_share_by_kind, d.CHAIN_SHARE_BY_KIND_SQL),
+    (d.top_chains, d.TOP_CHAINS_SQL),
     (d.monthly_active_users, d.MONTHLY_ACTIVE_USERS_SQL),
     (d.daily_goal_conversion, d.DAILY_GOAL_CONVERSION_SQL),
     (d.event_value_counts, d.EVENT_VALUE_COUNTS_SQL),
@@ -82,3 +83,12 @@ def test_chain_share_by_kind_on_odd_rows(spark):
     got = d.chain_share_by_kind(spark, odd)
     assert_same(got, odd, d.CHAIN_SHARE_BY_KIND_SQL)
     assert got.agg(F.sum("venues")).first()[0] == spark.read.parquet(os.path.join(odd, "partners.parquet")).count()
+
+
+def test_top_chains_on_odd_rows(spark):
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables")
+    got = d.top_chains(spark, odd)
+    assert_same(got, odd, d.TOP_CHAINS_SQL)
+    assert [r.rank for r in got.orderBy("rank").collect()] == list(range(1, got.count() + 1))
