@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import month_start
 from metricloom.functions.text import lower_trim, trim_or_null
 from metricloom.operators.hypothesis import one_sample_ttest
+from metricloom.operators.quantiles import ranged_quantiles
 from metricloom.operators.relational import top_k
 from metricloom.operators.sessions import sessionize
 from metricloom.plans.common import app_event_rows, app_events
@@ -478,6 +479,32 @@ FROM ev WHERE event = 'order' AND revenue IS NOT NULL GROUP BY 1, 2
 """
 
 
+def order_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: delivery orders, mean and exact median order value, and their ratio as a skew signal.
+
+    A mean well above the median shows that a few large orders pull the
+    average. The median comes from ranged value counts, so a city of any
+    size is never gathered into one task.
+    """
+    ev = (_order_events(spark, data_dir, ["city_id", "revenue"]).filter(F.col("revenue").isNotNull())
+          .select("city_id", F.col("revenue").cast("double").alias("revenue")))
+    stats = ev.groupBy("city_id").agg(F.count(F.lit(1)).alias("orders"), F.avg("revenue").alias("mean_value"))
+    med = ranged_quantiles(ev, "revenue", [0.5], ["city_id"]).select(
+        F.col("city_id").alias("_city"), F.col("q").alias("median_value"))
+    out = stats.join(med, stats["city_id"].eqNullSafe(med["_city"]), "left")
+    return out.select("city_id", "orders", "mean_value", "median_value",
+                      F.try_divide(F.col("mean_value"), F.col("median_value")).alias("mean_to_median"))
+
+
+ORDER_VALUE_SPREAD_SQL = f"""
+WITH {EVENTS_CTE},
+o AS (SELECT city_id, revenue::DOUBLE AS revenue FROM ev WHERE event = 'order' AND revenue IS NOT NULL)
+SELECT city_id, count(*)::BIGINT AS orders, avg(revenue) AS mean_value, quantile_cont(revenue, 0.5) AS median_value,
+       CASE WHEN quantile_cont(revenue, 0.5) <> 0 THEN avg(revenue) / quantile_cont(revenue, 0.5) END AS mean_to_median
+FROM o GROUP BY 1
+"""
+
+
 def period_compare(spark: SparkSession, data_dir: str, previous: tuple[str, str] = ("2024-07-01", "2024-10-01"),
                    current: tuple[str, str] = ("2024-10-01", "2025-01-01"), threshold: float = -0.2) -> DataFrame:
     """Delivery revenue per city in two periods, its change, and a flag for drops below ``threshold``."""

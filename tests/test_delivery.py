@@ -15,6 +15,7 @@ CASES = [
     (d.daily_active_users, d.DAILY_ACTIVE_USERS_SQL),
     (d.chain_share_by_kind, d.CHAIN_SHARE_BY_KIND_SQL),
     (d.top_chains, d.TOP_CHAINS_SQL),
+    (d.order_value_spread, d.ORDER_VALUE_SPREAD_SQL),
     (d.monthly_active_users, d.MONTHLY_ACTIVE_USERS_SQL),
     (d.daily_goal_conversion, d.DAILY_GOAL_CONVERSION_SQL),
     (d.event_value_counts, d.EVENT_VALUE_COUNTS_SQL),
@@ -92,3 +93,10 @@ def test_top_chains_on_odd_rows(spark):
     got = d.top_chains(spark, odd)
     assert_same(got, odd, d.TOP_CHAINS_SQL)
     assert [r.rank for r in got.orderBy("rank").collect()] == list(range(1, got.count() + 1))
+
+
+def test_order_value_spread_on_odd_rows(spark):
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables")
+    assert_same(d.order_value_spread(spark, odd), odd, d.ORDER_VALUE_SPREAD_SQL)
