@@ -30,31 +30,38 @@ def sessionize(events: DataFrame, user: str, time: str, gap_seconds: int,
     ``tie_break`` orders events with equal times (e.g. an event id). A new
     session starts when the gap to the previous event of the user exceeds
     ``gap_seconds``.
+
+    The events are sorted once, by (user, bucket, time): one pass gives each
+    event its in-bucket predecessor, whether it starts a session after a gap
+    inside the bucket, and the running count of such starts. Whether a
+    bucket's first event starts a session, and how many starts the user's
+    earlier buckets hold, come from the compact per-bucket table, joined back
+    once.
     """
     order = [F.col(time)] + ([F.col(tie_break)] if tie_break else [])
+    limit = F.lit(gap_seconds * 1_000_000)
     micros = F.unix_micros(F.col(time).cast("timestamp"))
     ev = events.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
     w_in = Window.partitionBy(user, "_bucket").orderBy(*order)
     ev = ev.withColumn("_prev", F.lag(time).over(w_in))
+    inner_start = F.col("_prev").isNotNull() & (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(time)) > limit)
+    ev = ev.withColumn("_inner_start", inner_start)
+    ev = ev.withColumn("_inner_run", F.sum(F.col("_inner_start").cast("long")).over(
+        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    bounds = ev.groupBy(user, "_bucket").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    bounds = ev.groupBy(user, "_bucket").agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
+                                             F.sum(F.col("_inner_start").cast("long")).alias("_inner"))
     w_user = Window.partitionBy(user).orderBy("_bucket")
-    bounds = bounds.withColumn("_prev_last", F.lag("_last").over(w_user))
+    prev_last = F.lag("_last").over(w_user)
+    first_start = prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > limit)
+    bounds = bounds.withColumn("_first_start", first_start.cast("long"))
+    bounds = bounds.withColumn("_starts_before", F.coalesce(
+        F.sum(F.col("_first_start") + F.col("_inner")).over(w_user.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)))
 
-    ev = ev.join(bounds.select(user, "_bucket", "_prev_last"), [user, "_bucket"], "inner")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col(time))
+    ev = ev.join(bounds.select(user, "_bucket", "_first_start", "_starts_before"), [user, "_bucket"], "inner")
     ev = ev.withColumn("is_session_start",
-                       prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
-
-    starts = (ev.groupBy(user, "_bucket")
-              .agg(F.sum(F.col("is_session_start").cast("long")).alias("_starts")))
-    starts = starts.withColumn(
-        "_starts_before",
-        F.coalesce(F.sum("_starts").over(w_user.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    ev = ev.join(starts.select(user, "_bucket", "_starts_before"), [user, "_bucket"], "inner")
-    running = F.sum(F.col("is_session_start").cast("long")).over(
-        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ev = ev.withColumn("session_no", (F.col("_starts_before") + running).cast("long"))
-    return ev.drop("_bucket", "_prev", "_prev_last", "_starts_before")
+                       F.when(F.col("_prev").isNull(), F.col("_first_start") == 1).otherwise(F.col("_inner_start")))
+    ev = ev.withColumn("session_no",
+                       (F.col("_starts_before") + F.col("_first_start") + F.col("_inner_run")).cast("long"))
+    return ev.drop("_bucket", "_prev", "_inner_start", "_inner_run", "_first_start", "_starts_before")

@@ -77,6 +77,35 @@ def test_sessionize_splits_on_gap(spark):
     assert got == {1: 1, 2: 2, 3: 2, 4: 3, 5: 1, 6: 1}
 
 
+def test_sessionize_matches_brute_force_with_small_buckets(spark):
+    import datetime as dt
+    import random
+
+    from metricloom.operators.sessions import sessionize
+    # Made-up events: one heavy user and a few light ones, equal times and gaps on
+    # both sides of the limit, over buckets far smaller than a session.
+    rng = random.Random(7)
+    base = dt.datetime(2024, 3, 1)
+    rows, eid = [], 0
+    for user, n in [(1, 400), (2, 30), (3, 5), (4, 1)]:
+        t = base
+        for _ in range(n):
+            t += dt.timedelta(seconds=rng.choice([0, 5, 59, 60, 61, 120, 300, 301, 900]))
+            eid += 1
+            rows.append((eid, user, t))
+    df = spark.createDataFrame(rows, "event_id long, user_id long, t timestamp_ntz")
+    got = {r.event_id: (r.session_no, r.is_session_start)
+           for r in sessionize(df, "user_id", "t", 300, bucket_seconds=60, tie_break="event_id").collect()}
+    want, last = {}, {}
+    for e, u, t in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        prev = last.get(u)
+        start = prev is None or (t - prev[0]).total_seconds() > 300
+        no = (prev[1] if prev else 0) + (1 if start else 0)
+        want[e] = (no, start)
+        last[u] = (t, no)
+    assert got == want
+
+
 def test_chain_share_by_kind_on_odd_rows(spark):
     odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
