@@ -16,12 +16,19 @@ grouped re-summary by ``order_id``, so:
 * each merge writes a new immutable run of the table, so a merge stopped
   part-way leaves the previous table intact.
 
+The job over a whole export keeps one table per source folder (its name
+carries a digest of the folder's absolute path), so merging one export never
+mixes in the orders of another export written under the same output root.
+
 The set of version times per order is bounded by the order's status changes
 (a handful), so carrying it in the state stays small.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,22 +74,33 @@ def current_view(state: DataFrame) -> DataFrame:
         "first_seen", F.size("version_times").cast("int").alias("versions"))
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
-    """Merge one batch of order versions into the table under ``root``; return the new state."""
+def table_name_for(source: str) -> str:
+    """Name of the current-orders table fed from the export folder ``source`` (a path or a URI)."""
+    where = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(where.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{TABLE_NAME}/source={digest}"
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, root: str, name: str = TABLE_NAME) -> DataFrame:
+    """Merge one batch of order versions into the table ``name`` under ``root``; return the new state."""
     from metricloom.sources.files import complete_runs, write_run
     summary = summarise_versions(batch)
-    runs = complete_runs(spark, root, TABLE_NAME)
+    runs = complete_runs(spark, root, name)
     # The summary of a batch is already one row per order; only an existing table needs merging.
     merged = merge_states(spark.read.schema(STATE_SCHEMA).parquet(runs[-1]), summary) if runs else summary
-    path = write_run(merged, root, TABLE_NAME)
+    path = write_run(merged, root, name)
     return spark.read.parquet(path)
 
 
 def current_orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the whole order-version export into the current-orders table and return the table."""
+    """Merge the whole order-version export into its current-orders table and return the table.
+
+    Running it again on the same folder merges into the same table and changes
+    nothing; another export folder gets a table of its own.
+    """
     from metricloom.sources.files import resolve_root
     root = resolve_root(spark, out_dir)
-    state = upsert_batch(spark, read_table(spark, data_dir, "shop_orders"), root)
+    state = upsert_batch(spark, read_table(spark, data_dir, "shop_orders"), root, table_name_for(data_dir))
     return current_view(state)
 
 

@@ -30,3 +30,16 @@ def test_batches_in_any_order_and_reruns(spark, sf001):
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
     again = os_.current_view(os_.upsert_batch(spark, parts[0], split_root))
     assert again.exceptAll(split).count() == 0 and split.exceptAll(again).count() == 0
+
+
+def test_each_export_folder_keeps_its_own_table(spark, sf001, sf0001, out_dir):
+    import os
+
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    folders = [sf001, odd, sf0001] if os.path.isdir(odd) else [sf001, sf0001]
+    for folder in folders + folders[:1]:
+        got = os_.current_orders_upsert(spark, folder, out_dir=out_dir)
+        assert_same(got, folder, os_.CURRENT_ORDERS_UPSERT_SQL)
+    assert os_.table_name_for(sf001) == os_.table_name_for(sf001 + "/")
+    assert os_.table_name_for(sf001) != os_.table_name_for(sf0001)
