@@ -43,3 +43,11 @@ def test_each_export_folder_keeps_its_own_table(spark, sf001, sf0001, out_dir):
         assert_same(got, folder, os_.CURRENT_ORDERS_UPSERT_SQL)
     assert os_.table_name_for(sf001) == os_.table_name_for(sf001 + "/")
     assert os_.table_name_for(sf001) != os_.table_name_for(sf0001)
+
+
+def test_table_name_of_uri_and_relative_folder():
+    import os
+    # Made-up storage locations.
+    uri = os_.table_name_for("s3a://warehouse/exports/shop")
+    assert uri == os_.table_name_for("s3a://warehouse/exports/shop/") and uri.startswith("current_orders/source=")
+    assert os_.table_name_for("exports") == os_.table_name_for(os.path.abspath("exports"))
