@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.session import checkpoint
+
 LAST = 2**63 - 1
 
 OUTPUT_BYTES = 8_000_000
@@ -23,6 +25,17 @@ def text_key(name: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(name), F.lit("")))
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Checkpoint a result and let go of the shuffle files behind it.
+
+    Spark deletes shuffle files once the driver's garbage collector finds that nothing refers to
+    them. By itself that may take half an hour, while a job of several phases fills the disks.
+    """
+    done = checkpoint(df)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return done
+
+
 def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Apply a function of one Arrow batch to all batches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

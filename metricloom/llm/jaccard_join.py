@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.llm.components import connected_components
-from metricloom.llm.frames import map_batches
+from metricloom.llm.frames import map_batches, settle
 from metricloom.llm.words import shingle_hashes, split_words, text_slices
 from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
@@ -164,7 +164,7 @@ def links_in_groups(docs: DataFrame, members: DataFrame, width: int, percent: in
 
     groups = (members.groupBy("group").agg(F.count("*").alias("size"), F.sum("n").alias("tokens"), F.min("doc_id").alias("anchor"))
               .filter("size > 1").withColumn("blocks", F.ceil(F.col("tokens") / block_tokens)).drop("tokens", "size"))
-    members = checkpoint(members.join(groups, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
+    members = settle(members.join(groups, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = map_batches(texts, pack, "doc_id long, packed binary")
     yes, no = F.lit(True), F.lit(False)
@@ -173,7 +173,7 @@ def links_in_groups(docs: DataFrame, members: DataFrame, width: int, percent: in
         return F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != F.col("block")) | ~but_own))
     own_block = members.select("group", "block", "doc_id", yes.alias("asks"), yes.alias("holds"))
     anchors = members.filter("blocks > 1 AND doc_id = anchor").select("group", everywhere(yes).alias("block"), "doc_id", yes.alias("asks"), yes.alias("holds"))
-    found = checkpoint(_search_groups(own_block.unionByName(anchors).join(sets, "doc_id"), width, percent))
+    found = settle(_search_groups(own_block.unionByName(anchors).join(sets, "doc_id"), width, percent))
     split = members.filter("blocks > 1")
     if split.isEmpty():
         return found.select("a", "b")
@@ -206,17 +206,16 @@ def similar_components(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     source = docs.select(F.col("doc_id").cast("long"), "text")
     sets = checkpoint(map_batches(source, lambda b: _describe(b, width, percent), "doc_id long, n long, key1 long, key2 long, first array<long>"))
     same = checkpoint(sets.filter("n > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    extra = sets.select("doc_id", "key1", "key2").join(same.filter("copies > 1"), ["key1", "key2"]).filter("doc_id > node").select("doc_id").distinct()
-    lone = sets.filter("doc_id IS NOT NULL AND size(first) > 0").select("doc_id", "n", "first").join(extra, "doc_id", "left_anti")
-    tokens = lone.select("doc_id", "n", F.posexplode("first").alias("at", "token"))
-    lists = tokens.groupBy("token").agg(F.min("doc_id").alias("group"), F.count("*").alias("length")).filter("length > 1").drop("length")
+    copies = sets.select("doc_id", "key1", "key2").join(same.filter("copies > 1"), ["key1", "key2"]).filter("doc_id > node").select("doc_id").distinct()
+    at = F.posexplode("first").alias("at", "token")
     opening = F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100)
-    shared = checkpoint(tokens.join(lists, "token").groupBy("doc_id", "n", "group").agg(
-        F.count("*").alias("hits"), F.max(opening).alias("opening")))
+    tokens = (sets.filter("doc_id IS NOT NULL").select("doc_id", "n", at).select("doc_id", "token", opening.alias("opening")))
+    lists = tokens.groupBy("token").agg(F.min("doc_id").alias("group"), F.count("*").alias("length")).filter("length > 1").drop("length")
+    shared = settle(tokens.join(lists, "token").groupBy("doc_id", "group").agg(F.count("*").alias("hits"), F.max("opening").alias("opening")))
     partner = F.ceil(F.col("n") * percent / 100)
-    enough = shared.groupBy("doc_id", "n").agg(F.sum("hits").alias("hits")).filter(
-        F.col("hits") >= 1 + F.floor(partner * (100 - percent) / 100)).select("doc_id")
-    members = shared.filter("opening").join(enough, "doc_id", "left_semi").select("group", "doc_id", "n")
+    enough = (shared.groupBy("doc_id").agg(F.sum("hits").alias("hits")).join(sets.select("doc_id", "n"), "doc_id")
+              .filter(F.col("hits") >= 1 + F.floor(partner * (100 - percent) / 100)).groupBy("doc_id").agg(F.max("n").alias("n")))
+    members = shared.filter("opening").join(enough, "doc_id").join(copies, "doc_id", "left_anti").select("group", "doc_id", "n")
     parts = connected_components(links_in_groups(docs, members, width, percent, block_tokens))
     whole = sets.select("doc_id", F.col("n").alias("n_shingles"), "key1", "key2").join(same.drop("copies"), ["key1", "key2"], "left").join(parts, "node", "left")
     return whole.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id"))
