@@ -25,6 +25,7 @@ from metricloom.session import checkpoint
 SHINGLE_WORDS = 5
 PLACES = 120
 BAND_PLACES = 5
+ROWS_AT_ONCE = 250
 SIMILAR_PERCENT = 80
 
 _rng = np.random.default_rng(5)
@@ -65,12 +66,17 @@ def add_fingerprints(frame: DataFrame, columns: dict[str, str], keep: list[str],
 
     ``columns`` maps text columns to names for their fingerprints; null gives none. ``likeness`` names
     further columns with the share of equal places, 0 to 1, of two text columns' fingerprints. A missing
-    text counts as empty, and equal texts of a batch are worked on once.
+    text counts as empty, and equal texts of neighbouring rows are worked on once.
     """
     likeness = likeness or {}
     texts = list(dict.fromkeys([*columns, *(c for pair in likeness.values() for c in pair)]))
     names = [*keep, *columns.values(), *likeness]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield each(batch.slice(begin, ROWS_AT_ONCE))
+
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         every = pa.chunked_array([pc.fill_null(batch.column(c).cast(pa.large_string()), "") for c in texts])
         coded = every.combine_chunks().dictionary_encode()
@@ -82,7 +88,7 @@ def add_fingerprints(frame: DataFrame, columns: dict[str, str], keep: list[str],
         return pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *made, *alike], names=names)
     kept = [f"{c} {frame.schema[c].dataType.simpleString()}" for c in keep]
     schema = ", ".join([*kept, *(f"{n} string" for n in columns.values()), *(f"{n} double" for n in likeness)])
-    return map_batches(frame, each, schema)
+    return frame.mapInArrow(run, schema)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
