@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -31,8 +32,11 @@ def settle(df: DataFrame) -> DataFrame:
     Spark deletes shuffle files once the driver's garbage collector finds that nothing refers to
     them. By itself that may take half an hour, while a job of several phases fills the disks.
     """
-    done = checkpoint(df)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    spark, done = df.sparkSession, checkpoint(df)
+    del df  # it refers to the shuffles
+    for _ in range(2):  # the first pass frees the plans, the second what only they referred to
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
     return done
 
 

@@ -26,7 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.components import connected_components
@@ -37,6 +37,7 @@ from metricloom.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 PERCENT = 90
+MAX_SPARE_PERCENT = 10
 
 BLOCK_TOKENS = 2_000_000
 
@@ -59,7 +60,7 @@ def least_overlap(n: int, percent: int) -> int:
 
 def spare_tokens(n: int, percent: int) -> int:
     """Of how many shared tokens the groups make sure."""
-    return 1 + (100 - percent) * n // 100
+    return 1 + min(100 - percent, MAX_SPARE_PERCENT) * n // 100
 
 
 def _describe(batch: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
@@ -196,6 +197,24 @@ def _reached(near: DataFrame) -> DataFrame:
     return ends.join(home, "group").filter("component = home").select("group", "doc_id")
 
 
+def shared_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``group, doc_id, n``: groups in which any two similar documents meet.
+
+    Similar documents share at least ``spare`` of their first tokens, and each token leads to one
+    group. So either may stay away from the groups that fewest of its tokens lead to, as long as
+    these are less than half of ``spare``; one shared token is then left.
+    """
+    tokens = sets.filter("doc_id IS NOT NULL").select("doc_id", F.explode("first").alias("token"))
+    lists = tokens.groupBy("token").agg(F.min("doc_id").alias("group"), F.count("*").alias("length")).filter("length > 1").drop("length")
+    shared = settle(tokens.join(lists, "token").groupBy("doc_id", "group").agg(F.count("*").alias("hits")))
+    sizes = sets.filter("size(first) > 0").groupBy("doc_id").agg(F.min("n").alias("least"), F.max("n").alias("n"))
+    sizes = sizes.withColumn("spare", 1 + F.floor(F.ceil(F.col("least") * percent / 100) * min(100 - percent, MAX_SPARE_PERCENT) / 100)).drop("least")
+    by_doc = Window.partitionBy("doc_id")
+    ranked = (shared.join(sizes, "doc_id").withColumn("all_hits", F.sum("hits").over(by_doc))
+              .withColumn("fewest", F.sum("hits").over(by_doc.orderBy("hits", F.desc("group")).rowsBetween(Window.unboundedPreceding, 0))))
+    return ranked.filter("all_hits >= spare AND 2 * fewest > spare - 1").select("group", "doc_id", "n")
+
+
 def similar_components(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to, itself included.
 
@@ -207,15 +226,7 @@ def similar_components(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     sets = checkpoint(map_batches(source, lambda b: _describe(b, width, percent), "doc_id long, n long, key1 long, key2 long, first array<long>"))
     same = checkpoint(sets.filter("n > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     copies = sets.select("doc_id", "key1", "key2").join(same.filter("copies > 1"), ["key1", "key2"]).filter("doc_id > node").select("doc_id").distinct()
-    at = F.posexplode("first").alias("at", "token")
-    opening = F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100)
-    tokens = (sets.filter("doc_id IS NOT NULL").select("doc_id", "n", at).select("doc_id", "token", opening.alias("opening")))
-    lists = tokens.groupBy("token").agg(F.min("doc_id").alias("group"), F.count("*").alias("length")).filter("length > 1").drop("length")
-    shared = settle(tokens.join(lists, "token").groupBy("doc_id", "group").agg(F.count("*").alias("hits"), F.max("opening").alias("opening")))
-    partner = F.ceil(F.col("n") * percent / 100)
-    enough = (shared.groupBy("doc_id").agg(F.sum("hits").alias("hits")).join(sets.select("doc_id", "n"), "doc_id")
-              .filter(F.col("hits") >= 1 + F.floor(partner * (100 - percent) / 100)).groupBy("doc_id").agg(F.max("n").alias("n")))
-    members = shared.filter("opening").join(enough, "doc_id").join(copies, "doc_id", "left_anti").select("group", "doc_id", "n")
+    members = shared_groups(sets, percent).join(copies, "doc_id", "left_anti")
     parts = connected_components(links_in_groups(docs, members, width, percent, block_tokens))
     whole = sets.select("doc_id", F.col("n").alias("n_shingles"), "key1", "key2").join(same.drop("copies"), ["key1", "key2"], "left").join(parts, "node", "left")
     return whole.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id"))
