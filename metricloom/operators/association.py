@@ -180,7 +180,7 @@ def phik_against(df: DataFrame, target: str, interval: Sequence[str], categorica
             return F.lit(None).cast("string")
         width = (hi - lo) / bins if hi > lo else 1.0
         b = F.least(F.floor((F.col(c).cast("double") - lo) / width).cast("int"), F.lit(bins - 1))
-        return b.cast("string")
+        return F.lpad(b.cast("string"), len(str(bins)), "0")  # text that sorts in the order of the bins
 
     others = [(c, binned(c)) for c in interval if c != target] + [(c, F.col(c).cast("string")) for c in categorical]
     tb = binned(target)

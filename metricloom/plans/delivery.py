@@ -305,7 +305,8 @@ def retention_fixed_day(spark: SparkSession, data_dir: str, day0: str = "2024-06
     base_size = base.select(F.count(F.lit(1))).scalar()
     retained = (ud.filter(F.col("day") >= F.lit(start)).join(base, "user_id", "left_semi")
                 .groupBy("day").agg(F.count(F.lit(1)).alias("retained")))
-    days = ud.agg(F.max("day").alias("_last")).select(
+    # Data that ends before day0 has no later days; a sequence would run backwards.
+    days = ud.agg(F.max("day").alias("_last")).filter(F.col("_last") >= F.lit(start)).select(
         F.explode(F.sequence(F.lit(start), F.col("_last"))).alias("day"))
     out = days.join(retained, "day", "left").fillna({"retained": 0})
     return out.select("day", F.col("retained").cast("long"),

@@ -100,6 +100,7 @@ SELECT count(*)::BIGINT AS orders, round(avg(items), 2)::DOUBLE AS items_per_ord
 def arpu_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid revenue per month divided by every account registered by the month's end.
 
+    A month with orders before any registration has no ARPU (NULL).
     Registrations are reduced to counts per month first; the running total
     over months is then a window over a calendar-sized table.
     """
@@ -115,7 +116,7 @@ def arpu_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = timeline.withColumn("users", F.sum("new_users").over(w))
     out = timeline.filter(F.col("revenue").isNotNull())
     return out.select("month", "revenue", F.col("users").cast("long").alias("users"),
-                      F.round(F.col("revenue").cast("double") / F.col("users"), 0).alias("arpu"))
+                      F.round(F.try_divide(F.col("revenue").cast("double"), F.col("users")), 0).alias("arpu"))
 
 
 ARPU_MONTHLY_SQL = f"""
@@ -124,8 +125,8 @@ m AS (SELECT date_trunc('month', order_date)::DATE AS month, sum(total_amount) A
       FROM paid GROUP BY 1)
 SELECT month, revenue::DECIMAL(18,2) AS revenue,
        (SELECT count(*) FROM accounts a WHERE a.registration_date < m.month + INTERVAL 1 MONTH)::BIGINT AS users,
-       round(revenue::DOUBLE / (SELECT count(*) FROM accounts a
-                                WHERE a.registration_date < m.month + INTERVAL 1 MONTH), 0) AS arpu
+       round(revenue::DOUBLE / nullif((SELECT count(*) FROM accounts a
+                                       WHERE a.registration_date < m.month + INTERVAL 1 MONTH), 0), 0) AS arpu
 FROM m
 """
 

@@ -47,8 +47,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the configured checkpoint folder, choosing a local one only if unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    Only a session with no such setting (a test on one machine) gets a fresh
-    temporary folder.
+    Only a local session with no such setting (a test on one machine) gets a
+    fresh temporary folder; on a cluster that would scatter the files, so it is
+    an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -58,6 +59,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current is not None:
         return current
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="metricloom-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
