@@ -133,9 +133,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_
     y = np.array([r.label for r in rows])
     if len(set(y)) < 2:
         return QualityModel(np.zeros(2 * BUCKETS), 1.0, 30.0)
-    x = np.frombuffer(b"".join(r.shares for r in rows), np.float32).reshape(len(rows), -1)
-    spread = x.std(axis=0) + 1e-3
-    x = x / spread
+    x = np.empty((len(rows), 2 * BUCKETS), np.float32)
+    for i in range(len(rows)):
+        x[i] = np.frombuffer(rows[i].shares, np.float32)
+        rows[i] = None
+    spread = np.array([x[:, i].std() for i in range(x.shape[1])], np.float32) + np.float32(1e-3)
+    x /= spread
     check = np.arange(len(y)) % 5 == 0
     if min((y[check] == 1).sum(), (y[check] == 0).sum(), (y[~check] == 1).sum(), (y[~check] == 0).sum()) < 5:
         check[:] = True
