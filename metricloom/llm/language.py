@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.llm.frames import map_batches
-from metricloom.llm.samples import held_out
+from metricloom.llm.samples import held_out, smallest_hashes
 from metricloom.llm.words import Words, mix, split_words, text_slices
 from metricloom.sources.tables import read_table
 
@@ -118,10 +118,8 @@ class LanguageModel:
 
 def _sample(docs: DataFrame, per_language: int) -> DataFrame:
     """Up to ``per_language`` texts of each language, by the smallest hash of the id."""
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang").distinct()
-              .withColumn("turn", turn).filter(F.col("turn") <= per_language).drop("turn"))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang").distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(smallest_hashes(known, "lang", per_language)), "doc_id")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
