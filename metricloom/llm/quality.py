@@ -7,6 +7,7 @@ text's words and runs, so a whole text's score is a mean of weights looked up in
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,16 +107,16 @@ def _shares(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = []
     for i in range(batch.num_rows):
         word, run = _hashed(split_words(batch.column("text").slice(i, 1)))
-        rows.append(np.concatenate([np.bincount(word, minlength=BUCKETS) / max(1, len(word)),
-                                    np.bincount(run, minlength=BUCKETS) / max(1, len(run))]).astype(np.float32).tobytes())
+        shares = np.concatenate([np.bincount(word, minlength=BUCKETS) / max(1, len(word)), np.bincount(run, minlength=BUCKETS) / max(1, len(run))])
+        rows.append(zlib.compress(shares.astype(np.float32).tobytes(), 1))  # mostly zeros
     return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(rows, pa.binary())],
                                       names=["doc_id", "label", "shares"])
 
 
-def _descend(x: np.ndarray, y: np.ndarray, steps: int, rate: float, decay: float) -> tuple[np.ndarray, float]:
-    """Logistic regression by gradient steps with momentum; both labels weigh the same."""
+def _descend(x: np.ndarray, y: np.ndarray, used: np.ndarray, steps: int, rate: float, decay: float) -> tuple[np.ndarray, float]:
+    """Logistic regression on the ``used`` rows by gradient steps with momentum; both labels weigh the same."""
     w, b, vw, vb = np.zeros(x.shape[1], x.dtype), 0.0, 0.0, 0.0
-    weigh = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
+    weigh = used * np.where(y == 1, 0.5 / max(1, (y[used] == 1).sum()), 0.5 / max(1, (y[used] == 0).sum()))
     for _ in range(steps):
         off = weigh * (1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30))) - y)
         vw, vb = 0.9 * vw + off.astype(x.dtype) @ x + decay * w, 0.9 * vb + off.sum()
@@ -135,7 +136,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_
         return QualityModel(np.zeros(2 * BUCKETS), 1.0, 30.0)
     x = np.empty((len(rows), 2 * BUCKETS), np.float32)
     for i in range(len(rows)):
-        x[i] = np.frombuffer(rows[i].shares, np.float32)
+        x[i] = np.frombuffer(zlib.decompress(rows[i].shares), np.float32)
         rows[i] = None
     spread = np.array([x[:, i].std() for i in range(x.shape[1])], np.float32) + np.float32(1e-3)
     x /= spread
@@ -143,10 +144,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_
     if min((y[check] == 1).sum(), (y[check] == 0).sum(), (y[~check] == 1).sum(), (y[~check] == 0).sum()) < 5:
         check[:] = True
     fitted = ~check if not check.all() else check
-    w, _ = _descend(x[fitted], y[fitted], 300, 0.05, 1e-3)
-    seen = x[check] @ w
+    w, _ = _descend(x, y, fitted, 300, 0.05, 1e-3)
+    seen = (x @ w)[check]
     middle, scale = seen.mean(), seen.std() + 1e-9
-    slope, shift = _descend(((seen - middle) / scale)[:, None], y[check], 500, 0.5, 1e-3)
+    slope, shift = _descend(((seen - middle) / scale)[:, None], y[check], np.ones(len(seen), bool), 500, 0.5, 1e-3)
     return QualityModel((w / spread).astype(np.float64), float(slope[0] / scale), float(shift - slope[0] * middle / scale))
 
 
