@@ -12,16 +12,12 @@ def latest_version(df: DataFrame, key: str | Sequence[str], version_col: str,
                    cols: Sequence[str]) -> DataFrame:
     """One row per key: the values of ``cols`` from the row with the greatest ``version_col``.
 
-    Expressed as a single grouped ``max_by``: one shuffle on the key with a
-    map-side partial aggregate, no window sort over the whole table. Rows
-    equal in key and version must be copies of each other.
+    One grouped ``max_by`` per column: a single shuffle on the key with a map-side partial
+    aggregate. Spark leaves out the columns that a job doesn't use, and hashes instead of sorting
+    as long as no text column remains. Rows equal in key and version must be copies of each other.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    payload = F.struct(*[F.col(c) for c in cols])
-    agg = (df.groupBy(*keys)
-           .agg(F.max_by(payload, F.col(version_col)).alias("_latest"),
-                F.max(version_col).alias(version_col)))
-    return agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols], version_col)
+    return df.groupBy(*keys).agg(*[F.max_by(c, version_col).alias(c) for c in cols], F.max(version_col).alias(version_col))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -22,22 +22,21 @@ ORDER_COLUMNS = ["buyer_id", "order_date", "status", "total_amount"]
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order_id: the version with the greatest ``updated_at``.
 
-    Status is trimmed and lower-cased. Exact re-deliveries of a version are
-    copies, so they collapse inside the same grouped ``max_by``.
+    Status is trimmed and lower-cased; ``cancelled`` says whether it is 'canceled' (NULL without
+    a status). Jobs that only need that flag avoid the sort that a text column brings.
     """
-    raw = read_table(spark, data_dir, "shop_orders")
-    cur = latest_version(raw, "order_id", "updated_at", ORDER_COLUMNS)
-    return cur.withColumn("status", lower_trim("status"))
+    raw = read_table(spark, data_dir, "shop_orders").withColumn("status", lower_trim("status"))
+    raw = raw.withColumn("cancelled", F.col("status") == F.lit("canceled"))
+    return latest_version(raw, "order_id", "updated_at", [*ORDER_COLUMNS, "cancelled"])
 
 
-def is_cancelled(status: str = "status"):
-    return F.col(status) == F.lit("canceled")
+def is_cancelled():
+    return F.col("cancelled")
 
 
 def paid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders that are not cancelled."""
-    cur = current_orders(spark, data_dir)
-    return cur.filter(~is_cancelled() | F.col("status").isNull())
+    return current_orders(spark, data_dir).filter(~F.coalesce(is_cancelled(), F.lit(False)))
 
 
 def app_events(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

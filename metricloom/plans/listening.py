@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import is_weekend, month_start, parse_iso_date
 from metricloom.functions.text import lower_trim
 from metricloom.operators.hypothesis import welch_ttest
-from metricloom.operators.quantiles import approx_quantiles, percentile_cont, ranged_quantiles
+from metricloom.operators.quantiles import approx_quantiles, ranged_quantiles
 from metricloom.plans.common import listen_sessions
 from metricloom.sources.tables import read_table
 
@@ -237,8 +237,8 @@ SELECT user_id, platform, h::DOUBLE AS platform_hours, t::DOUBLE AS total_hours
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform: interpolated quartiles, Tukey whiskers and the number of points beyond them.
 
-    Quartiles are one small aggregate per platform; it is broadcast back onto
-    the rows for the conditional minimum, maximum and count.
+    Quartiles come from ranges of value counts, so no task holds a platform's values; they are
+    joined back onto the rows for the conditional minimum, maximum and count.
     """
     s = (read_table(spark, data_dir, "listen_sessions", ["platform", "hours"])
          .withColumn("platform", lower_trim("platform")).filter(F.col("hours").isNotNull()))
@@ -246,12 +246,13 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats_frame(df: DataFrame, by: str, value: str) -> DataFrame:
-    q = df.groupBy(by).agg(percentile_cont(value, [0.25, 0.5, 0.75]).alias("q")).select(
-        by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    names = {0.25: "q1", 0.5: "median", 0.75: "q3"}
+    q = ranged_quantiles(df, value, list(names), by=[by]).groupBy(F.col(by).alias("_of")).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in names.items()])
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("lo_fence", F.col("q1") - 1.5 * iqr).withColumn("hi_fence", F.col("q3") + 1.5 * iqr)
     v = F.col(value)
-    joined = df.join(F.broadcast(q), df[by].eqNullSafe(q[by]), "inner").drop(q[by])
+    joined = df.join(q, F.col(by).eqNullSafe(F.col("_of")), "inner")
     out = joined.groupBy(by).agg(
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("lo_fence"), v)).alias("lower_whisker"),

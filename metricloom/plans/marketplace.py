@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.dates import calendar_days, month_start
 from metricloom.functions.text import lower_trim
-from metricloom.operators.quantiles import percentile_cont
+from metricloom.operators.quantiles import percentile_cont, ranged_quantiles
 from metricloom.operators.relational import top_k
 from metricloom.plans.common import current_orders, is_cancelled, paid_orders
 from metricloom.sources.tables import read_table
@@ -69,7 +69,7 @@ def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and AOV of paid current orders per month, plus an all-time row (month NULL)."""
     paid = paid_orders(spark, data_dir).withColumn("month", month_start("order_date"))
     out = paid.rollup("month").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.sum("total_amount").cast("decimal(18,2)").alias("revenue"))
     return out.withColumn("aov", F.round(F.col("revenue").cast("double") / F.col("orders"), 2))
 
@@ -471,7 +471,7 @@ FROM l
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-time versus repeat buyers: counts, share, orders and revenue per buyer."""
     per = (paid_orders(spark, data_dir).filter(F.col("buyer_id").isNotNull())
-           .groupBy("buyer_id").agg(F.count_distinct("order_id").alias("orders"),
+           .groupBy("buyer_id").agg(F.count("order_id").alias("orders"),
                                     F.sum("total_amount").alias("revenue")))
     seg = per.withColumn("segment", F.when(F.col("orders") == 1, "one_time").otherwise("repeat"))
     out = seg.groupBy("segment").agg(F.count(F.lit(1)).alias("buyers"),
@@ -570,14 +570,16 @@ def price_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_orders(spark, data_dir).select("order_id", month_start("order_date").alias("month"))
     lines = read_table(spark, data_dir, "order_lines", ["order_id", "product_id", "price_at_order_time"])
     products = read_table(spark, data_dir, "products", ["product_id", "category_id"])
-    monthly = (lines.join(cur, "order_id", "inner").join(products, "product_id", "left")
-               .groupBy("category_id", "month")
-               .agg(F.count(F.lit(1)).alias("lines"),
-                    F.avg(F.col("price_at_order_time").cast("double")).alias("mean_price"),
-                    percentile_cont("price_at_order_time", 0.5).alias("median_price")))
+    sold = (lines.join(cur, "order_id", "inner").join(products, "product_id", "left")
+            .select("category_id", "month", "price_at_order_time"))
+    monthly = sold.groupBy("category_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.avg(F.col("price_at_order_time").cast("double")).alias("mean_price"))
+    medians = ranged_quantiles(sold, "price_at_order_time", [0.5], by=["category_id", "month"]).select(
+        F.col("category_id").alias("_of"), F.col("month").alias("_in"), F.col("q").alias("median_price"))
     prev = monthly.select(F.col("category_id").alias("_cat"),
                           F.add_months("month", 1).alias("_month"), F.col("mean_price").alias("_prev"))
     out = monthly.join(prev, monthly.category_id.eqNullSafe(prev._cat) & (monthly.month == prev._month), "left")
+    out = out.join(medians, F.col("category_id").eqNullSafe(F.col("_of")) & F.col("month").eqNullSafe(F.col("_in")), "left")
     return out.select("category_id", "month", "lines", "mean_price", "median_price",
                       F.try_divide(F.col("mean_price"), F.col("_prev")).alias("_ratio")) \
         .withColumn("change", F.col("_ratio") - 1).drop("_ratio")
@@ -749,6 +751,7 @@ def order_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     from metricloom.sources.files import resolve_root, write_run
     root = resolve_root(spark, out_dir)
     mart = order_mart_frame(spark, data_dir).withColumn("order_month", month_start("order_date"))
+    mart = mart.hint("rebalance", "order_month")  # few files per month
     path = write_run(mart, root, "order_mart", partition_by=["order_month"])
     return spark.read.parquet(path).drop("order_month")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.stats import t_p_value_sql
 from metricloom.operators.hypothesis import welch_ttest
-from metricloom.operators.quantiles import percentile_cont
+from metricloom.operators.quantiles import ranged_quantiles
 from metricloom.plans.common import app_event_rows, assignments, paid_orders
 from metricloom.plans.marketplace import CURRENT_ORDERS_CTE
 from metricloom.sources.tables import read_table
@@ -94,10 +94,12 @@ def payer_profile(spark: SparkSession, data_dir: str, segment: str = "region") -
     orders = paid.join(accounts, paid.buyer_id == accounts.user_id, "inner")
     bought = orders.groupBy(segment).agg(
         F.count_distinct("buyer_id").alias("payers"), F.count(F.lit(1)).alias("purchases"),
-        F.avg(F.col("total_amount").cast("double")).alias("mean_order_value"),
-        percentile_cont("total_amount", 0.5).alias("median_order_value"))
+        F.avg(F.col("total_amount").cast("double")).alias("mean_order_value"))
+    medians = ranged_quantiles(orders.select(segment, "total_amount"), "total_amount", [0.5], by=[segment]).select(
+        F.col(segment).alias("_of"), F.col("q").alias("median_order_value"))
     sizes = accounts.groupBy(segment).agg(F.count(F.lit(1)).alias("accounts"))
     out = sizes.join(bought, sizes[segment].eqNullSafe(bought[segment]), "left").drop(bought[segment])
+    out = out.join(medians, F.col(segment).eqNullSafe(F.col("_of")), "left")
     return out.select(F.col(segment).alias("segment"), "accounts",
                       F.coalesce(F.col("payers"), F.lit(0)).alias("payers"),
                       (F.coalesce(F.col("payers"), F.lit(0)) / F.col("accounts")).alias("payer_share"),

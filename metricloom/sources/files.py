@@ -126,7 +126,8 @@ def sink_csv(df: DataFrame, root: str, name: str, sep: str = ";", decimals: int
     """Write ``df`` as headered, ``sep``-separated text in a new run folder.
 
     Amounts get ``decimals`` fixed decimals and timestamps ISO text. The extract
-    is written in parallel, one file per partition; ``single_file`` asks for
+    is written in parallel, one file per partition, of which only the first has the header line:
+    joined in the order of their names, the files are one extract. ``single_file`` asks for
     one file, which funnels the write through one task and is meant for small
     extracts only. Returns the run folder.
     """
@@ -134,8 +135,11 @@ def sink_csv(df: DataFrame, root: str, name: str, sep: str = ";", decimals: int
     text = format_for_text(df, decimals)
     if single_file:
         text = text.coalesce(1)
+    else:
+        header = df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(c).alias(c) for c in text.columns])
+        text = header.unionAll(text)
     # Leading and trailing blanks are part of the values, so the writer must not trim them.
-    (text.write.mode("errorifexists").option("header", True).option("sep", sep)
+    (text.write.mode("errorifexists").option("header", single_file).option("sep", sep)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", "").csv(path))
     return path

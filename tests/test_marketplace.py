@@ -47,8 +47,11 @@ def test_matches_sql(spark, sf001, job, sql):
 def test_export_extract_written(spark, sf001, out_dir):
     rows = m.export_orders_extract(spark, sf001, out_dir=out_dir)
     assert_same(rows, sf001, m.EXPORT_ORDERS_EXTRACT_SQL)
-    text = spark.read.option("header", True).option("sep", ";").csv(f"{out_dir}/orders_extract/*")
-    assert text.columns == ["order_id", "buyer_id", "order_date", "status", "total_amount"]
+    names = ["order_id", "buyer_id", "order_date", "status", "total_amount"]
+    text = spark.read.option("sep", ";").csv(f"{out_dir}/orders_extract/*").toDF(*names)
+    header = text.filter("order_id = 'order_id'").collect()
+    assert [list(r) for r in header] == [names]
+    text = text.filter("order_id <> 'order_id'")
     assert text.count() == rows.count()
     amounts = [r.total_amount for r in text.select("total_amount").limit(20).collect()]
     assert all(a is None or a.split(".")[1].__len__() == 2 for a in amounts)
@@ -87,3 +90,11 @@ def test_price_bins_edges_are_right_closed(spark, tmp_path):
     assert got[(500.0, 1000.0)] == 1
     assert got[(20000.0, 100000.0)] == 1
     assert got[(None, None)] == 3
+
+
+def test_current_orders_hash_and_prune(spark, sf001):
+    """Jobs that don't return the status text read only what they use and never sort the order versions."""
+    from metricloom.plans import marketplace
+    plan = marketplace.average_order_value(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert "buyer_id" not in plan.split("ReadSchema")[1]

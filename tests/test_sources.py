@@ -19,11 +19,20 @@ ORDER_SCHEMA = "order_id long, buyer_id long, order_date timestamp_ntz, status s
 def test_extract_round_trip(spark, sf001):
     rows = read_table(spark, sf001, "shop_orders", ["order_id", "buyer_id", "order_date", "status", "total_amount"])
     root = tempfile.mkdtemp(prefix="extract-")
-    path = sink_csv(rows, root, "orders", sep=";")
-    back = scan_csv(spark, path, ORDER_SCHEMA, sep=";", timestamp_format="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    path = sink_csv(rows.repartition(4), root, "orders", sep=";")
+    parts = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    assert len(parts) > 2
+    joined = os.path.join(tempfile.mkdtemp(prefix="joined-"), "orders.csv")
+    with open(joined, "w") as out:
+        for part in parts:
+            with open(os.path.join(path, part)) as handle:
+                out.write(handle.read())
+    back = scan_csv(spark, joined, ORDER_SCHEMA, sep=";", timestamp_format="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     assert rows.exceptAll(back).count() == 0 and back.exceptAll(rows).count() == 0
-    with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as handle:
-        assert handle.readline().strip() == "order_id;buyer_id;order_date;status;total_amount"
+    with open(joined) as handle:
+        lines = handle.read().splitlines()
+    header = "order_id;buyer_id;order_date;status;total_amount"
+    assert lines[0] == header and lines.count(header) == 1
 
 
 def test_headerless_scan_names_and_drops(spark):
