@@ -34,7 +34,7 @@ def normal_sf(z: Column) -> Column:
 def normal_p_value(z: Column, alternative: str = "two-sided") -> Column:
     """p-value of a z statistic for 'two-sided', 'larger' or 'smaller'."""
     if alternative == "two-sided":
-        return F.least(F.lit(1.0), normal_sf(F.abs(z)) * 2.0)
+        return F.when(z.isNotNull(), F.least(F.lit(1.0), normal_sf(F.abs(z)) * 2.0))  # least() passes over NULL
     if alternative in ("larger", "greater"):
         return normal_sf(z)
     if alternative in ("smaller", "less"):
@@ -111,7 +111,7 @@ def normal_sf_sql(z: str) -> str:
 def normal_p_value_sql(z: str, alternative: str = "two-sided") -> str:
     tail = normal_sf_sql(z)
     if alternative == "two-sided":
-        return f"least(1.0, 2 * {tail})"
+        return f"(CASE WHEN ({z}) IS NOT NULL THEN least(1.0, 2 * {tail}) END)"
     sign = "" if alternative in ("larger", "greater") else "-"
     return f"(CASE WHEN {sign}({z}) >= 0 THEN {tail} ELSE 1 - {tail} END)"
 
@@ -131,6 +131,6 @@ def t_sf_abs_sql(t: str, df: str) -> str:
 def t_p_value_sql(t: str, df: str, alternative: str = "two-sided") -> str:
     tail = t_sf_abs_sql(t, df)
     if alternative == "two-sided":
-        return f"least(1.0, 2 * {tail})"
+        return f"(CASE WHEN ({t}) IS NOT NULL THEN least(1.0, 2 * {tail}) END)"
     sign = "" if alternative in ("greater", "larger") else "-"
     return f"(CASE WHEN {sign}({t}) >= 0 THEN {tail} ELSE 1 - {tail} END)"

@@ -1,13 +1,13 @@
 """Rank correlation and association measures computed from counts, never from row pairs.
 
 Kendall's tau-b
-    Concordant and discordant pairs are counted from the table of distinct
-    ``(x, y)`` cells. ``x`` must take few values (an ordinal such as a rating;
-    bin it otherwise). The ``y`` axis is cut into ranges at approximate
-    quantiles; for every distinct ``y`` the number of points below it at each
-    ``x`` level is the sum of a running count inside its range (a window
-    partitioned by range) and the totals of all earlier ranges (a window over
-    the small table of ranges). Pair counts are exact decimals.
+    Pairs are counted from the table of distinct ``(x, y)`` cells. The ``x`` values
+    are numbered in order; two of them first differ in one bit of their numbers, so
+    each pair is counted once, in the block of numbers that share the higher bits:
+    there, the upper half meets the lower half. The ``y`` axis is cut into ranges at
+    approximate quantiles; how many points of the lower half lie below a ``y`` is a
+    running count inside its range plus the totals of the earlier ranges. The cost
+    grows with the logarithm of the number of ``x`` values. Counts are exact decimals.
 
 phi-K
     Each column is binned (numeric: equal-width bins on its range;
@@ -36,58 +36,57 @@ def _d(c: Column) -> Column:
     return c.cast(_BIG)
 
 
-def kendall_tau_b(df: DataFrame, x: str, y: str, ranges: int = 256, max_levels: int = 64) -> DataFrame:
+def _bucket(c: str, bounds: list[float]) -> Column:
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(c))) if bounds else F.lit(0)
+
+
+def _numbered(values: DataFrame, c: str, bounds: list[float]) -> DataFrame:
+    """The distinct ``values`` of ``c`` with ``code``, their place in ascending order from 0."""
+    inside = values.select(c, _bucket(c, bounds).alias("part")).withColumn(
+        "at", F.row_number().over(Window.partitionBy("part").orderBy(c)))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = inside.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    return inside.join(F.broadcast(before), "part").select(c, (F.col("before") + F.col("at") - 1).alias("code"))
+
+
+def kendall_tau_b(df: DataFrame, x: str, y: str, ranges: int = 256) -> DataFrame:
     """One row: ``pairs`` (rows with both values) and tie-corrected Kendall ``tau_b`` (NULL if a side is constant)."""
-    spark = df.sparkSession
-    pts = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
+    pts = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna()
     cells = pts.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
-    levels = [r[0] for r in cells.select("x").distinct().orderBy("x").limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{x} has more than {max_levels} distinct values; bin it before computing tau")
-    empty = spark.createDataFrame([(0, None)], "pairs long, tau_b double")
-    if not levels:
-        return empty
-    bounds = cells.agg(F.percentile_approx("y", [i / ranges for i in range(1, ranges)], 1000)).first()[0]
-    bounds = sorted(set(b for b in bounds if b is not None))
-    bucket = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b <= F.col("y"))) \
-        if bounds else F.lit(0)
-    per_y = cells.groupBy(bucket.alias("bucket"), "y").agg(
-        *[F.sum(F.when(F.col("x") == lv, F.col("n")).otherwise(0)).alias(f"c{i}") for i, lv in enumerate(levels)])
-    L = len(levels)
-    w_in = Window.partitionBy("bucket").orderBy("y").rowsBetween(Window.unboundedPreceding, -1)
-    per_y = per_y.select("bucket", "y", *[F.col(f"c{i}") for i in range(L)],
-                         *[F.coalesce(F.sum(f"c{i}").over(w_in), F.lit(0)).alias(f"w{i}") for i in range(L)])
-    totals = per_y.groupBy("bucket").agg(*[F.sum(f"c{i}").alias(f"t{i}") for i in range(L)])
-    w_b = Window.partitionBy(F.lit(0)).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select("bucket", *[F.coalesce(F.sum(f"t{i}").over(w_b), F.lit(0)).alias(f"b{i}")
-                                       for i in range(L)])
-    j = per_y.join(F.broadcast(before), "bucket", "inner")
-    below = [_d(F.col(f"w{i}") + F.col(f"b{i}")) for i in range(L)]
-    total_below = below[0]
-    for b in below[1:]:
-        total_below = total_below + b
-    conc, disc = F.lit(0).cast(_BIG), F.lit(0).cast(_BIG)
-    prefix = F.lit(0).cast(_BIG)
-    for i in range(L):
-        c = _d(F.col(f"c{i}"))
-        conc = conc + c * prefix
-        disc = disc + c * (total_below - prefix - below[i])
-        prefix = prefix + below[i]
-    u = F.lit(0).cast(_BIG)
-    for i in range(L):
-        u = u + _d(F.col(f"c{i}"))
-    sums = j.agg(F.sum(conc).alias("C"), F.sum(disc).alias("D"), F.sum(u).alias("n"),
-                 F.sum(u * (u - 1) / 2).alias("n2"),
-                 *[F.sum(F.col(f"c{i}")).alias(f"s{i}") for i in range(L)])
-    n1 = F.lit(0).cast(_BIG)
-    for i in range(L):
-        t = _d(F.col(f"s{i}"))
-        n1 = n1 + t * (t - 1) / 2
-    n0 = F.col("n") * (F.col("n") - 1) / 2
-    den = (n0 - n1).cast("double") * (n0 - F.col("n2")).cast("double")
-    tau = F.when(den > 0, (F.col("C") - F.col("D")).cast("double") / F.sqrt(den))
-    return sums.select(F.col("n").cast("long").alias("pairs"), tau.alias("tau_b"))
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = cells.agg(*[F.percentile_approx(c, shares, 1000).alias(c) for c in ("x", "y")]).first()
+    cut_x, cut_y = (sorted(set(cuts[c] or [])) for c in ("x", "y"))
+
+    def ties(c: str) -> tuple[int, int, int]:
+        t = _d(F.col("t"))
+        row = cells.groupBy(c).agg(F.sum("n").alias("t")).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(t), F.lit(0)), F.coalesce(F.sum(t * (t - 1)), F.lit(0))).first()
+        return int(row[0]), int(row[1]), int(row[2]) // 2
+
+    levels, rows, tied_x = ties("x")
+    _, _, tied_y = ties("y")
+    bits = max(1, (levels - 1).bit_length())
+    coded = cells.join(_numbered(cells.select("x").distinct(), "x", cut_x), "x")
+    split = (coded.select("y", "n", "code", _bucket("y", cut_y).alias("part"),
+                          F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit"))
+             .withColumn("half", F.expr("shiftright(code, bit)")).withColumn("block", F.expr("shiftright(half, 1)")))
+    upper = F.col("half") % 2 == 1
+    per_y = split.groupBy("bit", "block", "part", "y").agg(
+        F.sum(F.when(upper, 0).otherwise(F.col("n"))).alias("low"), F.sum(F.when(upper, F.col("n")).otherwise(0)).alias("high"))
+    block = Window.partitionBy("bit", "block")
+    earlier = block.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_y.groupBy("bit", "block", "part").agg(F.sum("low").alias("size")).select(
+        "bit", "block", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+        F.sum("size").over(block).alias("all"))
+    inside = Window.partitionBy("bit", "block", "part").orderBy("y").rowsBetween(Window.unboundedPreceding, -1)
+    placed = per_y.withColumn("inside", F.coalesce(F.sum("low").over(inside), F.lit(0))).join(totals, ["bit", "block", "part"])
+    below = F.col("before") + F.col("inside")
+    gap = F.coalesce(F.sum(_d(F.col("high")) * _d(2 * below + F.col("low") - F.col("all"))), F.lit(0))
+    every = rows * (rows - 1) // 2
+    scale = math.sqrt((every - tied_x) * (every - tied_y))
+    tau = gap.cast("double") / F.lit(scale) if scale else F.lit(None).cast("double")
+    return placed.agg(F.lit(rows).cast("long").alias("pairs"), tau.alias("tau_b"))
 
 
 # ----------------------------------------------------------------- phi-K

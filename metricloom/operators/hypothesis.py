@@ -22,11 +22,11 @@ def two_proportion_ztest(n_t: Column, s_t: Column, n_c: Column, s_c: Column,
     """
     n_t, n_c = n_t.cast("double"), n_c.cast("double")
     s_t, s_c = s_t.cast("double"), s_c.cast("double")
-    p_t, p_c = s_t / n_t, s_c / n_c
-    pooled = (s_t + s_c) / (n_t + n_c)
+    p_t, p_c = F.try_divide(s_t, n_t), F.try_divide(s_c, n_c)
+    pooled = F.try_divide(s_t + s_c, n_t + n_c)
     valid = (n_t > 0) & (n_c > 0) & (pooled > 0) & (pooled < 1)
-    se = F.sqrt(pooled * (1 - pooled) * (1 / n_t + 1 / n_c))
-    z = F.when(valid, (p_t - p_c) / se)
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), n_t) + F.try_divide(F.lit(1), n_c)))
+    z = F.when(valid, F.try_divide(p_t - p_c, se))
     lift = F.when((n_t > 0) & (n_c > 0), p_t - p_c)
     return {"lift": lift, "z": z, "p_value": normal_p_value(z, alternative)}
 

@@ -24,7 +24,7 @@ from metricloom.functions.dates import elapsed_days
 from metricloom.functions.stats import normal_p_value_sql, t_p_value_sql
 from metricloom.operators.hypothesis import pooled_ttest, two_proportion_ztest
 from metricloom.operators.relational import complete_grid
-from metricloom.plans.common import app_events, assignments
+from metricloom.plans.common import app_event_rows, app_events, assignments
 from metricloom.sources.tables import read_table
 
 DEFAULT_EXPERIMENT = "checkout_redesign_2024"
@@ -215,10 +215,10 @@ def horizon_events(spark: SparkSession, data_dir: str, experiment: str = DEFAULT
     """Participants' events in the first ``days`` x 24 h after each participant's own first event."""
     participants = (read_table(spark, data_dir, "assignments", ["user_id", "experiment"])
                     .filter(F.col("experiment") == experiment).select("user_id").distinct())
-    ev = (app_events(spark, data_dir, ["user_id", "event_time", "event"])
-          .join(participants, "user_id", "left_semi"))
-    t0 = ev.groupBy("user_id").agg(F.min("event_time").alias("t0"))
-    joined = ev.join(t0, "user_id", "inner").filter(F.col("event_time") < F.col("t0") + _hours(days * 24))
+    ev = app_event_rows(spark, data_dir, ["event_id", "user_id", "event_time", "event"])
+    t0 = ev.groupBy("user_id").agg(F.min("event_time").alias("t0")).join(participants, "user_id", "left_semi")
+    # One join of the raw log, which adaptive execution can split for a heavy account; repeats go afterwards.
+    joined = ev.join(t0, "user_id", "inner").filter(F.col("event_time") < F.col("t0") + _hours(days * 24)).distinct()
     return joined.select("user_id", "event_id", "event", "event_time",
                          elapsed_days("event_time", "t0").alias("elapsed_days"))
 

@@ -137,6 +137,27 @@ SELECT month, rank, author_id, listeners, hours FROM r WHERE rank <= 10
 """
 
 
+def top_titles_by_audience(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per month, the ``k`` titles with the most distinct listeners (ties by title id), with their author."""
+    s = listen_sessions(spark, data_dir, ["user_id", "content_id", "author_id", "hours"])
+    per = s.groupBy(month_start("day").alias("month"), "content_id").agg(
+        F.min("author_id").alias("author_id"), F.count_distinct("user_id").alias("listeners"),
+        _sum_hours(exact_hours()).alias("hours"))
+    w = Window.partitionBy("month").orderBy(F.col("listeners").desc(), F.col("content_id").asc())
+    ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select("month", "rank", "content_id", "author_id", "listeners", "hours")
+
+
+TOP_TITLES_BY_AUDIENCE_SQL = f"""
+WITH {SESSIONS_CTE},
+per AS (SELECT date_trunc('month', day)::DATE AS month, content_id, min(author_id) AS author_id,
+               count(DISTINCT user_id) AS listeners, coalesce(sum(hours::DECIMAL(24,8)), 0)::DOUBLE AS hours
+        FROM ok GROUP BY 1, 2)
+SELECT month, row_number() OVER w AS rank, content_id, author_id, listeners, hours FROM per
+WINDOW w AS (PARTITION BY month ORDER BY listeners DESC, content_id NULLS FIRST) QUALIFY rank <= 3
+"""
+
+
 def revenue_per_listen_hour(spark: SparkSession, data_dir: str, price: float = MONTHLY_PRICE) -> DataFrame:
     """Per month: monthly actives, hours (2-dp rounded per session), subscription revenue and revenue per hour."""
     s = listen_sessions(spark, data_dir, ["user_id", "hours"])

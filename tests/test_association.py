@@ -65,3 +65,13 @@ def test_phik_job_ranks_columns(spark, sf001):
     assert sorted(out.column_name) == sorted(a.PHIK_INTERVAL + a.PHIK_CATEGORICAL)
     assert list(out.sort_values("rank").phik.fillna(-1)) == sorted(out.phik.fillna(-1), reverse=True)
     assert ((out.phik.dropna() >= 0) & (out.phik.dropna() <= 1)).all()
+
+
+def test_kendall_with_many_levels(spark):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 200, 600)
+    y = x // 3 + rng.integers(0, 60, 600)
+    got = kendall_tau_b(spark.createDataFrame([(int(a), int(b)) for a, b in zip(x, y)], "x int, y int"), "x", "y", ranges=16).first()
+    sx, sy = np.sign(x[:, None] - x), np.sign(y[:, None] - y)
+    assert got.pairs == 600
+    assert got.tau_b == pytest.approx((sx * sy).sum() / np.sqrt((sx != 0).sum() * (sy != 0).sum()))
