@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.components import connected_components
-from metricloom.llm.frames import map_batches, settle
+from metricloom.llm.frames import id_order, map_batches, settle, text_key
 from metricloom.llm.words import shingle_hashes, split_words, text_slices
 from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
@@ -41,7 +41,7 @@ MAX_SPARE_PERCENT = 10
 
 BLOCK_TOKENS = 2_000_000
 
-_SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("key1", pa.int64()), ("key2", pa.int64()), ("first", pa.list_(pa.int64()))])
+_SETS = pa.schema([("doc_id", pa.int64()), ("twin", pa.int64()), ("n", pa.int64()), ("key1", pa.int64()), ("key2", pa.int64()), ("first", pa.list_(pa.int64()))])
 
 _FOUND = pa.schema([("group", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
 
@@ -72,7 +72,7 @@ def _describe(batch: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch
             first = tokens[:n - least_overlap(n, percent) + spare_tokens(n, percent)] if n * (100 - percent) >= percent else tokens[:0]
             rows.append((n, *np.frombuffer(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), np.int64).tolist(), first.view(np.int64)))
     columns = list(zip(*rows)) or [[]] * 4
-    return pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, f.type) for c, f in zip(columns, list(_SETS)[1:]))], schema=_SETS)
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("twin"), *(pa.array(c, f.type) for c, f in zip(columns, list(_SETS)[2:]))], schema=_SETS)
 
 
 class _Links:
@@ -153,11 +153,13 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.reshape(-1).view(">u8").astype(np.uint64)
 
 
-def links_in_groups(docs: DataFrame, members: DataFrame, width: int, percent: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def links_in_groups(docs: DataFrame, members: DataFrame, width: int, percent: int, block_tokens: int = BLOCK_TOKENS,
+                    places: DataFrame | None = None) -> DataFrame:
     """Links ``a, b`` that connect all similar documents that share a group.
 
     ``members`` holds ``group, doc_id, n`` with n the size of the document's set. Blocks of a group
-    hold about ``block_tokens`` tokens each.
+    hold about ``block_tokens`` tokens each. With ``places`` (``doc_id, doc, twin``) the members are
+    numbers of rows, whose texts are found by id and text key.
     """
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         packed = [_pack(tokens) for part in text_slices(batch) for tokens in shingle_sets(part.column("text"), width)]
@@ -166,8 +168,15 @@ def links_in_groups(docs: DataFrame, members: DataFrame, width: int, percent: in
     groups = (members.groupBy("group").agg(F.count("*").alias("size"), F.sum("n").alias("tokens"), F.min("doc_id").alias("anchor"))
               .filter("size > 1").withColumn("blocks", F.ceil(F.col("tokens") / block_tokens)).drop("tokens", "size"))
     members = settle(members.join(groups, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = members.select("doc_id").distinct()
+    if places is None:
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    else:
+        rows = docs.select(id_order().alias("doc"), text_key().alias("twin"), "text")
+        texts = rows.join(places.join(wanted, "doc_id"), ["doc", "twin"]).select("doc_id", "text")
     sets = map_batches(texts, pack, "doc_id long, packed binary")
+    if places is not None:  # rows that repeat both id and text
+        sets = sets.dropDuplicates(["doc_id"])
     yes, no = F.lit(True), F.lit(False)
 
     def everywhere(but_own: Column) -> Column:
@@ -215,27 +224,51 @@ def shared_groups(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.filter("all_hits >= spare AND 2 * fewest > spare - 1").select("group", "doc_id", "n")
 
 
+def _linked_rows(docs: DataFrame, width: int, percent: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """``doc_id, twin, n, best`` of every row; ``best`` is the first row, by id and text key, that links lead to.
+
+    Each distinct set is one node, numbered by one of its rows, whether that has an id or not. A row
+    without words is a node by itself. Missing ids come last.
+    """
+    source = docs.select(F.col("doc_id").cast("long"), text_key().alias("twin"), "text")
+    sets = map_batches(source, lambda b: _describe(b, width, percent), "doc_id long, twin long, n long, key1 long, key2 long, first array<long>")
+    sets = sets.withColumn("row", F.monotonically_increasing_id())
+    sets = checkpoint(sets.withColumn("key1", F.when(F.col("n") == 0, F.col("row")).otherwise(F.col("key1"))))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "twin")
+    same = sets.groupBy("key1", "key2").agg(F.min("row").alias("node"), F.min(place).alias("least"))
+    rows = checkpoint(sets.select("row", "doc_id", "twin", "n", "key1", "key2").join(same, ["key1", "key2"]).drop("key1", "key2"))
+    copies = rows.filter("row > node").select(F.col("row").alias("doc_id"))
+    members = shared_groups(sets.select(F.col("row").alias("doc_id"), "n", "first"), percent).join(copies, "doc_id", "left_anti")
+    places = rows.filter("row = node").select(F.col("row").alias("doc_id"), id_order().alias("doc"), "twin")
+    parts = connected_components(links_in_groups(docs, members, width, percent, block_tokens, places))
+    nodes = parts.join(rows.filter("row = node").select("node", "least"), "node")
+    best = nodes.groupBy("component").agg(F.min("least").alias("best"))
+    whole = rows.join(parts.join(best, "component").select("node", "best"), "node", "left")
+    return whole.select("doc_id", "twin", "n", F.coalesce("best", "least").alias("best"))
+
+
 def similar_components(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to, itself included.
 
     A document with fewer than ``width`` words has one shingle, its whole text; one without words, or a
-    missing text, has none and links with nothing. Rows that repeat an id are one node. A row without an id belongs to
-    the component of an equal set with an id, else to none (null).
+    missing text, has none and links with nothing. Rows without an id link like all others; where links
+    lead to no id, the component is null.
     """
-    source = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = checkpoint(map_batches(source, lambda b: _describe(b, width, percent), "doc_id long, n long, key1 long, key2 long, first array<long>"))
-    same = checkpoint(sets.filter("n > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    copies = sets.select("doc_id", "key1", "key2").join(same.filter("copies > 1"), ["key1", "key2"]).filter("doc_id > node").select("doc_id").distinct()
-    members = shared_groups(sets, percent).join(copies, "doc_id", "left_anti")
-    parts = connected_components(links_in_groups(docs, members, width, percent, block_tokens))
-    whole = sets.select("doc_id", F.col("n").alias("n_shingles"), "key1", "key2").join(same.drop("copies"), ["key1", "key2"], "left").join(parts, "node", "left")
-    return whole.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id"))
+    rows = _linked_rows(docs, width, percent, block_tokens)
+    return rows.select("doc_id", F.col("n").alias("n_shingles"), F.col("best.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The documents without those that links lead to a smaller id from; rows that repeat an id stay together."""
-    later = similar_components(docs, width, percent).filter("component_id < doc_id OR (doc_id IS NULL AND component_id IS NOT NULL)")
-    return docs.join(later.select(F.col("doc_id").alias("_later")).distinct(), F.col("doc_id").eqNullSafe(F.col("_later")), "left_anti")
+    """One row of each component: that of the smallest id, or any if none has an id.
+
+    Texts that share an id, or have none, are compared like all others. Rows without words all stay.
+    """
+    later = (_linked_rows(docs, width, percent).filter("n > 0 AND (NOT doc_id <=> best.doc_id OR twin <> best.twin)")
+             .select(id_order().alias("doc"), "twin").distinct())
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.filter(has_words).select(F.struct("*").alias("row"), id_order().alias("doc"), text_key().alias("twin"))
+    kept = rows.dropDuplicates(["doc", "twin"]).join(later, ["doc", "twin"], "left_anti")
+    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns]).unionByName(docs.filter(~has_words))
 
 
 def jaccard_report(spark: SparkSession, data_dir: str) -> DataFrame:

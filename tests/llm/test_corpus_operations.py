@@ -210,6 +210,13 @@ def test_join_equals_brute_force(spark, block_tokens, percent):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == _components(texts, percent)
 
 
+def test_one_row_of_each_text_stays(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(50)) for w in "abc")
+    rows = [(1, first), (2, first), (2, second), (None, first), (None, third), (None, third), (None, third + " more"), (None, None), (None, None)]
+    kept = Counter((r.doc_id, (r.text or "")[:2]) for r in jaccard_join.keep_one_of_each(documents(spark, rows), 3, 90).collect())
+    assert kept == {(1, "a0"): 1, (2, "b0"): 1, (None, "c0"): 1, (None, ""): 2}
+
+
 def test_fingerprints_follow_overlap(spark):
     base = [f"t{i}" for i in range(1000)]
     frame = spark.createDataFrame([(" ".join(base), " ".join(base[:500] + [f"u{i}" for i in range(500)]))], "a string, b string")
