@@ -77,7 +77,7 @@ def _settle(units: DataFrame) -> DataFrame:
     every = F.array_sort(F.collect_list("unit"))
     start = F.struct(F.col("units")[0].alias("held"), F.slice(F.col("units"), 1, 0).alias("settled"))
     blocks = units.groupBy("source", "block").agg(every.alias("units"))
-    state = F.aggregate(F.slice("units", 2, BLOCK * 1000), start, _meet)
+    state = F.aggregate(F.slice("units", F.lit(2), F.size("units")), start, _meet)
     return blocks.select("source", "block", state.alias("state")).select("source", "block", "state.held", "state.settled")
 
 
@@ -90,7 +90,9 @@ def mix_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
     ``seed`` alone, so a rerun agrees. A source without words gives nothing.
     """
     rows = docs.select(F.col("doc_id"), text_key().alias("twin"), "source", count_words().alias("size"))
-    rows = checkpoint(rows)
+    # Equal rows are numbered, so that each draws for itself and no block gets them all.
+    same = rows.groupBy("doc_id", "twin", "source", "size").agg(F.count("*").alias("rows"))
+    rows = checkpoint(same.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("rows"))
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
     kind = F.floor(F.log2(F.col("size") + 1) * 4).cast("int")
     rows = rows.withColumn("kind", kind)
@@ -102,7 +104,7 @@ def mix_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
     rows = (rows.join(t, F.col("source").eqNullSafe(F.col("of")))
             .join(k, F.col("source").eqNullSafe(F.col("in")) & (F.col("kind") == F.col("sort"))))
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.xxhash64(F.lit(seed), id_order(), "twin", "size")
+    draw = F.xxhash64(F.lit(seed), id_order(), "twin", "size", F.nullif("number", F.lit(1)))
     part = F.greatest(F.lit(0.0), wanted - F.floor(wanted + 1e-9))
     unit = F.struct("size", draw.alias("draw"), part.alias("part"), "doc_id", "twin", "source_size", "target",
                     F.floor(wanted + 1e-9).cast("int").alias("whole"), F.lit(0).alias("more"))

@@ -96,6 +96,12 @@ def test_mix_meets_targets_and_repeats(spark, sf001):
         assert abs(sum(r.copies * r.size for r in own) - source[1]) <= 2 * max(r.size for r in own)
 
 
+def test_mix_takes_in_all_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 4)
+    docs = documents(spark, [(None, None)] * 4500 + [(2, "a few words")] * 50)
+    assert Counter(r.doc_id for r in mixing.mix_copies(docs).collect()) == {None: 4500, 2: 50}
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 490)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
