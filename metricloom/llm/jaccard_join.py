@@ -224,11 +224,11 @@ def shared_groups(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.filter("all_hits >= spare AND 2 * fewest > spare - 1").select("group", "doc_id", "n")
 
 
-def _linked_rows(docs: DataFrame, width: int, percent: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def _linked_rows(docs: DataFrame, width: int, percent: int, block_tokens: int = BLOCK_TOKENS, link_ids: bool = False) -> DataFrame:
     """``doc_id, twin, n, best`` of every row; ``best`` is the first row, by id and text key, that links lead to.
 
     Each distinct set is one node, numbered by one of its rows, whether that has an id or not. A row
-    without words is a node by itself. Missing ids come last.
+    without words is a node by itself. Missing ids come last. With ``link_ids`` the rows of an id are linked.
     """
     source = docs.select(F.col("doc_id").cast("long"), text_key().alias("twin"), "text")
     sets = map_batches(source, lambda b: _describe(b, width, percent), "doc_id long, twin long, n long, key1 long, key2 long, first array<long>")
@@ -240,7 +240,12 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, block_tokens: int =
     copies = rows.filter("row > node").select(F.col("row").alias("doc_id"))
     members = shared_groups(sets.select(F.col("row").alias("doc_id"), "n", "first"), percent).join(copies, "doc_id", "left_anti")
     places = rows.filter("row = node").select(F.col("row").alias("doc_id"), id_order().alias("doc"), "twin")
-    parts = connected_components(links_in_groups(docs, members, width, percent, block_tokens, places))
+    links = links_in_groups(docs, members, width, percent, block_tokens, places)
+    if link_ids:
+        named = rows.filter("doc_id IS NOT NULL").select("doc_id", F.col("node").alias("b"))
+        repeated = named.groupBy("doc_id").agg(F.min("b").alias("a"), F.max("b").alias("last")).filter("a < last").drop("last")
+        links = links.unionByName(named.join(repeated, "doc_id").select("a", "b"))
+    parts = connected_components(links)
     nodes = parts.join(rows.filter("row = node").select("node", "least"), "node")
     best = nodes.groupBy("component").agg(F.min("least").alias("best"))
     whole = rows.join(parts.join(best, "component").select("node", "best"), "node", "left")
@@ -251,10 +256,10 @@ def similar_components(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to, itself included.
 
     A document with fewer than ``width`` words has one shingle, its whole text; one without words, or a
-    missing text, has none and links with nothing. Rows without an id link like all others; where links
-    lead to no id, the component is null.
+    missing text, has none and links with nothing. Rows that repeat an id are one node. Rows without an id
+    link like all others; where links lead to no id, the component is null.
     """
-    rows = _linked_rows(docs, width, percent, block_tokens)
+    rows = _linked_rows(docs, width, percent, block_tokens, link_ids=True)
     return rows.select("doc_id", F.col("n").alias("n_shingles"), F.col("best.doc_id").alias("component_id"))
 
 

@@ -216,6 +216,13 @@ def test_join_equals_brute_force(spark, block_tokens, percent):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == _components(texts, percent)
 
 
+def test_join_follows_all_texts_of_an_id(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(50)) for w in "abc")
+    rows = [(1, first), (2, first), (2, second), (2, None), (3, second + " more"), (4, third), (None, third + " more"), (None, "alone")]
+    found = {(r.doc_id, r.component_id) for r in jaccard_join.similar_components(documents(spark, rows)).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 4), (None, 4), (None, None)}
+
+
 def test_one_row_of_each_text_stays(spark):
     first, second, third = (" ".join(f"{w}{i}" for i in range(50)) for w in "abc")
     rows = [(1, first), (2, first), (2, second), (None, first), (None, third), (None, third), (None, third + " more"), (None, None), (None, None)]
