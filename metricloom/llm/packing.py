@@ -130,9 +130,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                                   "sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None) -> DataFrame:
-    """Where each piece of each document lies: one row per piece, with a checksum of its ids."""
-    return pack_pieces(document_pieces(docs, capacity, vocabulary), capacity).drop("ids")
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Where each piece of each document lies: one row per piece, with a checksum of its ids.
+
+    With ``keep_ids`` the ids come too, as little-endian unsigned 32-bit integers.
+    """
+    placed = pack_pieces(document_pieces(docs, capacity, vocabulary, keep_ids), capacity)
+    return placed if keep_ids else placed.drop("ids")
 
 
 def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None) -> DataFrame:

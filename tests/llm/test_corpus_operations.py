@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from metricloom.llm import (chat, chat_report, fingerprints, jaccard_join, language, line_dedup, mixing, packing, quality, rans,
                             tokens, toxicity)
 from metricloom.sources.tables import read_table
@@ -141,6 +142,11 @@ def test_packing_is_gapless_and_tight(spark, sf001):
     assert packing.cut(2500, 1024) == [(0, 452), (452, 1024), (1476, 1024)] and packing.cut(1024, 1024) == [(0, 1024)]
 
 
+def test_corpus_ends_with_token_ids(spark, odd, sf001):
+    pieces = corpus_pipeline.packing_stage(spark, odd, sf001).collect()
+    assert pieces and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in pieces)
+
+
 @pytest.mark.parametrize("n", [1, 31, 32, 16_385, 50_000])
 def test_token_segment_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 50_257).astype(np.uint32)
