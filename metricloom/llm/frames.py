@@ -26,6 +26,11 @@ def text_key(name: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(name), F.lit("")))
 
 
+def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
+    """Mark a table to be sent to every task if it has at most so many rows; a larger one is joined by shuffling."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint a result and let go of the shuffle files behind it.
 

@@ -91,11 +91,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, starts - starts[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """Runs of bytes other than those marked in the table ``between``; white space by default."""
     data, text_start = text_bytes(texts)
     if lower:
         data = LOWER[data]
-    inside = ~SPACE[data]
+    inside = ~between[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -107,6 +108,15 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, text_start, start, np.flatnonzero(ends) + 1, np.searchsorted(start, text_start))
 
 
+def value_keys(column: pa.Array) -> np.ndarray:
+    """A hash of each whole value of a text column that has few distinct ones; 0 for an empty text."""
+    values = column.dictionary_encode()
+    whole = split_words(values.dictionary, between=np.zeros(256, bool))
+    keys = np.zeros(len(values.dictionary), np.uint64)
+    keys[whole.counts > 0] = whole.hashes()
+    return keys[values.indices.to_numpy(zero_copy_only=False)]
+
+
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words of a text, and where each text's begin.
 
