@@ -52,7 +52,11 @@ def frequency_table(counts: np.ndarray) -> np.ndarray:
 
 def encode_tokens(ids: np.ndarray) -> dict[str, object]:
     """Code at least one id (unsigned 32-bit) into a segment's fields."""
-    symbols, coded, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    number = np.zeros(len(counts), np.int64)
+    number[symbols] = np.arange(len(symbols))
+    coded, counts = number[ids], counts[symbols]
     shares = frequency_table(counts)
     below = np.cumsum(shares) - shares
     steps = min(STEPS, -(-len(ids) // LANES))

@@ -22,6 +22,8 @@ MAX_WORDS = 600_000
 
 _UNEVEN_SPACE = re.compile(r"\s\s|\A\s")
 _UNEVEN_ASCII = ("  ", "\n\n", " \n", "\n ", "\t", "\r", "\v", "\f")
+_LETTERS = re.compile(r"[^\W\d_]*")
+_LONE_STOP = re.compile(r"[.,](?!\S)(?<![^\W_].)")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
@@ -39,19 +41,24 @@ class _Parts(dict):
     """Ids of text parts as little-endian unsigned 32-bit integers, encoded when first asked for.
 
     A run of letters is a single pre-token, with or without the space before it, so the
-    vocabulary's merges apply to it directly; a stop or comma after it is another one.
+    vocabulary's merges apply to it directly. What follows the letters is encoded by itself, and so
+    is a line break before them.
     """
 
     def __init__(self, tokenizer: Tokenizer, before: str):
         super().__init__()
         self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
+        self.shown_before, self.unspaced = _shown(before), self
 
     def __missing__(self, part: str) -> bytes:
+        letters = _LETTERS.match(part)[0]
         if part.isalpha():
-            shown = (self.before + part).encode().decode("latin-1").translate(_BYTE_CHARS)
+            shown = self.shown_before + (part if part.isascii() else _shown(part))
             ids = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
-        elif part[-1:] in (".", ",") and part[:-1].isalpha():
-            ids = self[part[:-1]] + self._encode(part[-1])
+        elif letters.isalpha():
+            ids = self[letters] + self.unspaced[part[len(letters):]]
+        elif part[:1] == "\n" and part[1:2].isalpha():
+            ids = self.unspaced["\n"] + self.unspaced[part[1:]]
         else:
             ids = self._encode(part if part.startswith("\n") else self.before + part)
         if len(self) < MAX_WORDS:
@@ -62,6 +69,11 @@ class _Parts(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
+def _shown(text: str) -> str:
+    """The text as the vocabulary writes its bytes."""
+    return text.encode().decode("latin-1").translate(_BYTE_CHARS)
+
+
 class TextEncoder:
     """Encodes texts exactly as the vocabulary's tokenizer does; control strings are ordinary text."""
 
@@ -69,13 +81,16 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.words = _Parts(self.tokenizer, " ")
-        self.parts = _Parts(self.tokenizer, "")
+        self.parts = self.words.unspaced = _Parts(self.tokenizer, "")
+        # Stops and commas that follow a word are parts of their own where no other kind occurs.
+        self.words.update({stop: self.parts[stop] for stop in ".,"})
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if text[:1].isspace() or (any(s in text for s in _UNEVEN_ASCII) if text.isascii() else _UNEVEN_SPACE.search(text)):
+        uneven = any(s in text for s in _UNEVEN_ASCII) if text.isascii() else _UNEVEN_SPACE.search(text)
+        if uneven or text[:1].isspace() or _LONE_STOP.search(text):
             return b"".join(map(self.parts.__getitem__, _CUT.split(text)))
-        first, *words = text.replace("\n", " \n").split(" ")
+        first, *words = text.replace("\n", " \n").replace(". ", " . ").replace(", ", " , ").split(" ")
         return self.parts[first] + b"".join(map(self.words.__getitem__, words)) if first else b""
 
 
