@@ -11,6 +11,7 @@ All shares are whole numbers, in units of one in a billion, and exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import map_batches, settle
-from metricloom.llm.marks import is_marked, mark_table
+from metricloom.llm.frames import settle
+from metricloom.llm.marks import is_marked, mark_table, sum_by_key
 from metricloom.llm.words import Words, mix, split_words, text_slices, value_keys
 from metricloom.sources.tables import read_table
 
@@ -29,19 +30,20 @@ TOP_TERMS = 50
 PRIOR = 5
 SCALE = 1_000_000_000
 
-FIRST_PREFIX = 4
-SLICE_BYTES = 4_000_000
+FIRST_PREFIX = 6
+GROWTH = 3
+SLICE_BYTES = 1_900_000
 BLOCK_ROWS = 200_000
 
 _BETWEEN_TERMS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
 _ANY_WIDTH = 1 << 40
 
 
-def _prefixes(words: Words, lang_of: np.ndarray, width: int = _ANY_WIDTH) -> np.ndarray:
-    """A hash of language and prefix of each term; that of a whole term also tells that it ends."""
-    end = np.minimum(words.end, words.start + width)
-    whole = (words.end == end).astype(np.uint64)
-    return mix(words.span_hashes(words.start, end) + lang_of * np.uint64(3) + whole)
+def _prefixes(words: Words, at: np.ndarray | slice, lang: np.ndarray, width: int = _ANY_WIDTH) -> np.ndarray:
+    """A hash of language and prefix of some terms; that of a whole term also tells that it ends."""
+    start, end = words.start[at], words.end[at]
+    cut = np.minimum(end, start + width)
+    return mix(words.span_hashes(start, cut) + lang * np.uint64(3) + (cut == end))
 
 
 def _runs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,8 +56,12 @@ def _runs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return order[first], np.diff(first, append=len(keys)), np.add.reduceat(new_doc, first, dtype=np.int64) if len(first) else first
 
 
-def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch | None:
-    return pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if parts else None
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """Parts of all batches with their terms and the document of each term."""
+    for batch in batches:
+        for part in text_slices(batch, limit=SLICE_BYTES):
+            words = split_words(part.column("text"), lower=True, between=_BETWEEN_TERMS)
+            yield part, words, np.repeat(np.arange(part.num_rows), words.counts)
 
 
 def _extend(docs: DataFrame, before: int, marks: np.ndarray | None, width: int) -> DataFrame:
@@ -63,42 +69,49 @@ def _extend(docs: DataFrame, before: int, marks: np.ndarray | None, width: int)
 
     Only terms longer than ``before`` bytes count whose prefix of that length is marked.
     """
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        found = []
-        for part in text_slices(batch, limit=SLICE_BYTES):
-            words = split_words(part.column("text"), lower=True, between=_BETWEEN_TERMS)
-            doc = np.repeat(np.arange(part.num_rows), words.counts)
-            lang, length = value_keys(part.column("lang"))[doc], words.end - words.start
-            live = slice(None) if marks is None else (length > before) & is_marked(marks, _prefixes(words, lang, before))
-            keys = _prefixes(words, lang, width)[live]
-            row, _, n = _runs(keys, doc[live])
-            if len(row):
-                found.append(pa.record_batch([pa.array(keys[row].view(np.int64)), pa.array((length > width)[live][row]), pa.array(n)],
-                                             ["key", "longer", "n"]))
-        return _joined(found)
-    return map_batches(docs, run, "key long, longer boolean, n long").groupBy("key", "longer").agg(F.sum("n").alias("n"))
+    def count(part: pa.RecordBatch, words: Words, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+        lang = value_keys(part.column("lang"))
+        if marks is not None:
+            live = np.flatnonzero(words.end - words.start > before)
+            live = live[is_marked(marks, _prefixes(words, live, lang[doc[live]], before))]
+        else:
+            live = np.arange(len(doc))
+        keys = _prefixes(words, live, lang[doc[live]], width)
+        row, _, n = _runs(keys, doc[live])
+        return keys[row], (words.end - words.start)[live[row]] > width, n
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, longer, n in sum_by_key((count(*s) for s in _slices(batches)), 1):
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(longer), pa.array(n)], ["key", "longer", "n"])
+    return docs.mapInArrow(run, "key long, longer boolean, n long").groupBy("key", "longer").agg(F.sum("n").alias("n"))
 
 
 def _count_terms(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     """Documents and occurrences of the marked terms: ``lang, source, term, docs, n``."""
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        found = []
-        for part in text_slices(batch, limit=SLICE_BYTES):
-            words = split_words(part.column("text"), lower=True, between=_BETWEEN_TERMS)
-            doc = np.repeat(np.arange(part.num_rows), words.counts)
-            live = is_marked(marks, _prefixes(words, value_keys(part.column("lang"))[doc]))
-            numbers: dict[tuple, int] = {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple[str, str], int] = {}
+        terms: dict[int, bytes] = {}
+
+        def count(part: pa.RecordBatch, words: Words, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+            keys = _prefixes(words, slice(None), value_keys(part.column("lang"))[doc])
+            live = np.flatnonzero(is_marked(marks, keys))
             pairs = zip(part.column("lang").to_pylist(), part.column("source").to_pylist())
-            group = np.array([numbers.setdefault(p, len(numbers)) for p in pairs], np.uint64)
-            start, end, doc = words.start[live], words.end[live], doc[live]
-            row, n, docs_with = _runs(mix(words.span_hashes(start, end) + group[doc]), doc)
-            if len(row):
-                text, of = words.data.tobytes(), pa.array(doc[row])
-                terms = pa.array([text[a:b] for a, b in zip(start[row].tolist(), end[row].tolist())], pa.binary())
-                found.append(pa.record_batch([part.column("lang").take(of), part.column("source").take(of), terms.cast(pa.string()),
-                                              pa.array(docs_with), pa.array(n)], ["lang", "source", "term", "docs", "n"]))
-        return _joined(found)
-    rows = map_batches(docs, run, "lang string, source string, term string, docs long, n long")
+            group = np.array([groups.setdefault(p, len(groups)) for p in pairs], np.uint64)[doc[live]]
+            row, n, docs_with = _runs(mix(keys[live] + group), doc[live])
+            found, first = np.unique(keys[live[row]], return_index=True)
+            text, at = words.data, live[row[first]]
+            for key, start, end in zip(found.tolist(), words.start[at].tolist(), words.end[at].tolist()):
+                if key not in terms:
+                    terms[key] = text[start:end].tobytes()
+            return mix(keys[live[row]] + group[row]), keys[live[row]], group[row], docs_with, n
+        for _, keys, group, docs_with, n in sum_by_key((count(*s) for s in _slices(batches)), 2):
+            found, at = np.unique(keys, return_inverse=True)
+            names = pa.array([terms[k] for k in found.tolist()], pa.binary()).cast(pa.string())
+            langs, sources = [pa.array(c, pa.string()) for c in zip(*groups)]
+            of = pa.array(group.astype(np.int64))
+            yield pa.record_batch([langs.take(of), sources.take(of), names.take(pa.array(at)), pa.array(docs_with), pa.array(n)],
+                                  ["lang", "source", "term", "docs", "n"])
+    rows = docs.mapInArrow(run, "lang string, source string, term string, docs long, n long")
     return rows.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
 
 
@@ -120,7 +133,7 @@ def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
         longer = kept.filter("longer").select("key")
         if longer.isEmpty():
             break
-        before, marks, width = width, mark_table(longer), width * 2
+        before, marks, width = width, mark_table(longer), width * GROWTH
     counts = settle(_count_terms(docs, mark_table(reduce(DataFrame.unionAll, whole))))
     enough = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_documents)
     return counts.join(enough.select("lang", "term"), ["lang", "term"]).select("lang", "source", "term", "n")
