@@ -27,6 +27,11 @@ def trim_or_null(c: Column | str) -> Column:
     return F.nullif(F.trim(_col(c)), F.lit(""))
 
 
+def column_name(title: str) -> str:
+    """A column title as a name: trimmed, lower-cased, with ``_`` for each run of blanks."""
+    return "_".join(title.lower().split())
+
+
 def normalize_text(c: Column | str) -> Column:
     """Collapse any Unicode whitespace run to one space, trim, lower-case; '' -> NULL."""
     collapsed = F.regexp_replace(_col(c), r"(?U)\s+", " ")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import calendar_days, midpoint_time, parse_iso_date
 from metricloom.functions.text import lower_trim, normalize_delimited, parse_amount, trim_or_null
 from metricloom.operators.quantiles import ranged_quantiles
+from metricloom.session import checkpoint, output_root
+from metricloom.sources.files import write_run
 from metricloom.sources.tables import read_table
 
 AMOUNT_COLUMNS = ["seed", "venture", "angel", "grant", "debt_financing", "private_equity", "equity_crowdfunding"]
@@ -76,8 +78,7 @@ def clean_startups(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The three row counts (raw, after removing exact repeats, after dropping rows
     without a parsable total) are observed during the single write.
     """
-    from metricloom.sources.files import resolve_root, write_run
-    root = resolve_root(spark, out_dir)
+    root = output_root(spark, out_dir)
     raw_obs, dedup_obs, kept_obs = Observation("raw"), Observation("dedup"), Observation("kept")
     raw = read_table(spark, data_dir, "startups").observe(raw_obs, F.count(F.lit(1)).alias("n"))
     typed = typed_startups(raw).observe(dedup_obs, F.count(F.lit(1)).alias("n"))
@@ -317,3 +318,73 @@ FROM (VALUES ('seed'), ('venture'), ('angel'), ('grant'), ('debt_financing'), ('
 LEFT JOIN u USING (funding_type)
 GROUP BY 1
 """
+
+
+ANALYSIS_STEPS = ["missing_funding", "market_outlier", "missing_funding_dates", "thin_year"]
+
+
+def startup_analysis_rows(raw: DataFrame, low: int = 35, high: int = 120, k: float = 1.5, minimum: int = 50) -> DataFrame:
+    """Every distinct start-up row with its recoded values and, in ``lost_at``, the step that drops it (NULL: none).
+
+    Steps judge what earlier ones left: fences come from funded rows, and years are counted without outliers.
+    """
+    rows = raw.distinct().withColumn("market", F.coalesce(lower_trim("market"), F.lit("unknown")))
+    n = F.col("_n")
+    code = (F.when((F.col("market") == "unknown") | (n > high), F.col("market")).when(n >= low, F.lit("mid")).otherwise(F.lit("niche")))
+    mapping = rows.groupBy("market").agg(F.count(F.lit(1)).alias("_n")).select("market", code.alias("_code"))
+    first, last = parse_iso_date("first_funding_at"), parse_iso_date("last_funding_at")
+    half = F.floor(calendar_days(last, first) / F.lit(2)).cast("int")
+    total = F.col("funding_total_usd")
+    # Each later step needs the rows again, so they are settled once here.
+    rows = checkpoint(rows.join(mapping, "market").select(
+        F.trim("name").alias("name"), F.col("_code").alias("market"), parse_amount(total).alias("funding_total_usd"), "funding_rounds",
+        F.date_add(first, half).alias("mid_funding_at"), *AMOUNT_COLUMNS))
+    quartiles = ranged_quantiles(rows.filter(total.isNotNull()), "funding_total_usd", [0.25, 0.75], ["market"])
+    fences = quartiles.groupBy("market").agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(c) for p, c in ((0.25, "_q1"), (0.75, "_q3"))])
+    reach = k * (F.col("_q3") - F.col("_q1"))
+    outside = (total < F.col("_q1") - reach) | (total > F.col("_q3") + reach)
+    lost = (F.when(total.isNull(), ANALYSIS_STEPS[0]).when(outside, ANALYSIS_STEPS[1])
+            .when(F.col("mid_funding_at").isNull(), ANALYSIS_STEPS[2]))
+    judged = checkpoint(rows.join(fences, "market", "left").withColumn("lost_at", lost).drop("_q1", "_q3")
+                        .withColumn("funding_year", F.year("mid_funding_at")))
+    years = judged.filter("lost_at IS NULL").groupBy("funding_year").agg((F.count(F.lit(1)) < minimum).alias("_thin"))
+    thin = F.when(F.col("lost_at").isNull() & F.col("_thin"), ANALYSIS_STEPS[3]).otherwise(F.col("lost_at"))
+    return judged.join(years, "funding_year", "left").withColumn("lost_at", thin).drop("_thin")
+
+
+def startup_analysis_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write start-ups ready for analysis and a report of the rows lost per step; return the written rows.
+
+    Markets are recoded by how many rows they have, totals must be known and within their market's fences, and
+    the midpoint of funding must fall in a year with enough rows.
+    """
+    root = output_root(spark, out_dir)
+    raw = read_table(spark, data_dir, "startups")
+    rows = checkpoint(startup_analysis_rows(raw))
+    per_round = F.when(F.col("funding_rounds") != 0, F.col("funding_total_usd") / F.col("funding_rounds"))
+    table = rows.filter("lost_at IS NULL").select(
+        "name", "market", "funding_total_usd", "funding_rounds", "mid_funding_at", "funding_year", per_round.alias("funding_per_round"), *AMOUNT_COLUMNS)
+    path = write_run(table, root, "startup_analysis")
+    lost = {r["lost_at"]: r["count"] for r in rows.groupBy("lost_at").count().collect()}
+    before, report = raw.count(), []
+    for step, removed in [("exact_repeats", before - sum(lost.values())), *[(s, lost.get(s, 0)) for s in ANALYSIS_STEPS]]:
+        report.append((step, before, before - removed, removed))
+        before -= removed
+    write_run(spark.createDataFrame(report, "step string, rows_before long, rows_after long, rows_removed long"), root, "startup_analysis_row_loss")
+    return spark.read.parquet(path)
+
+
+STARTUP_ANALYSIS_TABLE_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM startups),
+m AS (SELECT *, coalesce(nullif(lower(trim(market)), ''), 'unknown') AS m FROM d),
+c AS (SELECT *, CASE WHEN m = 'unknown' OR count(*) OVER (PARTITION BY m) > 120 THEN m WHEN count(*) OVER (PARTITION BY m) >= 35 THEN 'mid'
+                ELSE 'niche' END AS code, try_cast(regexp_replace(funding_total_usd, '[,\s]', '', 'g') AS DOUBLE) AS total,
+             try_strptime(trim(first_funding_at), '%Y-%m-%d')::DATE AS a, try_strptime(trim(last_funding_at), '%Y-%m-%d')::DATE AS b FROM m),
+q AS (SELECT code, quantile_cont(total, 0.25) AS q1, quantile_cont(total, 0.75) AS q3 FROM c WHERE total IS NOT NULL GROUP BY 1),
+f AS (SELECT c.*, a + floor((b - a) / 2.0)::INTEGER AS mid FROM c JOIN q USING (code)
+      WHERE total BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AND a IS NOT NULL AND b IS NOT NULL)
+SELECT trim(name) AS name, code AS market, total AS funding_total_usd, funding_rounds, mid AS mid_funding_at, year(mid)::INTEGER AS funding_year,
+       CASE WHEN funding_rounds <> 0 THEN total / funding_rounds END AS funding_per_round, seed, venture, angel, "grant", debt_financing,
+       private_equity, equity_crowdfunding
+FROM f QUALIFY count(*) OVER (PARTITION BY year(mid)) >= 50
+"""
