@@ -13,7 +13,8 @@ grouped re-summary by ``order_id``, so:
 * the result does not depend on how the export is split into batches or in
   which order they arrive;
 * merging the same batch twice changes nothing (a rerun is harmless);
-* each merge writes a new immutable run of the table, so a merge stopped
+* each merge writes new files for the buckets of orders that the batch touches and
+  leaves all others alone, so a small batch stays cheap and a merge stopped
   part-way leaves the previous table intact.
 
 The job over a whole export keeps one table per source folder (its name
@@ -29,10 +30,12 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.text import lower_trim
+from metricloom.operators.buckets import merge_into_buckets
+from metricloom.session import output_root
 from metricloom.sources.tables import read_table
 
 TABLE_NAME = "current_orders"
@@ -83,13 +86,8 @@ def table_name_for(source: str) -> str:
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, root: str, name: str = TABLE_NAME) -> DataFrame:
     """Merge one batch of order versions into the table ``name`` under ``root``; return the new state."""
-    from metricloom.sources.files import complete_runs, write_run
-    summary = summarise_versions(batch)
-    runs = complete_runs(spark, root, name)
-    # The summary of a batch is already one row per order; only an existing table needs merging.
-    merged = merge_states(spark.read.schema(STATE_SCHEMA).parquet(runs[-1]), summary) if runs else summary
-    path = write_run(merged, root, name)
-    return spark.read.parquet(path)
+    return merge_into_buckets(spark, batch, "order_id", root, name, STATE_SCHEMA,
+                              lambda state, versions: merge_states(state, summarise_versions(versions)))
 
 
 def current_orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,8 +96,7 @@ def current_orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     Running it again on the same folder merges into the same table and changes
     nothing; another export folder gets a table of its own.
     """
-    from metricloom.sources.files import resolve_root
-    root = resolve_root(spark, out_dir)
+    root = output_root(spark, out_dir)
     state = upsert_batch(spark, read_table(spark, data_dir, "shop_orders"), root, table_name_for(data_dir))
     return current_view(state)
 
@@ -115,3 +112,52 @@ SELECT cur.order_id, coalesce(cur.buyer_id, b.fb) AS buyer_id, cur.order_date, c
        cur.updated_at, agg.first_seen, agg.versions
 FROM cur JOIN agg USING (order_id) LEFT JOIN b USING (order_id)
 """
+
+
+HISTORY_NAME = "order_history"
+HISTORY_SCHEMA = ("order_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, status string, total_amount decimal(18,2), "
+                  "version_times array<timestamp_ntz>")
+
+
+def history_periods(versions: DataFrame) -> DataFrame:
+    """Periods of unchanged status and amount from distinct versions ``order_id, updated_at, status, total_amount``."""
+    in_time = Window.partitionBy("order_id").orderBy("updated_at")
+    state = F.struct("status", "total_amount")
+    starts = F.coalesce(~F.lag(state).over(in_time).eqNullSafe(state), F.lit(True)).cast("int")
+    numbered = versions.withColumn("_starts", starts).withColumn("_period", F.sum("_starts").over(in_time))
+    periods = numbered.groupBy("order_id", "_period", "status", "total_amount").agg(
+        F.min("updated_at").alias("valid_from"), F.array_sort(F.collect_list("updated_at")).alias("version_times"))
+    following = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("valid_from"))
+    return periods.select("order_id", "valid_from", following.alias("valid_to"), "status", "total_amount", "version_times")
+
+
+def add_to_history(spark: SparkSession, delivery: DataFrame, root: str, name: str = HISTORY_NAME) -> DataFrame:
+    """Merge raw order versions into the history table and return it.
+
+    A period keeps the times of its versions, so a late version finds its place among them: the periods of the
+    touched orders are taken apart and formed anew. Repeated versions change nothing.
+    """
+    columns = ["order_id", "updated_at", "status", "total_amount"]
+
+    def merge(periods: DataFrame, rows: DataFrame) -> DataFrame:
+        known = periods.select("order_id", F.explode("version_times").alias("updated_at"), "status", "total_amount")
+        new = rows.select("order_id", "updated_at", lower_trim("status").alias("status"), F.col("total_amount").cast("decimal(18,2)").alias("total_amount"))
+        return history_periods(known.unionByName(new).select(*columns).dropDuplicates(["order_id", "updated_at"]))
+    return merge_into_buckets(spark, delivery, "order_id", root, name, HISTORY_SCHEMA, merge)
+
+
+def order_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the version export into its history table: the state of each order in every period of time."""
+    table = add_to_history(spark, read_table(spark, data_dir, "shop_orders"), output_root(spark, out_dir),
+                           table_name_for(data_dir).replace(TABLE_NAME, HISTORY_NAME))
+    return table.select("order_id", "valid_from", "valid_to", "status", "total_amount", F.size("version_times").cast("long").alias("versions"))
+
+
+ORDER_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT order_id, updated_at, nullif(lower(trim(status)), '') AS status, total_amount::DECIMAL(18,2) AS total_amount FROM shop_orders),
+s AS (SELECT *, coalesce((lag(status) OVER w IS DISTINCT FROM status OR lag(total_amount) OVER w IS DISTINCT FROM total_amount
+                          OR lag(updated_at) OVER w IS NULL)::INTEGER, 1) AS starts FROM v WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)),
+p AS (SELECT *, sum(starts) OVER (PARTITION BY order_id ORDER BY updated_at) AS period FROM s),
+g AS (SELECT order_id, period, status, total_amount, min(updated_at) AS valid_from, count(*)::BIGINT AS versions FROM p GROUP BY 1, 2, 3, 4)
+SELECT order_id, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) AS valid_to, status, total_amount, versions FROM g
+"""

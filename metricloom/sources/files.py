@@ -177,6 +177,18 @@ def complete_runs(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted(runs)
 
 
+def newest_partitions(spark: SparkSession, root: str, name: str, column: str) -> dict[str, str]:
+    """For each value of a partition column, its folder in the newest complete run that has it."""
+    found = {}
+    for run in complete_runs(spark, root, name):
+        fs, path, _ = _hadoop_fs(spark, run)
+        for status in fs.listStatus(path):
+            folder = status.getPath()
+            if folder.getName().startswith(f"{column}="):
+                found[folder.getName().split("=", 1)[1]] = folder.toString()
+    return found
+
+
 def read_latest_run(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the newest complete run of table ``name``."""
     runs = complete_runs(spark, root, name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import zipfile
 from decimal import Decimal
 
 import pytest
@@ -102,3 +103,20 @@ def test_closings_after_the_last_year_count(spark, tmp_path):
                           ).selectExpr("*", "1L AS listing_id", "'x' AS city", "1 AS rooms", "2.5D AS ceiling_height", "1 AS balcony", "1 AS floor").write.parquet(str(tmp_path / "listings.parquet"))
     got = {r.month: tuple(r)[1:] for r in listings.listing_seasonality(spark, str(tmp_path)).collect()}
     assert got[1] == (1, 1, 2.0, 50.0, 2.0, 50.0, 1, 1) and got[12] == (1, 0, 2.0, 50.0, None, None, 1, 2)
+
+
+def test_archives(spark, tmp_path, out_dir):
+    # Made-up exports: one archive comes twice, one is cut short, one record has a field too few.
+    def pack(name, lines, cut=None):
+        with zipfile.ZipFile(tmp_path / name, "w") as archive:
+            archive.writestr("products.csv", "\n".join(["Product ID;Title;Seller ID;Category ID;Description;Price;Stock Quantity", *lines]) + "\n")
+        if cut:
+            (tmp_path / name).write_bytes((tmp_path / name).read_bytes()[:cut])
+    pack("a.zip", ['1;"";5;;" two\nlines; ""x"" ";-3.50;4', "2;b;5;6;;;0"])
+    pack("b.zip", ['1;"";5;;" two\nlines; ""x"" ";-3.50;4', "3;b;5"])
+    pack("c.zip", ["9;b;5;6;;1.00;0"], cut=100)
+    got = {r.product_id: tuple(r)[1:] for r in feeds.import_catalogue(spark, str(tmp_path), out_dir).collect()}
+    assert got == {1: (5, None, "", ' two\nlines; "x" ', Decimal(0), 4), 2: (5, 6, "b", None, None, 0)}
+    aside = read_latest_run(spark, out_dir, "catalogue_import").filter("damaged = 'true'").collect()
+    assert {(r.file, r.damage) for r in aside} == {("b.zip", "wrong number of fields"), ("c.zip", "archive can't be read to its end")}
+    assert tuple(read_latest_run(spark, out_dir, "catalogue_import_report").first()) == (2, 1, 2)

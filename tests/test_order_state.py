@@ -51,3 +51,31 @@ def test_table_name_of_uri_and_relative_folder():
     uri = os_.table_name_for("s3a://warehouse/exports/shop")
     assert uri == os_.table_name_for("s3a://warehouse/exports/shop/") and uri.startswith("current_orders/source=")
     assert os_.table_name_for("exports") == os_.table_name_for(os.path.abspath("exports"))
+
+
+def test_small_batches_leave_other_buckets_alone(spark, sf0001, out_dir):
+    from metricloom.sources.files import newest_partitions
+    raw = read_table(spark, sf0001, "shop_orders")
+    os_.upsert_batch(spark, raw, out_dir)
+    before = newest_partitions(spark, out_dir, os_.TABLE_NAME, "bucket")
+    one = raw.filter(F.col("order_id") == raw.agg(F.min("order_id")).first()[0])
+    os_.upsert_batch(spark, one, out_dir)
+    after = newest_partitions(spark, out_dir, os_.TABLE_NAME, "bucket")
+    assert len(before) == len(after) > 10 and sum(before[b] != after[b] for b in before) == 1
+
+
+def test_history_with_late_versions(spark, out_dir):
+    import datetime as dt
+    from decimal import Decimal
+    at = lambda d: dt.datetime(2024, 1, d)
+    frame = lambda rows: spark.createDataFrame([(1, at(d), s, Decimal(a)) for d, s, a in rows], "order_id long, updated_at timestamp_ntz, status string, total_amount decimal(18,2)")
+    periods = lambda t: [(r.valid_from.day, r.valid_to and r.valid_to.day, r.status, int(r.total_amount), len(r.version_times)) for r in t.orderBy("valid_from").collect()]
+    assert periods(os_.add_to_history(spark, frame([(2, " Paid", 5), (6, "paid", 5), (8, "shipped", 5)]), out_dir)) == [(2, 8, "paid", 5, 2), (8, None, "shipped", 5, 1)]
+    late = frame([(4, "paid", 7), (1, "paid", 5), (8, "shipped", 5)])
+    want = [(1, 4, "paid", 5, 2), (4, 6, "paid", 7, 1), (6, 8, "paid", 5, 1), (8, None, "shipped", 5, 1)]
+    assert periods(os_.add_to_history(spark, late, out_dir)) == want
+    assert periods(os_.add_to_history(spark, late, out_dir)) == want
+
+
+def test_history_matches_sql(spark, sf001, out_dir):
+    assert_same(os_.order_history(spark, sf001, out_dir), sf001, os_.ORDER_HISTORY_SQL)
