@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import LAST, rows_in_batches
+from metricloom.llm.frames import rows_in_batches
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 
@@ -58,7 +58,7 @@ def _expand(turns: Iterable[tuple]) -> Iterator[tuple]:
     current: object = turns
     context, number, pending = "", 0, False
     for conv, role, text in turns:
-        if conv != current:
+        if conv is None or conv != current:
             if pending:
                 yield current, number, context, None, None
             current, context, number, pending = conv, "", 0, False
@@ -83,12 +83,13 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     ``formatted[loss_start:loss_end]`` is the only trainable part; both are null in the closing
     example of a conversation that doesn't end with a reply. Turns go by number, missing numbers
     first, then by role and text; repeated turns stay. Missing texts and roles count as empty,
-    and rows without a ``conv_id`` are one conversation. Contexts repeat earlier turns, so the
-    output grows with the square of a conversation's turns, written as a stream.
+    and each row without a ``conv_id`` is a conversation of its own, as nothing tells what it belongs
+    to. Contexts repeat earlier turns, so the output grows with the square of a conversation's turns,
+    written as a stream.
     """
     order = ["turn", "role", "text"]
     rows = conversations.select(F.col("conv_id").cast("long"), *order)
-    rows = rows.repartition(F.coalesce("conv_id", F.lit(LAST))).sortWithinPartitions("conv_id", *order)
+    rows = rows.repartition(F.coalesce("conv_id", F.xxhash64(*order))).sortWithinPartitions("conv_id", *order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return rows_in_batches(_expand(_turns(batches, "conv_id", "role", "text")), _EXAMPLES, lambda r: len(r[2]))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.chat import parse_turns, unescape
-from metricloom.llm.frames import LAST, rows_in_batches
+from metricloom.llm.frames import rows_in_batches
 
 _REPORT = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                      ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
@@ -26,7 +26,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         return current, len(turns), digest, loss_chars, loss.hexdigest(), chars, examples
     for batch in batches:
         for conv, text, start, end in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_end"))):
-            if last is not None and conv != current:
+            if last is not None and (conv is None or conv != current):
                 yield row()
                 loss, chars, loss_chars, examples = hashlib.sha256(), 0, 0, 0
             current, last = conv, text
@@ -42,7 +42,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def read_back(examples: DataFrame) -> DataFrame:
     """Per conversation: its turns and trainable texts as digests, from its formatted examples."""
-    rows = (examples.repartition(F.coalesce("conv_id", F.lit(LAST)))
+    rows = (examples.repartition(F.coalesce("conv_id", F.xxhash64("formatted")))
             .sortWithinPartitions("conv_id", "example"))
     return rows.mapInArrow(lambda b: rows_in_batches(_read(b), _REPORT, lambda r: 200),
                            "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "

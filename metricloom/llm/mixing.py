@@ -126,12 +126,17 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copie
                   seed: int = 0) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it.
 
-    Rows that repeat both id and text all take the largest number of copies among them.
+    Rows that repeat both id and text are numbered, and each takes the copies of one of them.
     """
-    copies = (mix_copies(docs, weights, max_copies, seed).filter("copies > 0")
-              .groupBy(id_order().alias("doc"), "twin").agg(F.max("copies").alias("copies")))
-    rows = docs.select(F.struct("*").alias("row"), id_order().alias("doc"), text_key().alias("twin"))
-    mixed = rows.join(copies, ["doc", "twin"]).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    doc = id_order().alias("doc")
+    taken = mix_copies(docs, weights, max_copies, seed).filter("copies > 0").groupBy(doc, "twin", "copies").agg(F.count("*").alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy("doc", "twin").orderBy(F.col("copies").desc()).rowsBetween(Window.unboundedPreceding, 0))
+    # A few entries, however many rows are equal: the copies that rows up to a number take.
+    taken = taken.withColumn("up_to", up_to).groupBy("doc", "twin").agg(F.sort_array(F.collect_list(F.struct("up_to", "copies"))).alias("taken"))
+    rows = docs.select(F.struct("*").alias("row"), doc, text_key().alias("twin")).join(taken, ["doc", "twin"])
+    rows = rows.withColumn("number", F.row_number().over(Window.partitionBy("doc", "twin").orderBy(F.lit(0))))
+    copies = F.get(F.filter("taken", lambda t: t["up_to"] >= F.col("number")), F.lit(0))["copies"]
+    mixed = rows.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(0)).cast("int"))))
     return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 

@@ -246,3 +246,20 @@ def test_fingerprints_follow_overlap(spark):
 def test_near_duplicates_find_copies(odd):
     found = {r.doc_id: r.class_id for r in fingerprints.near_duplicates(odd.filter("doc_id <> 3")).collect()}
     assert found[2] == 1 and found[7] == 7 and found[5] == 5
+
+
+def test_repeated_rows_are_mixed_to_their_target(spark):
+    docs = documents(spark, [(1, "six words are in this text")] * 300 + [(2, "two words")] * 40)
+    wanted = mixing.mix_copies(docs).selectExpr("doc_id", "copies").groupBy("doc_id").sum("copies").collect()
+    got = {r.doc_id: r["count"] for r in mixing.mix_documents(docs).groupBy("doc_id").count().collect()}
+    assert got == {r.doc_id: r["sum(copies)"] for r in wanted if r["sum(copies)"]}
+
+
+def test_turns_without_a_conversation_share_no_context(spark):
+    # Made-up turns.
+    rows = [(None, i, "assistant" if i % 2 else "user", f"text {i % 3}") for i in range(6)] + [(1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.chat_examples(frame).collect()
+    assert sorted(len(chat.parse_turns(r.formatted)) for r in found if r.conv_id is None) == [1] * 6
+    assert sorted(r.n_turns for r in chat_report.read_back(chat.chat_examples(frame)).collect()) == [1] * 6 + [2]
+    assert chat.chat_examples(frame.limit(0)).count() == 0
