@@ -217,7 +217,9 @@ def horizon_events(spark: SparkSession, data_dir: str, experiment: str = DEFAULT
                     .filter(F.col("experiment") == experiment).select("user_id").distinct())
     ev = app_event_rows(spark, data_dir, ["event_id", "user_id", "event_time", "event"])
     t0 = ev.groupBy("user_id").agg(F.min("event_time").alias("t0")).join(participants, "user_id", "left_semi")
-    # One join of the raw log, which adaptive execution can split for a heavy account; repeats go afterwards.
+    # Adaptive execution splits a heavy account's events only if neither side of the join comes out of an
+    # aggregation by user, so the first events are dealt out anew. Repeats go afterwards.
+    t0 = t0.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     joined = ev.join(t0, "user_id", "inner").filter(F.col("event_time") < F.col("t0") + _hours(days * 24)).distinct()
     return joined.select("user_id", "event_id", "event", "event_time",
                          elapsed_days("event_time", "t0").alias("elapsed_days"))

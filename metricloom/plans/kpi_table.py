@@ -1,14 +1,4 @@
-"""A table of daily app figures, kept exact while deliveries of the event log arrive.
-
-Distinct users can't be added up from day to day or from delivery to delivery, so the table keeps, beside
-the figures, what they are counted from: the users seen on each day and that day's order events.
-A delivery adds its own part and then renews only the days that its events fall on, late ones included.
-
-Nothing is overwritten. Both folders only gain files, and readers take the newest figures of each day,
-so days that a delivery doesn't touch keep theirs.
-Parts count once however often they were added, so a delivery that failed half-way or comes again
-is simply taken again.
-"""
+"""A table of daily app figures, kept exact while deliveries of the event log arrive."""
 
 from __future__ import annotations
 
@@ -16,43 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.text import lower_trim
+from metricloom.operators.day_parts import add_delivery, read_figures
 from metricloom.session import new_run_id, output_root
 from metricloom.sources.tables import read_table
 
-_PARTS = "event_day date, user_id bigint, order_event bigint, revenue decimal(18,2)"
-_FIGURES = "event_day date, refreshed string, active_users bigint, orders bigint, buyers bigint, revenue decimal(28,2)"
-
 
 def take_delivery(spark: SparkSession, events: DataFrame, table: str) -> list:
-    """Bring the table up to date with a delivery of raw app events; return the days that were renewed."""
-    event = lower_trim("event")
-    rows = events.select("event_id", "user_id", "event_time", "revenue", event.alias("event")).filter(
+    """Bring the table up to date with a delivery of raw app events; return the days that were renewed.
+
+    The figures are counted from the users seen on each day and that day's order events.
+    """
+    rows = events.select("event_id", "user_id", "event_time", "revenue", lower_trim("event").alias("event")).filter(
         "user_id IS NOT NULL AND event IS NOT NULL AND event_time IS NOT NULL")
     is_order = F.col("event") == "order"
     parts = rows.select(F.to_date("event_time").alias("event_day"), "user_id", F.when(is_order, F.col("event_id")).alias("order_event"),
-                        F.when(is_order, F.col("revenue").cast("decimal(18,2)")).alias("revenue")).distinct()
-    path = f"{table}/parts/delivery={new_run_id()}"
-    by_month = parts.withColumn("event_month", F.date_format("event_day", "yyyy-MM")).hint("rebalance", "event_month")
-    by_month.sortWithinPartitions("event_month", "event_day").write.partitionBy("event_month").parquet(path)
-    days = sorted(r[0] for r in spark.read.schema(_PARTS).parquet(path).select("event_day").distinct().collect())
-    if days:
-        months = sorted({f"{day:%Y-%m}" for day in days})
-        parts = spark.read.schema(f"{_PARTS}, delivery string, event_month string").parquet(f"{table}/parts")
-        known = parts.filter(F.col("event_month").isin(months) & F.col("event_day").isin(days)).drop("delivery", "event_month").distinct()
-        figures = known.groupBy("event_day").agg(
+                        F.when(is_order, F.col("revenue").cast("decimal(18,2)")).alias("revenue"))
+
+    def figures(known: DataFrame) -> DataFrame:
+        return known.groupBy("event_day").agg(
             F.count_distinct("user_id").alias("active_users"), F.count("order_event").alias("orders"),
             F.count_distinct(F.when(F.col("order_event").isNotNull(), F.col("user_id"))).alias("buyers"),
-            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
-        (figures.withColumn("refreshed", F.lit(new_run_id())).coalesce(1)  # a row per day
-         .write.parquet(f"{table}/days/refresh={new_run_id()}"))
-    return days
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"))
+    return add_delivery(spark, parts, figures, table)
 
 
 def read_daily_kpis(spark: SparkSession, table: str) -> DataFrame:
     """The newest figures of each day."""
-    figures = F.struct("active_users", "orders", "buyers", F.col("revenue").cast("double").alias("revenue"))
-    newest = spark.read.schema(_FIGURES).parquet(f"{table}/days").groupBy(F.col("event_day").alias("day")).agg(F.max_by(figures, "refreshed").alias("f"))
-    return newest.select("day", "f.*")
+    return read_figures(spark, table, "active_users bigint, orders bigint, buyers bigint, revenue double").withColumnRenamed("event_day", "day")
 
 
 def daily_kpi_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,8 +47,6 @@ def daily_kpi_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     for month in months:
         start = F.lit(month).cast("timestamp_ntz")
         take_delivery(spark, log.filter((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 MONTH"))), table)
-    if not months:
-        return spark.createDataFrame([], "day date, active_users bigint, orders bigint, buyers bigint, revenue double")
     return read_daily_kpis(spark, table)
 
 

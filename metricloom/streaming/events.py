@@ -1,54 +1,25 @@
-"""Structured Streaming jobs over the app event log, upserting keyed result tables.
-
-The event log arrives as Parquet files in a landing folder, roughly in order
-of arrival (``received_at``). Deliveries repeat (copies share an event id) and
-arrive up to 20 days late.
-
-Each job is one or two streaming queries of the same shape:
-
-1. normalise the event name and derive the result key (a 10-minute window or
-   a calendar day) as a timestamp;
-2. set a watermark on that key with a delay longer than the worst lateness,
-   so no late row is dropped and state older than the delay is released;
-3. de-duplicate on the identity the measure needs (the event id for counts
-   and sums, the (key, user) or (key, order) pair for distinct counts);
-4. aggregate per key in update mode;
-5. in ``foreachBatch``, upsert the changed keys into a keyed result table.
-
-Because update mode emits the full running value of every changed key, an
-upsert replaces rows and a replayed batch (after a restart from the
-checkpoint) writes the same values again. Result tables are partitioned by
-day, and an upsert rewrites only the days its batch touches.
-
-Spark allows one distinct measure per streaming aggregation, so a result
-with two differently de-duplicated measures runs two queries whose tables
-are joined on the key when read.
+"""Streaming jobs over the app event log: events and users per time window, income per restaurant.
+
+Files that arrive in a landing folder are read as a stream. Each micro-batch upserts the days that its events
+fall on: it adds the events to what is known of those days and counts them anew, once per event id.
+So repeated and late deliveries are right whatever their delay, and no event is ever dropped for being
+late, as a watermark would do. The stream's checkpoint remembers which files were taken; a batch
+that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.session import ensure_checkpoint_dir
+from metricloom.operators.day_parts import add_delivery, read_figures
 
 APP_EVENTS_SCHEMA = ("event_id bigint, user_id bigint, event_time timestamp_ntz, received_at timestamp_ntz, "
                      "event string, platform string, app_version string, city_id int, partner_id string, "
                      "object_id string, order_id bigint, revenue double, commission double")
 
-# Longest delay between an event and its delivery, plus a margin.
-DEFAULT_LATENESS = "21 days"
-
-# De-duplication state holds every event id of the lateness horizon. The
-# RocksDB store keeps it on local disk with changelog checkpoints instead of
-# in executor heap; it is chosen only when the session still has the built-in
-# in-memory store. A query keeps the store it was started with on restart.
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder (a path or glob of Parquet files) as a stream with a normalised ``event``."""
@@ -59,136 +30,43 @@ def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return df.withColumn("event", F.nullif(F.lower(F.trim("event")), F.lit("")))
 
 
-def upsert_into(path: str, keys: Sequence[str], part: str):
-    """A ``foreachBatch`` function that upserts the batch's keys into the table at ``path``.
-
-    The table is partitioned by ``part`` (a day). Only the partitions that the
-    batch touches are read, merged (batch rows replace rows with the same
-    keys) and overwritten; the rest of the table is never rewritten. The merged
-    rows are checkpointed before the overwrite so the write never reads the
-    files it replaces. A batch replayed after a failure rewrites the same
-    partitions with the same values.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        touched = [r[0] for r in batch.select(part).distinct().collect()]
-        if not touched:
-            batch.unpersist()
-            return
-        merged = batch
-        if _table_exists(spark, path):
-            # The session caches file listings; the table's files changed since the last batch.
-            spark.catalog.refreshByPath(path)
-            current = spark.read.schema(batch.schema).parquet(path).filter(F.col(part).isin(touched))
-            merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        ensure_checkpoint_dir(spark)
-        # One task per day: a day's rows are aggregates (windows x events, or partners), so few.
-        merged = merged.repartition(part).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(path))
-        spark.catalog.refreshByPath(path)
-        batch.unpersist()
-
-    return merge
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def run_to_completion(df: DataFrame, path: str, keys: Sequence[str], part: str, checkpoint: str) -> None:
-    """Process everything in the source now (in as many micro-batches as its limits allow), then stop."""
-    use_disk_state_store(df.sparkSession)
-    query = (df.writeStream.outputMode("update").foreachBatch(upsert_into(path, keys, part))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def run_to_completion(events: DataFrame, take: Callable[[DataFrame], object], checkpoint: str) -> None:
+    """Take everything that is in the source now, in as many micro-batches as its limits ask for, then stop."""
+    query = (events.writeStream.foreachBatch(lambda batch, _: take(batch)).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def use_disk_state_store(spark: SparkSession) -> None:
-    """Switch a session on the default in-memory state store to the RocksDB store."""
-    if spark.conf.get(STATE_STORE_KEY, IN_MEMORY_STORE) in (IN_MEMORY_STORE, "", None):
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STORE)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
-def _window_start(minutes: int) -> Column:
-    return F.window(F.col("event_time").cast("timestamp"), f"{int(minutes)} minutes")["start"]
-
-
-def event_counts_streams(events: DataFrame, minutes: int = 10,
-                         lateness: str = DEFAULT_LATENESS) -> tuple[DataFrame, DataFrame]:
-    """(events per window and event, distinct users per window and event) as two streaming aggregates."""
-    ev = (events.filter(F.col("event").isNotNull()).withColumn("window_start", _window_start(minutes))
-          .withWatermark("window_start", lateness))
-    counts = (ev.dropDuplicates(["event_id", "window_start"])
-              .groupBy("window_start", "event").agg(F.count(F.lit(1)).alias("events"))
-              .withColumn("day", F.to_date("window_start")))
-    users = (ev.filter(F.col("user_id").isNotNull()).dropDuplicates(["window_start", "event", "user_id"])
-             .groupBy("window_start", "event").agg(F.count(F.lit(1)).alias("users"))
-             .withColumn("day", F.to_date("window_start")))
-    return counts, users
-
-
 def stream_event_counts(spark: SparkSession, source: str, out_root: str, checkpoint_root: str,
                         max_files_per_trigger: int | None = None, minutes: int = 10) -> DataFrame:
-    """Count events once per event id, and distinct users, per 10-minute window and event; return the table.
+    """Distinct events and users per time window and event name; return the table.
 
-    Rerunning with the same ``checkpoint_root`` resumes after the last
-    committed batch, so files added to the source since are the only new work.
+    Rerunning with the same ``checkpoint_root`` resumes after the last committed batch, so files added to
+    the source since are the only new work.
     """
-    counts, users = event_counts_streams(read_event_stream(spark, source, max_files_per_trigger), minutes)
-    keys = ["window_start", "event"]
-    run_to_completion(counts, f"{out_root}/event_window_counts", keys, "day", f"{checkpoint_root}/event_window_counts")
-    run_to_completion(users, f"{out_root}/event_window_users", keys, "day", f"{checkpoint_root}/event_window_users")
-    return read_event_counts(spark, out_root)
-
-
-def read_event_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    for name in ("event_window_counts", "event_window_users"):
-        spark.catalog.refreshByPath(f"{out_root}/{name}")
-    counts = spark.read.parquet(f"{out_root}/event_window_counts").drop("day")
-    users = spark.read.parquet(f"{out_root}/event_window_users").drop("day")
-    out = counts.join(users, ["window_start", "event"], "left")
-    return out.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "event",
-                      F.col("events").cast("long"), F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"))
-
-
-def partner_income_streams(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> tuple[DataFrame, DataFrame]:
-    """(income per day and partner, distinct orders per day and partner) as two streaming aggregates."""
-    orders = (events.filter((F.col("event") == "order") & F.col("partner_id").isNotNull()
-                            & F.col("revenue").isNotNull() & F.col("commission").isNotNull())
-              .withColumn("day_start", F.to_date("event_time").cast("timestamp"))
-              .withWatermark("day_start", lateness))
-    income = F.col("revenue").cast("decimal(18,2)") * F.col("commission").cast("decimal(9,4)")
-    sums = (orders.dropDuplicates(["event_id", "day_start"])
-            .groupBy("day_start", "partner_id").agg(F.sum(income).alias("income")))
-    counts = (orders.filter(F.col("order_id").isNotNull()).dropDuplicates(["day_start", "partner_id", "order_id"])
-              .groupBy("day_start", "partner_id").agg(F.count(F.lit(1)).alias("orders")))
-    return sums, counts
+    table = f"{out_root}/event_windows"
+    start = F.window(F.col("event_time").cast("timestamp"), f"{int(minutes)} minutes")["start"].cast("timestamp_ntz")
+
+    def take(batch: DataFrame) -> None:
+        named = batch.filter("event IS NOT NULL AND event_time IS NOT NULL")
+        parts = named.select(F.to_date("event_time").alias("event_day"), start.alias("window_start"), "event", "event_id", "user_id")
+        add_delivery(batch.sparkSession, parts, lambda known: known.groupBy("event_day", "window_start", "event").agg(
+            F.count_distinct("event_id").alias("events"), F.count_distinct("user_id").alias("users")), table)
+    run_to_completion(read_event_stream(spark, source, max_files_per_trigger), take, f"{checkpoint_root}/event_windows")
+    return read_figures(spark, table, "window_start timestamp_ntz, event string, events bigint, users bigint").drop("event_day")
 
 
 def stream_partner_income(spark: SparkSession, source: str, out_root: str, checkpoint_root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily income (revenue x commission) and distinct orders per restaurant, upserted per batch; return the table."""
-    sums, counts = partner_income_streams(read_event_stream(spark, source, max_files_per_trigger))
-    keys = ["day_start", "partner_id"]
-    sums, counts = sums.withColumn("day", F.to_date("day_start")), counts.withColumn("day", F.to_date("day_start"))
-    run_to_completion(sums, f"{out_root}/partner_daily_income", keys, "day", f"{checkpoint_root}/partner_daily_income")
-    run_to_completion(counts, f"{out_root}/partner_daily_orders", keys, "day", f"{checkpoint_root}/partner_daily_orders")
-    return read_partner_income(spark, out_root)
-
-
-def read_partner_income(spark: SparkSession, out_root: str) -> DataFrame:
-    for name in ("partner_daily_income", "partner_daily_orders"):
-        spark.catalog.refreshByPath(f"{out_root}/{name}")
-    sums = spark.read.parquet(f"{out_root}/partner_daily_income").drop("day")
-    counts = spark.read.parquet(f"{out_root}/partner_daily_orders").drop("day")
-    out = sums.join(counts, ["day_start", "partner_id"], "full")
-    return out.select(F.to_date("day_start").alias("day"), "partner_id",
-                      F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
-                      F.coalesce(F.col("income"), F.lit(0)).cast("double").alias("income"))
+    """Daily income (revenue x commission) and distinct orders per restaurant; return the table."""
+    table = f"{out_root}/partner_income"
+    income = F.col("revenue").cast("decimal(18,2)") * F.col("commission").cast("decimal(9,4)")
+
+    def take(batch: DataFrame) -> None:
+        orders = batch.filter((F.col("event") == "order") & F.col("event_time").isNotNull() & F.col("partner_id").isNotNull()
+                              & F.col("revenue").isNotNull() & F.col("commission").isNotNull())
+        parts = orders.select(F.to_date("event_time").alias("event_day"), "partner_id", "event_id", "order_id", income.alias("income"))
+        add_delivery(batch.sparkSession, parts, lambda known: known.groupBy("event_day", "partner_id").agg(
+            F.count_distinct("order_id").alias("orders"), F.sum("income").cast("double").alias("income")), table)
+    run_to_completion(read_event_stream(spark, source, max_files_per_trigger), take, f"{checkpoint_root}/partner_income")
+    return read_figures(spark, table, "partner_id string, orders bigint, income double").withColumnRenamed("event_day", "day")
