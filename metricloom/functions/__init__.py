@@ -1,10 +1,8 @@
 """Column expressions shared by the jobs (all evaluated inside the JVM)."""
 
 from metricloom.functions.text import (
-    contains_all,
     lower_trim,
     normalize_delimited,
-    normalize_text,
     parse_amount,
     upper_trim,
 )
@@ -13,20 +11,17 @@ from metricloom.functions.dates import (
     elapsed_days,
     is_weekend,
     month_start,
-    months_between_calendar,
     parse_iso_date,
 )
 from metricloom.functions.stats import (
-    normal_quantile,
     normal_sf,
-    safe_ratio,
     student_t_sf,
     student_t_two_sided_p,
 )
 
 __all__ = [
-    "contains_all", "lower_trim", "normalize_delimited", "normalize_text", "parse_amount",
+    "lower_trim", "normalize_delimited", "parse_amount",
     "upper_trim", "calendar_days", "elapsed_days", "is_weekend", "month_start",
-    "months_between_calendar", "parse_iso_date", "normal_quantile", "normal_sf", "safe_ratio",
+    "parse_iso_date", "normal_sf",
     "student_t_sf", "student_t_two_sided_p",
 ]

@@ -31,22 +31,11 @@ def elapsed_days(end: Column | str, start: Column | str) -> Column:
     return F.floor(micros / F.lit(86_400_000_000)).cast("int")
 
 
-def months_between_calendar(later: Column | str, earlier: Column | str) -> Column:
-    """Calendar months between the months of two dates (day of month ignored)."""
-    a, b = F.to_date(_col(later)), F.to_date(_col(earlier))
-    return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
-
-
 def is_weekend(c: Column | str) -> Column:
     """Saturday or Sunday (Spark numbers Sunday 1 and Saturday 7)."""
     return F.dayofweek(_col(c)).isin(1, 7)
 
 
-def add_months_exact(c: Column | str, months: int) -> Column:
-    """Add calendar months keeping the time of day (add_months would drop it)."""
-    return _col(c) + F.make_ym_interval(F.lit(0), F.lit(months))
-
-
 def midpoint_time(start: Column | str, end: Column | str) -> Column:
     """The instant halfway between two times, to the microsecond; NULL when either is missing.
 

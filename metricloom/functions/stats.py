@@ -9,7 +9,6 @@ segment or metric), never per input row.
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,17 +65,6 @@ def t_p_value(t: Column, df: Column, alternative: str = "two-sided") -> Column:
     raise ValueError(f"unknown alternative {alternative!r}")
 
 
-def normal_quantile(p: float) -> float:
-    """Standard normal quantile for a parameter (a driver-side constant)."""
-    return NormalDist().inv_cdf(p)
-
-
-def safe_ratio(num: Column, den: Column, default: Column | None = None) -> Column:
-    """num / den where den is positive, else ``default`` (NULL by default)."""
-    out = F.when(den > 0, num.cast("double") / den.cast("double"))
-    return F.coalesce(out, default) if default is not None else out
-
-
 def clamp_floor(c: Column, floor: int | float = 0) -> Column:
     """Values below ``floor`` raised to it; NULL stays NULL (``greatest`` would turn NULL into the floor).
 

@@ -32,12 +32,6 @@ def column_name(title: str) -> str:
     return "_".join(title.lower().split())
 
 
-def normalize_text(c: Column | str) -> Column:
-    """Collapse any Unicode whitespace run to one space, trim, lower-case; '' -> NULL."""
-    collapsed = F.regexp_replace(_col(c), r"(?U)\s+", " ")
-    return F.nullif(F.lower(F.trim(collapsed)), F.lit(""))
-
-
 def normalize_delimited(c: Column | str, sep: str = "|") -> Column:
     """Remove blanks around each delimiter and leading/trailing delimiters."""
     esc = re.escape(sep)
@@ -46,14 +40,6 @@ def normalize_delimited(c: Column | str, sep: str = "|") -> Column:
     return F.nullif(F.trim(out), F.lit(""))
 
 
-def contains_all(c: Column | str, terms: list[str]) -> Column:
-    """Case-sensitive test that every term occurs; a missing value gives false."""
-    cond = F.lit(True)
-    for term in terms:
-        cond = cond & _col(c).contains(term)
-    return F.coalesce(cond, F.lit(False))
-
-
 # A plain decimal number after thousands separators and blanks are removed.
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -33,25 +33,11 @@ def percentile_disc(c: str, p: float) -> Column:
     return F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY `{c}`)")
 
 
-def median_cont(c: Column | str) -> Column:
-    return percentile_cont(c, 0.5)
-
-
 def approx_quantiles(c: Column | str, ps: Sequence[float], accuracy: int = 10_000) -> Column:
     """Approximate quantiles; each answer is an observed value within ~1/accuracy of n in rank."""
     return F.percentile_approx(_name(c), [float(x) for x in ps], accuracy)
 
 
-def quantile_limits(df: DataFrame, spec: dict[str, Sequence[tuple[str, float, str]]]) -> DataFrame:
-    """One row of limits: ``spec`` maps a column to ``(alias, p, 'disc'|'cont')`` tuples."""
-    aggs = []
-    for column, items in spec.items():
-        for alias, p, kind in items:
-            agg = percentile_disc(column, p) if kind == "disc" else percentile_cont(column, p)
-            aggs.append(agg.alias(alias))
-    return df.agg(*aggs)
-
-
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where NULL matches NULL (a NULL group is a group)."""
     renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],

@@ -32,23 +32,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return limited.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group; Spark applies the limit before the shuffle."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-            .filter(F.col(rank_col) <= k))
-
-
-def share_within(value: str, within: Sequence[str] = ()) -> Column:
-    """``value`` divided by its total over ``within`` (the whole frame if empty).
-
-    Meant for already aggregated frames, whose groups are small.
-    """
-    w = Window.partitionBy(*within) if within else Window.partitionBy()
-    return F.col(value).cast("double") / F.sum(value).over(w).cast("double")
-
-
 def with_totals(df: DataFrame, value: str, within: Sequence[str], total_col: str) -> DataFrame:
     """Attach the group total of ``value`` by aggregating and joining back.
 

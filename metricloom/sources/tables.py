@@ -18,13 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     if columns is not None:
         df = df.select(*columns)
     return df
-
-
-def register_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read each table and register it as a temporary view under its own name."""
-    frames = {}
-    for name in names:
-        df = read_table(spark, data_dir, name)
-        df.createOrReplaceTempView(name)
-        frames[name] = df
-    return frames
