@@ -32,7 +32,8 @@ SCALE = 1_000_000_000
 
 FIRST_PREFIX = 6
 GROWTH = 3
-SLICE_BYTES = 1_900_000
+SLICE_BYTES = 1_000_000
+OUTPUT_ROWS = 100_000
 BLOCK_ROWS = 200_000
 
 _BETWEEN_TERMS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
@@ -109,8 +110,10 @@ def _count_terms(docs: DataFrame, marks: np.ndarray) -> DataFrame:
             names = pa.array([terms[k] for k in found.tolist()], pa.binary()).cast(pa.string())
             langs, sources = [pa.array(c, pa.string()) for c in zip(*groups)]
             of = pa.array(group.astype(np.int64))
-            yield pa.record_batch([langs.take(of), sources.take(of), names.take(pa.array(at)), pa.array(docs_with), pa.array(n)],
-                                  ["lang", "source", "term", "docs", "n"])
+            rows = [of, pa.array(at), pa.array(docs_with), pa.array(n)]
+            for begin in range(0, len(of), OUTPUT_ROWS):
+                group, term, *counts = [c.slice(begin, OUTPUT_ROWS) for c in rows]
+                yield pa.record_batch([langs.take(group), sources.take(group), names.take(term), *counts], ["lang", "source", "term", "docs", "n"])
     rows = docs.mapInArrow(run, "lang string, source string, term string, docs long, n long")
     return rows.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
 
