@@ -263,3 +263,15 @@ def test_turns_without_a_conversation_share_no_context(spark):
     assert sorted(len(chat.parse_turns(r.formatted)) for r in found if r.conv_id is None) == [1] * 6
     assert sorted(r.n_turns for r in chat_report.read_back(chat.chat_examples(frame)).collect()) == [1] * 6 + [2]
     assert chat.chat_examples(frame.limit(0)).count() == 0
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, odd, empty, tmp_path):
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1), (None, 1, 1), (4, None, None)], "doc_id long, quality int, toxic int")
+    for name, docs in (("odd", odd), ("empty", empty)):
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        labels.write.parquet(str(tmp_path / name / "labels.parquet"))
+    places = corpus_pipeline.run(spark, str(tmp_path / "odd"))
+    assert {"doc_id", "sequence_id", "offset", "length"} <= set(places.columns)
+    by_sequence = places.groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert all(r["sum(length)"] <= 1024 for r in by_sequence)
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
