@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.frames import map_batches
@@ -22,7 +22,7 @@ from metricloom.sources.tables import read_table
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 500
-MAX_ENTRIES = 200_000
+ENTRIES_PER_LANGUAGE = 50_000
 RUN_LENGTHS = (4, 3, 2, 1)
 
 _SLOTS = 20
@@ -67,7 +67,7 @@ def letter_runs(words: Words, start: np.ndarray, end: np.ndarray, length: int) -
 
 @dataclass
 class LanguageModel:
-    """Log shares per language of known hashes, found by slot and checked by the whole hash."""
+    """Log shares per language of known hashes. ``keys`` are sorted; ``slots`` says where those with given upper bits begin."""
 
     languages: list[str]
     keys: np.ndarray
@@ -76,13 +76,19 @@ class LanguageModel:
 
     @classmethod
     def build(cls, languages: list[str], keys: np.ndarray, logs: np.ndarray) -> LanguageModel:
-        slots = np.zeros(1 << _SLOTS, np.int32)
-        slots[(keys >> np.uint64(64 - _SLOTS)).astype(np.int64)[::-1]] = np.arange(len(keys), dtype=np.int32)[::-1]
-        return cls(languages, keys, logs.astype(np.float32), slots)
+        order = np.argsort(keys)
+        keys = np.append(keys[order], np.uint64(2**64 - 1))  # a search ends there at the latest
+        logs = np.concatenate([logs[order], np.zeros((1, logs.shape[1]))]).astype(np.float32)
+        slots = np.searchsorted(keys, np.arange(1 << _SLOTS, dtype=np.uint64) << np.uint64(64 - _SLOTS)).astype(np.int32)
+        return cls(languages, keys, logs, slots)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's row, and whether it is known."""
         row = self.slots[(hashes >> np.uint64(64 - _SLOTS)).astype(np.int64)]
+        left = np.flatnonzero(self.keys[row] < hashes)
+        while len(left):
+            row[left] += 1
+            left = left[self.keys[row[left]] < hashes[left]]
         return row, self.keys[row] == hashes
 
     def predict(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -135,16 +141,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "kind", "key", "n"])
 
 
-def fit_language(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, max_entries: int = MAX_ENTRIES) -> LanguageModel:
+def fit_language(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, entries_per_language: int = ENTRIES_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of up to ``per_language`` documents of each language.
 
-    The ``max_entries`` most frequent words and runs that occur at least twice are kept.
+    Of the words and runs that occur at least twice, each language's ``entries_per_language`` most frequent ones are kept.
     """
     counts = _sample(docs, per_language).mapInArrow(_count, "lang string, kind int, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     sizes = {(r.lang, r.kind): r.n for r in counts.groupBy("lang", "kind").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in sizes})
-    entries = (counts.groupBy("kind", "key").agg(F.sum("n").alias("total"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by")).filter("total >= 2").orderBy(F.desc("total"), "key").limit(max_entries))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "kind", "key"))
+    entries = (counts.withColumn("place", place).groupBy("kind", "key").agg(F.sum("n").alias("total"), F.min("place").alias("place"),
+               F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+               .filter(F.col("total") >= 2).filter(F.col("place") <= entries_per_language))
     rows = entries.select("kind", "key", *[F.coalesce(F.col("by")[lang], F.lit(0)).alias(f"n{i}") for i, lang in enumerate(languages)]).toArrow()
     kind = rows.column("kind").to_numpy()
     keys = rows.column("key").to_numpy().view(np.uint64)

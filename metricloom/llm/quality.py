@@ -1,6 +1,6 @@
 """Quality rules for documents: fixed limits on plain counts, then a learned verdict.
 
-The learned part is a logistic regression over hashed words and hashed runs of four bytes, fitted
+The learned part is a logistic regression over hashed words and hashed runs of four characters, fitted
 on labelled documents and calibrated on some that the fit hasn't seen. Its inputs are shares of a
 text's words and runs, so a whole text's score is a mean of weights looked up in two tables.
 """
@@ -26,6 +26,7 @@ KEEP_FROM = 0.2
 SAMPLE_PER_LABEL = 1500
 
 BUCKETS = 4096
+RUN_CHARS = 4
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -78,11 +79,18 @@ def text_counts(words: Words) -> dict[str, np.ndarray]:
             "n_repeat_words": np.bincount(text[covered[:len(text)]], minlength=n)}
 
 
-def _hashed(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket for each word and for each run of four bytes."""
-    data = np.concatenate([words.data, np.zeros(3, np.uint8)]).astype(np.uint32)
-    runs = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
-    return ((words.hashes() >> np.uint64(40)) % np.uint64(BUCKETS)).astype(np.int32), (runs * np.uint32(2654435761)) >> 20
+def _hashed(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bucket for each word and for each run of four characters, and where each text's runs begin.
+
+    A run starts at every character; those at the end of a text are shorter.
+    """
+    def bucket(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> np.uint64(40)) % np.uint64(BUCKETS)).astype(np.int32)
+    chars = np.flatnonzero((words.data & 0xC0) != 0x80)
+    first = np.searchsorted(chars, words.text_start)
+    after = np.append(chars, np.full(RUN_CHARS, len(words.data)))[RUN_CHARS:]
+    runs = words.span_hashes(chars, np.minimum(after, np.repeat(words.text_start[1:], np.diff(first))))
+    return bucket(words.hashes()), bucket(runs), first
 
 
 @dataclass
@@ -94,19 +102,18 @@ class QualityModel:
     shift: float = 0.0
 
     def probability(self, words: Words) -> np.ndarray:
-        word, run = _hashed(words)
+        word, run, first = _hashed(words)
         text = np.repeat(np.arange(len(words.counts)), words.counts)
         by_word = np.bincount(text, self.weights[word], len(words.counts)) / np.maximum(words.counts, 1)
         sums = np.concatenate([[0.0], np.cumsum(self.weights[BUCKETS + run], dtype=np.float64)])
-        size = np.diff(words.text_start)
-        by_run = (sums[words.text_start[1:]] - sums[words.text_start[:-1]]) / np.maximum(size, 1)
+        by_run = np.diff(sums[first]) / np.maximum(np.diff(first), 1)
         return 1 / (1 + np.exp(-np.clip(self.slope * (by_word + by_run) + self.shift, -30, 30)))
 
 
 def _shares(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = []
     for i in range(batch.num_rows):
-        word, run = _hashed(split_words(batch.column("text").slice(i, 1)))
+        word, run, _ = _hashed(split_words(batch.column("text").slice(i, 1)))
         shares = np.concatenate([np.bincount(word, minlength=BUCKETS) / max(1, len(word)), np.bincount(run, minlength=BUCKETS) / max(1, len(run))])
         rows.append(zlib.compress(shares.astype(np.float32).tobytes(), 1))  # mostly zeros
     return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(rows, pa.binary())],

@@ -7,11 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from metricloom.llm import (chat, chat_report, fingerprints, jaccard_join, language, line_dedup, mixing, packing, quality, rans,
                             tokens, toxicity)
+from metricloom.llm.samples import held_out
+from metricloom.llm.words import split_words
 from metricloom.sources.tables import read_table
 from tests.oracle import assert_same
 
@@ -197,6 +200,31 @@ def test_quality_counts_and_verdict(spark, sf001, odd):
     assert (found.kept == (found.quality == 1)).mean() > 0.97
 
 
+def test_quality_on_held_out_documents(spark, sf001):
+    docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
+    model = quality.fit_quality(docs, labels.filter(~held_out()))
+    found = quality.score_quality(docs, model).select("row.doc_id", "base_failed", "kept").join(labels, "doc_id")
+    found = found.filter(held_out()).filter("NOT base_failed").toPandas()
+    assert len(found) > 50 and (found.kept == (found.quality == 1)).mean() > 0.95
+
+
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    model = quality.QualityModel(np.random.default_rng(3).normal(size=2 * quality.BUCKETS))
+    texts = ["plain words", "", "日本語の文章です", "é", None, "last words"]
+    together = model.probability(split_words(pa.array(texts, pa.string())))
+    assert together.tolist() == pytest.approx([model.probability(split_words(pa.array([t], pa.string())))[0] for t in texts])
+
+
+def test_each_language_keeps_its_entries(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"common{w}" for w in rng.integers(0, 400, 300)), "aa") for i in range(40)] + [(50, "zebu quokka numbat " * 3, "zz")]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), entries_per_language=60)
+    best, _ = model.predict(split_words(pa.array(["numbat quokka", "common7 common8"])))
+    assert [model.languages[i] for i in best] == ["zz", "aa"]
+    row, known = model.find(model.keys[:-1])
+    assert known.all() and row.tolist() == list(range(len(model.keys) - 1))
+
+
 def _components(texts: list[str], percent: int) -> list[int]:
     sets = [{tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if (w := re.findall(WORD, t.lower())) else set() for t in texts]
     home = list(range(len(texts)))
