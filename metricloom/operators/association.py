@@ -12,11 +12,11 @@ Kendall's tau-b
 phi-K
     Each column is binned (numeric: equal-width bins on its range;
     categorical: its values) and crossed with the binned target; Spark counts
-    the contingency cells of every column pair in one aggregate. The tiny
-    table of each pair then goes to a pandas function that computes Pearson's
-    chi-squared and the correlation of a bivariate normal that would produce
-    it (Baak et al., arXiv:1811.11440), after subtracting the chi-squared
-    expected from noise (the degrees of freedom).
+    the contingency cells of every column pair in one aggregate and sums
+    Pearson's chi-squared from them. A pandas function gets that sum and the
+    totals of each side, and finds the correlation of a bivariate normal that
+    would produce it (Baak et al., arXiv:1811.11440), after subtracting the
+    chi-squared expected from noise (the degrees of freedom).
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 _BIG = "decimal(38,0)"
 
@@ -126,20 +127,15 @@ def _bvn_table(rho: float, ex: np.ndarray, ey: np.ndarray, grid: int = 801) -> n
     return table / table.sum()
 
 
-def phik_from_table(counts: np.ndarray) -> tuple[float, float, int]:
-    """(chi-squared, phi-K, degrees of freedom) of an r x k contingency table of counts."""
-    counts = counts[counts.sum(axis=1) > 0][:, counts.sum(axis=0) > 0]
-    r, k = counts.shape
-    n = counts.sum()
-    if r < 2 or k < 2 or n == 0:
-        return float("nan"), float("nan"), 0
-    px, py = counts.sum(axis=1) / n, counts.sum(axis=0) / n
-    expected = np.outer(px, py) * n
-    chi2 = float(((counts - expected) ** 2 / expected).sum())
-    dof = (r - 1) * (k - 1)
-    target = chi2 - dof
+def phik_from_totals(chi2: float, rows: np.ndarray, columns: np.ndarray) -> float:
+    """phi-K of a contingency table from its chi-squared and the positive totals of its rows and columns."""
+    n = rows.sum()
+    if len(rows) < 2 or len(columns) < 2:
+        return float("nan")
+    px, py = rows / n, columns / n
+    target = chi2 - (len(rows) - 1) * (len(columns) - 1)
     if target <= 0:
-        return chi2, 0.0, dof
+        return 0.0
     ex, ey = _edges(px), _edges(py)
     indep = np.outer(px, py)
 
@@ -148,7 +144,7 @@ def phik_from_table(counts: np.ndarray) -> tuple[float, float, int]:
         return float(n * ((p - indep) ** 2 / indep).sum())
 
     if chi2_of(0.999) <= target:
-        return chi2, 1.0, dof
+        return 1.0
     lo, hi = 0.0, 0.999
     for _ in range(40):
         mid = (lo + hi) / 2
@@ -156,14 +152,12 @@ def phik_from_table(counts: np.ndarray) -> tuple[float, float, int]:
             lo = mid
         else:
             hi = mid
-    return chi2, (lo + hi) / 2, dof
+    return (lo + hi) / 2
 
 
-def _phik_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    table = pdf.pivot_table(index="tb", columns="ob", values="n", aggfunc="sum", fill_value=0).to_numpy(dtype=float)
-    chi2, phik, dof = phik_from_table(table)
-    return pd.DataFrame({"column_name": [pdf["column_name"].iloc[0]], "rows": [int(pdf["n"].sum())],
-                         "chi2": [chi2], "dof": [dof], "phik": [phik]})
+@F.pandas_udf(DoubleType())
+def _phik(chi2: pd.Series, rows: pd.Series, columns: pd.Series) -> pd.Series:
+    return pd.Series([phik_from_totals(c, np.asarray(r, float), np.asarray(k, float)) for c, r, k in zip(chi2, rows, columns)], dtype=float)
 
 
 def phik_against(df: DataFrame, target: str, interval: Sequence[str], categorical: Sequence[str],
@@ -179,7 +173,8 @@ def phik_against(df: DataFrame, target: str, interval: Sequence[str], categorica
             return F.lit(None).cast("string")
         width = (hi - lo) / bins if hi > lo else 1.0
         b = F.least(F.floor((F.col(c).cast("double") - lo) / width).cast("int"), F.lit(bins - 1))
-        return F.lpad(b.cast("string"), len(str(bins)), "0")  # text that sorts in the order of the bins
+        # Text that sorts in the order of the bins. The least value passes over a null, so that is kept apart.
+        return F.when(F.col(c).isNotNull(), F.lpad(b.cast("string"), len(str(bins)), "0"))
 
     others = [(c, binned(c)) for c in interval if c != target] + [(c, F.col(c).cast("string")) for c in categorical]
     tb = binned(target)
@@ -187,8 +182,21 @@ def phik_against(df: DataFrame, target: str, interval: Sequence[str], categorica
         F.struct(F.lit(c).alias("column_name"), e.alias("ob")) for c, e in others])))
     cells = (long.filter(F.col("tb").isNotNull() & F.col("ob").isNotNull())
              .groupBy("column_name", "tb", "ob").agg(F.count(F.lit(1)).alias("n")))
-    out = cells.groupBy("column_name").applyInPandas(
-        _phik_groups, "column_name string, rows long, chi2 double, dof int, phik double")
+
+    def totals(side: str, name: str) -> DataFrame:
+        return cells.groupBy("column_name", side).agg(F.sum("n").alias(name))
+
+    def in_order(side: str, name: str) -> DataFrame:
+        sums = F.array_sort(F.collect_list(F.struct(side, name)))
+        return totals(side, name).groupBy("column_name").agg(sums[name].alias(name))
+    parts = cells.join(totals("tb", "in_row"), ["column_name", "tb"]).join(totals("ob", "in_column"), ["column_name", "ob"])
+    share = F.col("n").cast("double") * F.col("n") / (F.col("in_row").cast("double") * F.col("in_column"))
+    out = (parts.groupBy("column_name").agg(F.sum("n").alias("rows"), (F.sum("n") * F.greatest(F.sum(share) - 1, F.lit(0.0))).alias("chi2"))
+           .join(in_order("tb", "in_row"), "column_name").join(in_order("ob", "in_column"), "column_name"))
+    r, k = F.size("in_row"), F.size("in_column")
+    several = (r > 1) & (k > 1)
+    out = out.select("column_name", "rows", F.when(several, F.col("chi2")).otherwise(float("nan")).alias("chi2"),
+                     F.when(several, (r - 1) * (k - 1)).otherwise(0).alias("dof"), _phik("chi2", "in_row", "in_column").alias("phik"))
     kinds = df.sparkSession.createDataFrame(
         [(c, "interval") for c in interval if c != target] + [(c, "categorical") for c in categorical],
         "column_name string, column_type string")

@@ -561,6 +561,43 @@ FROM products pr LEFT JOIN s USING (product_id)
 """
 
 
+def bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` products most often in the same order as each product, with share and lift.
+
+    Each order counts a pair once, whatever the quantities. A pair is counted in one direction and then
+    listed in both. Orders stay small next to the table; a very large one is split by the skew join.
+    """
+    lines = read_table(spark, data_dir, "order_lines", ["order_id", "product_id"])
+    baskets = lines.dropna().distinct()
+    orders = lines.select(F.count_distinct("order_id")).scalar()
+    held = baskets.groupBy("product_id").agg(F.count("*").alias("orders_of"))
+    pairs = (baskets.join(baskets.withColumnRenamed("product_id", "other_product_id"), "order_id")
+             .filter("product_id < other_product_id")
+             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders_together")))
+    both = F.array(F.struct("product_id", "other_product_id"),
+                   F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id")))
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id"))
+    best = pairs.select(F.inline(both), "orders_together").withColumn("place", place).filter(F.col("place") <= k)
+    best = best.join(held, "product_id").join(
+        held.select(F.col("product_id").alias("other_product_id"), F.col("orders_of").alias("orders_of_other")), "other_product_id")
+    return best.select("product_id", F.col("place").cast("int"), "other_product_id", "orders_together",
+                       (F.col("orders_together") / F.col("orders_of")).alias("share"),
+                       (F.col("orders_together").cast("double") * orders
+                        / (F.col("orders_of").cast("double") * F.col("orders_of_other"))).alias("lift"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id, y.product_id AS other_product_id, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, other_product_id) AS place FROM p)
+SELECT r.product_id, r.place::INT AS place, r.other_product_id, r.orders_together, r.orders_together / a.n AS share,
+       r.orders_together / a.n / (o.n / (SELECT count(DISTINCT order_id) FROM order_lines)) AS lift
+FROM r JOIN n a ON a.product_id = r.product_id JOIN n o ON o.product_id = r.other_product_id WHERE r.place <= 5
+"""
+
+
 def price_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean and median paid unit price per category and the change of the mean.
 

@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from metricloom.operators.association import kendall_tau_b, phik_from_table
+from metricloom.operators.association import kendall_tau_b, phik_against, phik_from_totals
 from metricloom.plans import association as a
 from tests.oracle import assert_same, duckdb_result
 
@@ -50,14 +50,36 @@ def test_kendall_small_ranges_and_ties(spark):
     assert const.tau_b is None
 
 
+def _chi2(counts):
+    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
+    return float(((counts - expected) ** 2 / expected).sum())
+
+
+def _phik(counts):
+    return phik_from_totals(_chi2(counts), counts.sum(axis=1), counts.sum(axis=0))
+
+
+def test_phik_chi_squared_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    x = rng.integers(0, 10, 500)
+    rows = [(float(v), f"c{(v + rng.integers(0, 3)) % 7}", "one") for v in x] + [(None, "c1", "one"), (3.0, None, "one")]
+    found = {r.column_name: r for r in phik_against(spark.createDataFrame(rows, "x double, c string, same string"), "x", [], ["c", "same"]).collect()}
+    table = np.zeros((10, 7))
+    for v, c, _ in rows[:500]:
+        table[int(v), int(c[1:])] += 1
+    assert (found["c"].rows, found["c"].dof) == (500, 54)
+    assert found["c"].chi2 == pytest.approx(_chi2(table)) and found["c"].phik == pytest.approx(_phik(table), abs=1e-6)
+    assert found["same"].phik is None and found["same"].dof == 0
+
+
 def test_phik_properties():
     independent = np.outer([30, 50, 20], [10, 60, 30]).astype(float)
-    assert phik_from_table(independent)[1] == 0.0
+    assert _phik(independent) == 0.0
     diagonal = np.diag([100.0, 100.0, 100.0])
-    assert phik_from_table(diagonal)[1] > 0.95
+    assert _phik(diagonal) > 0.95
     weak = independent + np.diag([150.0, 150.0, 150.0])
     strong = independent + np.diag([1500.0, 1500.0, 1500.0])
-    assert 0.0 < phik_from_table(weak)[1] < phik_from_table(strong)[1] <= 1.0
+    assert 0.0 < _phik(weak) < _phik(strong) <= 1.0
 
 
 def test_phik_job_ranks_columns(spark, sf001):

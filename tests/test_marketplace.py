@@ -28,6 +28,7 @@ CASES = [
     (m.monthly_spend_running_total, m.MONTHLY_SPEND_RUNNING_TOTAL_SQL),
     (m.period_coverage, m.PERIOD_COVERAGE_SQL),
     (m.item_popularity, m.ITEM_POPULARITY_SQL),
+    (m.bought_together, m.BOUGHT_TOGETHER_SQL),
     (m.price_dynamics, m.PRICE_DYNAMICS_SQL),
     (m.rating_bands, m.RATING_BANDS_SQL),
     (m.price_bins_by_edges, m.PRICE_BINS_BY_EDGES_SQL),
@@ -98,3 +99,13 @@ def test_current_orders_hash_and_prune(spark, sf001):
     plan = marketplace.average_order_value(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
     assert "buyer_id" not in plan.split("ReadSchema")[1]
+
+
+def test_bought_together_by_hand(spark, tmp_path):
+    # Made-up order lines: 1 and 2 meet twice, once with a repeated line; 4 is always alone.
+    lines = [(10, 1), (10, 2), (10, 2), (11, 1), (11, 2), (11, 3), (12, 1), (13, 4)]
+    spark.createDataFrame(lines, "order_id long, product_id long").write.parquet(str(tmp_path / "order_lines.parquet"))
+    found = {(r.product_id, r.place): tuple(r)[2:] for r in m.bought_together(spark, str(tmp_path)).collect()}
+    assert found == {(1, 1): (2, 2, pytest.approx(2 / 3), pytest.approx(4 / 3)), (1, 2): (3, 1, pytest.approx(1 / 3), pytest.approx(4 / 3)),
+                     (2, 1): (1, 2, 1.0, pytest.approx(4 / 3)), (2, 2): (3, 1, 0.5, 2.0),
+                     (3, 1): (1, 1, 1.0, pytest.approx(4 / 3)), (3, 2): (2, 1, 1.0, 2.0)}
