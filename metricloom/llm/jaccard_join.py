@@ -3,8 +3,9 @@
 Two documents link when their shingle sets overlap by a given percentage of their union. The
 search has two parts, and neither loses a link:
 
-1. *Groups.* In the order of their hashes, the first tokens of two similar sets must agree in part: of
-   somewhat more than the tokens that may differ, a known number is shared. Documents without that many tokens
+1. *Groups.* In any common order, the first tokens of two similar sets must agree in part: of
+   somewhat more than the tokens that may differ, a known number is shared. Tokens go by their hashes, those that
+   very many documents hold last, so that these don't fill the groups. Documents without that many tokens
    in common with any other are out. Each token sends its documents to the group of its smallest
    document, so any two similar documents meet in some group.
 2. *Search in a group* by T-occurrence: a document overlapping the query in T tokens is on T of the
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from metricloom.operators.components import connected_components
 from metricloom.llm.frames import id_order, map_batches, settle, text_key
+from metricloom.llm.marks import is_marked, mark_table
 from metricloom.llm.words import shingle_hashes, split_words, text_slices
 from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
@@ -41,6 +43,9 @@ MAX_SPARE_PERCENT = 10
 
 BLOCK_TOKENS = 2_000_000
 
+COMMON_TOKENS = 50_000
+COMMON_IN_SLICE = 3
+
 _SETS = pa.schema([("doc_id", pa.int64()), ("twin", pa.int64()), ("n", pa.int64()), ("key1", pa.int64()), ("key2", pa.int64()), ("first", pa.list_(pa.int64()))])
 
 _FOUND = pa.schema([("group", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
@@ -63,13 +68,34 @@ def spare_tokens(n: int, percent: int) -> int:
     return 1 + min(100 - percent, MAX_SPARE_PERCENT) * n // 100
 
 
-def _describe(batch: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
+def common_tokens(texts: DataFrame, width: int) -> np.ndarray:
+    """Tokens that most documents hold, sorted: of those that several texts of a slice share, the most frequent.
+
+    They only settle the order of tokens; the links found are the same for any order.
+    """
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [np.unique(np.concatenate(shingle_sets(part.column("text"), width)), return_counts=True) for part in text_slices(batch)]
+        tokens, n = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        often = n >= COMMON_IN_SLICE
+        return pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(n[often])], names=["token", "n"])
+    rows = map_batches(texts, run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    most = rows.orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).select("token").toArrow()
+    return np.sort(most.column("token").to_numpy().view(np.uint64))
+
+
+def _common_last(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
+    last = np.isin(tokens, common, assume_unique=True)
+    return np.concatenate([tokens[~last], tokens[last]])
+
+
+def _describe(batch: pa.RecordBatch, width: int, percent: int, common: np.ndarray) -> pa.RecordBatch:
     """Size, digest and first tokens of each set. A set too small to link with a different one gets no tokens."""
     rows = []
     for part in text_slices(batch):
         for tokens in shingle_sets(part.column("text"), width):
             n = len(tokens)
-            first = tokens[:n - least_overlap(n, percent) + spare_tokens(n, percent)] if n * (100 - percent) >= percent else tokens[:0]
+            links = n * (100 - percent) >= percent
+            first = _common_last(tokens, common)[:n - least_overlap(n, percent) + spare_tokens(n, percent)] if links else tokens[:0]
             rows.append((n, *np.frombuffer(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), np.int64).tolist(), first.view(np.int64)))
     columns = list(zip(*rows)) or [[]] * 4
     return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("twin"), *(pa.array(c, f.type) for c, f in zip(columns, list(_SETS)[2:]))], schema=_SETS)
@@ -153,6 +179,28 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.reshape(-1).view(">u8").astype(np.uint64)
 
 
+def _with_sets(rows: DataFrame, docs: DataFrame, width: int, places: DataFrame | None) -> DataFrame:
+    """Add the packed set of each row's document.
+
+    Only sets are shuffled, not texts, and of documents that aren't wanted hardly any.
+    """
+    if places is None:
+        names, texts = ["doc_id"], docs.select(F.col("doc_id").cast("long"), "text")
+    else:
+        names, texts = ["doc", "twin"], docs.select(id_order().alias("doc"), text_key().alias("twin"), "text")
+        rows = rows.join(places, "doc_id")
+    marks = mark_table(rows.select(F.xxhash64(*names).alias("key")))
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        batch = batch.filter(pa.array(is_marked(marks, batch.column("key").to_numpy().view(np.uint64))))
+        packed = [_pack(tokens) for part in text_slices(batch) for tokens in shingle_sets(part.column("text"), width)]
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(packed, pa.binary())], names=[*names, "packed"])
+    sets = map_batches(texts.withColumn("key", F.xxhash64(*names)), pack, f"{', '.join(f'{c} long' for c in names)}, packed binary")
+    if places is not None:  # rows that repeat both id and text
+        sets = sets.dropDuplicates(names)
+    return rows.join(sets, names)
+
+
 def links_in_groups(docs: DataFrame, members: DataFrame, width: int, percent: int, block_tokens: int = BLOCK_TOKENS,
                     places: DataFrame | None = None) -> DataFrame:
     """Links ``a, b`` that connect all similar documents that share a group.
@@ -161,29 +209,16 @@ def links_in_groups(docs: DataFrame, members: DataFrame, width: int, percent: in
     hold about ``block_tokens`` tokens each. With ``places`` (``doc_id, doc, twin``) the members are
     numbers of rows, whose texts are found by id and text key.
     """
-    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-        packed = [_pack(tokens) for part in text_slices(batch) for tokens in shingle_sets(part.column("text"), width)]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "packed"])
-
     groups = (members.groupBy("group").agg(F.count("*").alias("size"), F.sum("n").alias("tokens"), F.min("doc_id").alias("anchor"))
               .filter("size > 1").withColumn("blocks", F.ceil(F.col("tokens") / block_tokens)).drop("tokens", "size"))
     members = settle(members.join(groups, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
-    wanted = members.select("doc_id").distinct()
-    if places is None:
-        texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    else:
-        rows = docs.select(id_order().alias("doc"), text_key().alias("twin"), "text")
-        texts = rows.join(places.join(wanted, "doc_id"), ["doc", "twin"]).select("doc_id", "text")
-    sets = map_batches(texts, pack, "doc_id long, packed binary")
-    if places is not None:  # rows that repeat both id and text
-        sets = sets.dropDuplicates(["doc_id"])
     yes, no = F.lit(True), F.lit(False)
 
     def everywhere(but_own: Column) -> Column:
         return F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != F.col("block")) | ~but_own))
     own_block = members.select("group", "block", "doc_id", yes.alias("asks"), yes.alias("holds"))
     anchors = members.filter("blocks > 1 AND doc_id = anchor").select("group", everywhere(yes).alias("block"), "doc_id", yes.alias("asks"), yes.alias("holds"))
-    found = settle(_search_groups(own_block.unionByName(anchors).join(sets, "doc_id"), width, percent))
+    found = settle(_search_groups(_with_sets(own_block.unionByName(anchors), docs, width, places), width, percent))
     split = members.filter("blocks > 1")
     if split.isEmpty():
         return found.select("a", "b")
@@ -192,7 +227,7 @@ def links_in_groups(docs: DataFrame, members: DataFrame, width: int, percent: in
     apart = split.filter("doc_id <> anchor").join(reached, ["group", "doc_id"], "left_anti")
     visits = apart.select("group", everywhere(yes).alias("block"), "doc_id", yes.alias("asks"), no.alias("holds"))
     hosts = split.join(apart.select("group").distinct(), "group", "left_semi").select("group", "block", "doc_id", no.alias("asks"), yes.alias("holds"))
-    more = _search_groups(visits.unionByName(hosts).join(sets, "doc_id"), width, percent)
+    more = _search_groups(_with_sets(visits.unionByName(hosts), docs, width, places), width, percent)
     return found.select("a", "b").unionByName(more.select("a", "b"))
 
 
@@ -214,8 +249,9 @@ def shared_groups(sets: DataFrame, percent: int) -> DataFrame:
     these are less than half of ``spare``; one shared token is then left.
     """
     tokens = sets.filter("doc_id IS NOT NULL").select("doc_id", F.explode("first").alias("token"))
-    lists = tokens.groupBy("token").agg(F.min("doc_id").alias("group"), F.count("*").alias("length")).filter("length > 1").drop("length")
-    shared = settle(tokens.join(lists, "token").groupBy("doc_id", "group").agg(F.count("*").alias("hits")))
+    holders = Window.partitionBy("token")
+    lists = tokens.select("doc_id", F.min("doc_id").over(holders).alias("group"), F.count("*").over(holders).alias("length")).filter("length > 1")
+    shared = settle(lists.groupBy("doc_id", "group").agg(F.count("*").alias("hits")))
     sizes = sets.filter("size(first) > 0").groupBy("doc_id").agg(F.min("n").alias("least"), F.max("n").alias("n"))
     sizes = sizes.withColumn("spare", 1 + F.floor(F.ceil(F.col("least") * percent / 100) * min(100 - percent, MAX_SPARE_PERCENT) / 100)).drop("least")
     by_doc = Window.partitionBy("doc_id")
@@ -231,7 +267,8 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, block_tokens: int =
     without words is a node by itself. Missing ids come last. With ``link_ids`` the rows of an id are linked.
     """
     source = docs.select(F.col("doc_id").cast("long"), text_key().alias("twin"), "text")
-    sets = map_batches(source, lambda b: _describe(b, width, percent), "doc_id long, twin long, n long, key1 long, key2 long, first array<long>")
+    common = common_tokens(source.select("text"), width)
+    sets = map_batches(source, lambda b: _describe(b, width, percent, common), "doc_id long, twin long, n long, key1 long, key2 long, first array<long>")
     sets = sets.withColumn("row", F.monotonically_increasing_id())
     sets = checkpoint(sets.withColumn("key1", F.when(F.col("n") == 0, F.col("row")).otherwise(F.col("key1"))))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "twin")

@@ -250,6 +250,19 @@ def test_join_equals_brute_force(spark, block_tokens, percent):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == _components(texts, percent)
 
 
+def test_words_that_all_texts_share_make_no_groups(spark, monkeypatch):
+    sizes, search = [], jaccard_join.links_in_groups
+
+    def counted(docs, members, *rest):
+        sizes.append(members.count())
+        return search(docs, members, *rest)
+    monkeypatch.setattr(jaccard_join, "links_in_groups", counted)
+    shared = [f"s{i}" for i in range(60)]
+    texts = [" ".join(shared + [f"own{d}of{i}" for i in range(60)]) for d in range(200)]
+    found = jaccard_join.similar_components(documents(spark, list(enumerate(texts))))
+    assert found.filter("component_id = doc_id").count() == 200 and sizes == [0]
+
+
 def test_join_follows_all_texts_of_an_id(spark):
     first, second, third = (" ".join(f"{w}{i}" for i in range(50)) for w in "abc")
     rows = [(1, first), (2, first), (2, second), (2, None), (3, second + " more"), (4, third), (None, third + " more"), (None, "alone")]
