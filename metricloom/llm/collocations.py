@@ -5,13 +5,18 @@ runs; one after another adds only the states beyond those it shares with the run
 carries its count as weight. The automata are cut into ranges of prefixes that hold about equally
 many runs, so even a very common phrase start is spread over tasks. For each range the
 automata of all shards are united and weights of equal runs added; the weight of a prefix is the
-sum below it. Words that are too rare for any phrase end a run before the automata are built.
+sum below it. The ranges are counted in several passes over the texts, so that only a part of all automata
+is on disk at a time. Words that are too rare for any phrase end a run before the automata are built.
 
 A phrase is then composed with the counts of its parts by joins on their labels.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,9 +32,11 @@ MIN_COUNT = 30
 TOP_PHRASES = 2000
 UNDETERMINED = "und"
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
+SHARD_RUNS = 500_000
 RANGES = 64
-RANGE_WORDS = 16_000_000
+RANGE_WORDS = 4_000_000
+PASSES = 4
 SAMPLED_WORDS = 2_000_000
 
 _ENDS_PIECE = np.zeros(256, bool)
@@ -52,10 +59,14 @@ class _Slice:
         self.goes_on = np.zeros(len(doc), bool)
         self.goes_on[:-1] = (doc[1:] == doc[:-1]) & (piece[1:] == piece[:-1])
 
-    def runs(self, marks: np.ndarray) -> np.ndarray:
-        """The labels of the run that starts at each marked word, 0 after its end."""
+    def runs(self, marks: np.ndarray, least: int = 0, most: int = 0xFFFF) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the run that starts at each marked word, 0 after its end, and its language.
+
+        Only words whose labels begin with 16 bits from ``least`` to ``most`` start a run.
+        """
         known = is_marked(marks, self.labels)
-        here, more = np.flatnonzero(known), known.copy()
+        begins = self.labels >> np.uint64(48)
+        here = np.flatnonzero(known & (begins >= least) & (begins <= most))
         out = np.zeros((len(here), LENGTH), np.uint64)
         out[:, 0] = self.labels[here]
         goes_on, labels = np.append(self.goes_on, np.zeros(LENGTH, bool)), np.append(self.labels, np.zeros(LENGTH, np.uint64))
@@ -64,7 +75,7 @@ class _Slice:
         for d in range(1, LENGTH):
             more &= goes_on[here + d - 1] & known[here + d]
             out[more, d] = labels[here + d][more]
-        return out
+        return out, self.lang[here]
 
 
 def _places(labels: np.ndarray) -> np.ndarray:
@@ -126,7 +137,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 def _borders(docs: DataFrame, marks: np.ndarray, words: int, ranges: int) -> np.ndarray:
     """Prefixes that part the runs into about equal ranges, judged by a sample of documents."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        places = [_places(_Slice(part).runs(marks))[::8] for part in text_slices(batch, limit=SLICE_BYTES)]
+        places = [_places(_Slice(part).runs(marks)[0])[::8] for part in text_slices(batch, limit=SLICE_BYTES)]
         # Halved, so that they stay in order as signed numbers.
         return pa.RecordBatch.from_arrays([pa.array((np.concatenate(places) >> np.uint64(1)).view(np.int64))], ["place"])
     share = min(1.0, SAMPLED_WORDS / max(words, 1))
@@ -135,32 +146,43 @@ def _borders(docs: DataFrame, marks: np.ndarray, words: int, ranges: int) -> np.
     return np.unique(np.array(cuts or [], np.uint64)) << np.uint64(1)
 
 
-def _shard_automata(docs: DataFrame, marks: np.ndarray, borders: np.ndarray) -> DataFrame:
-    """One automaton for each shard of texts and range of prefixes."""
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        rows = []
-        for part in text_slices(batch, limit=SLICE_BYTES):
-            words = _Slice(part)
-            runs = words.runs(marks)
-            if not len(runs):
-                continue
-            labels, first = np.unique(words.labels, return_index=True)
-            labels, langs = np.append(np.uint64(0), labels), np.append(np.uint64(0), words.lang[first])
-            ids, counts = _sorted_sums(np.searchsorted(labels, runs).astype(np.uint64), np.ones(len(runs), np.int64))
-            of = np.searchsorted(borders, _places(labels[ids]), side="right")
-            order = np.argsort(of, kind="stable")
-            cuts = np.flatnonzero(np.diff(of[order], prepend=-1))
-            for piece in np.split(order, cuts[1:]):
-                rows.append((int(of[piece[0]]), *_automaton(ids[piece], counts[piece], labels, langs)))
-        if not rows:
-            return None
+def _shard_automata(docs: DataFrame, marks: np.ndarray, borders: np.ndarray, first: int, last: int) -> DataFrame:
+    """One automaton for each shard of texts and range of prefixes from ``first`` to before ``last``."""
+    least = int(borders[first - 1]) >> 48 if first else 0
+    most = int(borders[last - 1]) >> 48 if last <= len(borders) else 0xFFFF
+
+    def build(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        runs, langs, of = (np.concatenate(c) for c in zip(*held))
+        labels, at = np.unique(runs, return_index=True)
+        langs, rows = langs[at // LENGTH], []
+        order = np.argsort(of, kind="stable")
+        cuts = np.flatnonzero(np.diff(of[order], prepend=-1))
+        for piece in np.split(order, cuts[1:]):
+            ids, counts = _sorted_sums(np.searchsorted(labels, runs[piece]).astype(np.uint64), np.ones(len(piece), np.int64))
+            rows.append((int(of[piece[0]]), *_automaton(ids, counts, labels, langs)))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for part in text_slices(batch, limit=SLICE_BYTES):
+                runs, langs = _Slice(part).runs(marks, least, most)
+                of = np.searchsorted(borders, _places(runs), side="right")
+                mine = (of >= first) & (of < last)
+                if mine.any():
+                    held.append((runs[mine], langs[mine], of[mine]))
+                    size += len(held[-1][0])
+                if size >= SHARD_RUNS:
+                    yield build(held)
+                    held, size = [], 0
+        if held:
+            yield build(held)
     names = ["range", "labels", "langs", "shared", "arcs", "counts"]
-    return map_batches(docs, run, "`range` long, labels binary, langs binary, shared binary, arcs binary, counts binary")
+    return docs.mapInArrow(run, "`range` long, labels binary, langs binary, shared binary, arcs binary, counts binary")
 
 
 def _united(automata: DataFrame, borders: np.ndarray, min_count: int) -> DataFrame:
-    """Runs of all lengths with their counts, from the united automata of each range.
+    """Runs of all lengths that may be frequent, with their counts in each range, from its united automata.
 
     A prefix that a border cuts has only a part of its count in a range; such parts are all kept.
     """
@@ -185,8 +207,15 @@ def _united(automata: DataFrame, borders: np.ndarray, min_count: int) -> DataFra
             phrase[:, d + 1:] = 0
             found.append((lang_of[runs[first[keep], 0].astype(np.int64)].view(np.int64), *phrase.T.astype(np.int64), n[keep]))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], ["lang", *_LABELS, "n"])
-    rows = automata.groupBy("range").applyInArrow(run, f"lang long, {', '.join(f'{c} long' for c in _LABELS)}, n long")
-    return rows.groupBy("lang", *_LABELS).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    return automata.groupBy("range").applyInArrow(run, f"lang long, {', '.join(f'{c} long' for c in _LABELS)}, n long")
+
+
+def _run_counts(docs: DataFrame, marks: np.ndarray, borders: np.ndarray, min_count: int) -> DataFrame:
+    """Frequent runs of all lengths: ``lang, *labels, n``. The automata of a pass are gone before the next one begins."""
+    cuts = [(len(borders) + 1) * i // PASSES for i in range(PASSES + 1)]
+    passes = [settle(_united(_shard_automata(docs, marks, borders, first, last), borders, min_count)) for first, last in pairwise(cuts) if first < last]
+    rows = reduce(DataFrame.unionByName, passes)
+    return settle(rows.groupBy("lang", *_LABELS).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
 
 
 def _parts(first: int, last: int) -> list[Column]:
@@ -261,7 +290,7 @@ def phrase_collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int =
     total = words.agg(F.sum("n")).first()[0] or 0
     ranges = max(RANGES, total // RANGE_WORDS)
     borders = _borders(docs, marks, total, ranges)
-    counts = settle(_united(_shard_automata(docs, marks, borders), borders, min_count))
+    counts = _run_counts(docs, marks, borders, min_count)
     ranked = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc())
     # Ties at the end stay until their words are known.
     best = settle(_scored(counts).withColumn("turn", F.rank().over(ranked)).filter(F.col("turn") <= top))

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metricloom.llm import collocations, decontamination, divergence
 
@@ -127,6 +129,21 @@ def test_phrase_counts_do_not_depend_on_ranges(docs, monkeypatch):
     assert count() == few
 
 
+def test_phrase_counts_do_not_depend_on_passes(docs, monkeypatch):
+    count = lambda: {tuple(r) for r in collocations.phrase_collocations(docs, 15, 50).collect()}
+    several = count()
+    monkeypatch.setattr(collocations, "PASSES", 1)
+    monkeypatch.setattr(collocations, "SHARD_RUNS", 300)
+    assert count() == several
+
+
+def test_a_pass_builds_only_its_own_automata(docs):
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    marks, borders = np.full(1 << 21, 255, np.uint8), np.array([1 << 62, 2 << 62, 3 << 62], np.uint64)
+    made = [{r.range for r in collocations._shard_automata(texts, marks, borders, i, i + 2).select("range").collect()} for i in (0, 2)]
+    assert made == [{0, 1}, {2, 3}]
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.filter("doc_id < 0"), spark.createDataFrame([(1, "new york city hall")], "item_id long, text string")
     assert divergence.source_divergence(none).count() == 0
