@@ -12,6 +12,8 @@ from metricloom.session import output_root
 from metricloom.sources.files import write_run
 from metricloom.sources.tables import read_table
 
+TASK_ROWS = 500_000
+
 
 def order_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each app order with the user's latest visit before it, and a report per channel and device; return the orders.
@@ -54,11 +56,14 @@ def conversion_drops(spark: SparkSession, data_dir: str, history_days: int = 28,
     """
     rows = app_event_rows(spark, data_dir, ["event_time", "user_id", "event", "platform", "app_version", "city_id"]).filter(
         "user_id IS NOT NULL AND event IS NOT NULL AND event_time IS NOT NULL")
-    users = rows.groupBy(F.to_date("event_time").alias("day"), "user_id", "platform", "app_version", "city_id").agg(F.max(F.col("event") == "order").alias("bought"))
+    # All events of a user's day meet in one task, and tasks grow in number, not in size.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), app_event_rows(spark, data_dir, ["event_time"]).count() // TASK_ROWS)
+    rows = rows.withColumn("day", F.to_date("event_time")).drop("event_time").repartition(tasks, "day", "user_id")
+    users = rows.groupBy("day", "user_id", "platform", "app_version", "city_id").agg(F.max(F.col("event") == "order").alias("bought"))
     levels = {"all": F.lit("all"), "platform": F.col("platform"), "app_version": F.col("app_version"), "city": F.col("city_id").cast("string")}
     level = F.inline(F.array(*[F.struct(F.lit(name).alias("level"), value.alias("value")) for name, value in levels.items()]))
-    days = users.select("day", "user_id", "bought", level).groupBy("level", "value", "day").agg(
-        F.count_distinct("user_id").alias("users"), F.count_distinct(F.when(F.col("bought"), F.col("user_id"))).alias("buyers"))
+    once = users.select("day", "user_id", "bought", level).groupBy("level", "value", "day", "user_id").agg(F.max("bought").alias("bought"))
+    days = once.groupBy("level", "value", "day").agg(F.count("*").alias("users"), F.count_if("bought").alias("buyers"))
     before = Window.partitionBy("level", "value").orderBy(F.unix_date("day")).rangeBetween(-history_days, -1)
     expected = F.sum("buyers").over(before) / F.sum("users").over(before)
     days = days.withColumn("conversion", F.col("buyers") / F.col("users")).withColumn("expected", expected)

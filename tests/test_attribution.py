@@ -50,6 +50,18 @@ def test_a_fall_in_conversion_is_found_where_it_lies(spark, tmp_path):
     assert got["all", "all", 1].expected is None
 
 
+def test_more_events_make_more_tasks(spark, tmp_path, monkeypatch, capsys):
+    rows = [(i, i % 50, dt.datetime(2024, 1, 1 + i % 9), "order" if i % 7 == 0 else "menu", "web", "1", None) for i in range(2000)]
+    spark.createDataFrame(rows, "event_id long, user_id long, event_time timestamp_ntz, event string, platform string, app_version string, city_id int").write.parquet(
+        str(tmp_path / "app_events.parquet"))
+    whole = attribution.conversion_drops(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(attribution, "TASK_ROWS", 100)
+    many = attribution.conversion_drops(spark, str(tmp_path))
+    many.explain()
+    assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {tuple(r) for r in many.collect()} == {tuple(r) for r in whole}
+
+
 def test_persons_are_chains_of_accounts(spark, tmp_path):
     # Made-up accounts.
     rows = [(5, " A@x.example", "+1 (23)"), (3, "b@x.example", "123"), (9, "B@X.example ", None), (4, " ", "ext."), (6, None, "---"), (7, "123", None)]
