@@ -14,6 +14,7 @@ from metricloom.session import checkpoint
 LAST = 2**63 - 1
 
 OUTPUT_BYTES = 8_000_000
+PART_BYTES = 4_000_000
 
 
 def id_order(name: str = "doc_id") -> Column:
@@ -45,13 +46,24 @@ def settle(df: DataFrame) -> DataFrame:
     return done
 
 
-def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply a function of one Arrow batch to all batches."""
+def spare_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on a task's batches, then let Arrow return the memory behind them, which a worker would keep for its next task."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
+def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
+                part_bytes: int | None = None) -> DataFrame:
+    """Apply a function of one Arrow batch to all batches, or to parts of them of about ``part_bytes``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = each(batch)
-            if out is not None:
-                yield out
+        for batch in spare_memory(batches):
+            rows = max(1, batch.num_rows)
+            step = rows if part_bytes is None else max(1, rows * part_bytes // max(part_bytes, batch.nbytes))
+            for at in range(0, rows, step):
+                out = each(batch.slice(at, step))
+                if out is not None:
+                    yield out
+            del batch, out
     return df.mapInArrow(run, schema)
 
 

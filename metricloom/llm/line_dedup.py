@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import id_order, map_batches, text_key
+from metricloom.llm.frames import PART_BYTES, id_order, map_batches, text_key
 from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
 
@@ -114,7 +114,7 @@ def line_bitmaps(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     rows with the same id never take lines from each other.
     """
     source = docs.select(id_order().alias("doc"), text_key().alias("twin"), "text")
-    keys = map_batches(source, lambda b: _line_keys(b, min_chars), "key1 long, key2 long, doc long, twin long, line int")
+    keys = map_batches(source, lambda b: _line_keys(b, min_chars), "key1 long, key2 long, doc long, twin long, line int", PART_BYTES)
     order = ["key1", "key2", "doc", "twin", "line"]
     found = checkpoint(keys.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_repeats, keys.schema))
     first = (found.filter("line = -1").groupBy("key1", "key2").agg(F.min("doc").alias("first")))
@@ -145,10 +145,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> Data
 
     def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t if t is None or b is None else "\n".join(kept_lines(t, b)[0])
-                 for t, b in zip(batch.column("text").to_pylist(), batch.column("bitmap").to_pylist())]
+                 for t, b in zip(batch.column("row").field("text").to_pylist(), batch.column("bitmap").to_pylist())]
         return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "clean"])
     row = joined.schema["row"].dataType.simpleString()
-    out = map_batches(joined.select("row", "text", "bitmap"), apply, f"row {row}, clean string")
+    out = map_batches(joined.select("row", "bitmap"), apply, f"row {row}, clean string", PART_BYTES)
     new = {"text": F.col("clean"), "n_chars": F.coalesce(F.length("clean"), F.lit(0)).cast("long")}
     return out.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
@@ -168,7 +168,7 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(dropped, pa.int64()), pa.array(digests)],
             names=["doc_id", "n_lines", "n_dropped", "kept_sha256"])
-    return map_batches(joined, digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
+    return map_batches(joined, digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string", PART_BYTES)
 
 
 # The same report in plain SQL. Lines are compared by their keys in full.

@@ -20,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import rows_in_batches
+from metricloom.llm.frames import rows_in_batches, spare_memory
 from metricloom.llm.tokens import END_ID, encoder, read_vocabulary
+from metricloom.llm.words import text_slices
 from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
 
@@ -96,12 +97,12 @@ def document_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str |
         end = np.uint32(END_ID).tobytes()
 
         def rows() -> Iterator[tuple]:
-            for batch in batches:
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for part in (p for b in spare_memory(batches) for p in text_slices(b)):
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = memoryview(encode(text or "") + end)
                     for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                        part = ids[4 * start:4 * (start + length)]
-                        yield doc, piece, start, length, zlib.crc32(part), task, seen[length], bytes(part) if keep_ids else None
+                        own = ids[4 * start:4 * (start + length)]
+                        yield doc, piece, start, length, zlib.crc32(own), task, seen[length], bytes(own) if keep_ids else None
                         seen[length] += 1
         return rows_in_batches(rows(), _PIECES, lambda r: len(r[7] or b""))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -118,7 +119,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     starts = (plan[:, 0] << _RANK_BITS) + plan[:, 1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in spare_memory(batches):
             key = (batch.column("length").to_numpy() << _RANK_BITS) + batch.column("rank").to_numpy()
             at = np.searchsorted(starts, key, side="right") - 1
             sequence = plan[at, 3] + key - starts[at]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import map_batches
+from metricloom.llm.frames import PART_BYTES, map_batches
 from metricloom.llm.samples import labelled_texts
 from metricloom.llm.words import Words, mix, shingle_hashes, split_words, text_slices
 from metricloom.sources.tables import read_table
@@ -165,12 +165,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     the fixed rules; a missing text has no words. Others are kept from probability 0.2 on, as a
     good text lost costs more than a poor one kept.
     """
-    source = docs.select(F.struct("*").alias("row"), "text")
+    source = docs.select(F.struct("*").alias("row"))
     names = ["row", *COUNTS, "base_failed", "probability", "kept"]
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts: list[list[np.ndarray]] = []
-        for part in text_slices(batch):
+        texts = pa.RecordBatch.from_arrays([batch.column("row").field("text")], names=["text"])
+        for part in text_slices(texts):
             words = split_words(part.column("text"))
             counts = text_counts(words)
             failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
@@ -180,8 +181,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column("row"), *columns], names=names)
     row = source.schema["row"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    return (source.mapInArrow(lambda batches: (score(b) for b in batches if b.num_rows),
-                              f"row {row}, {counts}, base_failed boolean, probability double, kept boolean"))
+    return map_batches(source, lambda b: score(b) if b.num_rows else None,
+                       f"row {row}, {counts}, base_failed boolean, probability double, kept boolean", PART_BYTES)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

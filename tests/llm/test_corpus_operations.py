@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from metricloom.llm import (chat, chat_report, fingerprints, jaccard_join, language, line_dedup, mixing, packing, quality, rans,
                             tokens, toxicity)
+from metricloom.llm.frames import map_batches
 from metricloom.llm.samples import held_out
 from metricloom.llm.words import split_words
 from metricloom.sources.tables import read_table
@@ -75,6 +76,12 @@ def test_odd_and_empty_tables(spark, odd, empty, name):
     assert run(empty).count() == 0
 
 
+def test_large_batches_are_cut(spark):
+    docs = documents(spark, [(i, "x" * 1000) for i in range(400)]).select("doc_id", "text").coalesce(1)
+    sizes = map_batches(docs, lambda b: pa.RecordBatch.from_pydict({"n": [b.num_rows]}), "n long", part_bytes=50_000).collect()
+    assert sum(r.n for r in sizes) == 400 and max(r.n for r in sizes) <= 50
+
+
 def test_line_dedup_matches_sql(spark, sf001):
     assert_same(line_dedup.line_dedup_report(spark, sf001), sf001, line_dedup.LINE_DEDUP_REPORT_SQL)
 
