@@ -2,7 +2,7 @@
 
 A known word counts with the logarithm of its share in each language. An unknown word takes the
 mean over its runs of four letters that were seen in training, else of three, two or one. The
-tables come from a bounded sample of documents whose language is known.
+tables come from all documents whose language is known.
 """
 
 from __future__ import annotations
@@ -15,16 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import map_batches
-from metricloom.llm.samples import held_out, smallest_hashes
+from metricloom.llm.frames import map_batches, spare_memory
+from metricloom.llm.samples import held_out
 from metricloom.llm.words import Words, mix, split_words, text_slices
+from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
 
 UNKNOWN = "und"
-SAMPLE_PER_LANGUAGE = 500
 ENTRIES_PER_LANGUAGE = 50_000
 RUN_LENGTHS = (4, 3, 2, 1)
 
+_HELD_KEYS = 1_500_000
 _SLOTS = 20
 _CERTAIN_WORDS = 20
 
@@ -122,37 +123,59 @@ class LanguageModel:
             total[:, i] += np.bincount(text, self.logs[row, i], len(total))
 
 
-def _sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` texts of each language, by the smallest hash of the id."""
-    known = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang").distinct()
-    return docs.select("doc_id", "text").join(F.broadcast(smallest_hashes(known, "lang", per_language)), "doc_id")
+def _add_up(kinds: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of kind and key with the sum of its counts."""
+    _, at, place = np.unique(keys + kinds.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
+    return kinds[at], keys[at], np.bincount(place, counts, len(at)).astype(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            words = split_words(batch.column("text").slice(i, 1), lower=True)
-            _, start, end = bare_words(words)
-            found = [(0, words.span_hashes(start, end)), *((n, letter_runs(words, start, end, n)[0]) for n in RUN_LENGTHS)]
-            for kind, hashes in found:
-                keys, counts = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column("lang")[i].as_py()] * len(keys), pa.string()), pa.array([kind] * len(keys), pa.int32()),
-                     pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "kind", "key", "n"])
+    """Counts of words (kind 0) and of letter runs (their length), summed over as many texts as memory allows."""
+    languages: list[str] = []
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def summed() -> pa.RecordBatch:
+        kinds, keys, counts = _add_up(*(np.concatenate(c) for c in zip(*held)))
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(languages, pa.string()).take(pa.array(kinds // 8)), pa.array((kinds % 8).astype(np.int32)),
+                                           pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "kind", "key", "n"])
+    for part in (p for b in spare_memory(batches) for p in text_slices(b)):
+        words = split_words(part.column("text"), lower=True)
+        text, start, end = bare_words(words)
+        names = part.column("lang").to_pylist()
+        languages += sorted(set(names) - set(languages))
+        spoken = 8 * np.array([languages.index(x) for x in names])[text]
+        hashes = words.span_hashes(start, end)
+        # Runs are taken from each distinct word once and count as often as the word.
+        _, at, n = np.unique(hashes + spoken.astype(np.uint64), return_index=True, return_counts=True)
+        held.append((spoken[at], hashes[at], n))
+        for length in RUN_LENGTHS:
+            runs, word = letter_runs(words, start[at], end[at], length)
+            held.append(_add_up(spoken[at][word] + length, runs, n[word]))
+        if sum(len(h[0]) for h in held) > _HELD_KEYS:
+            yield summed()
+    if held:
+        yield summed()
 
 
-def fit_language(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, entries_per_language: int = ENTRIES_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of up to ``per_language`` documents of each language.
+def fit_language(docs: DataFrame, entries_per_language: int = ENTRIES_PER_LANGUAGE) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of all documents whose language is known.
 
     Of the words and runs that occur at least twice, each language's ``entries_per_language`` most frequent ones are kept.
     """
-    counts = _sample(docs, per_language).mapInArrow(_count, "lang string, kind int, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
+    counts = checkpoint(docs.filter("lang IS NOT NULL").select("text", "lang").mapInArrow(_count, "lang string, kind int, key long, n long")
+                        .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")))
     sizes = {(r.lang, r.kind): r.n for r in counts.groupBy("lang", "kind").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in sizes})
+    # How many entries have each count tells from which count on a language's entries need to be ranked.
+    more = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    least = (counts.groupBy("lang", "n").agg(F.count("*").alias("entries")).withColumn("more", F.coalesce(F.sum("entries").over(more), F.lit(0)))
+             .filter(F.col("more") < entries_per_language).groupBy("lang").agg(F.min("n").alias("least")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "kind", "key"))
-    entries = (counts.withColumn("place", place).groupBy("kind", "key").agg(F.sum("n").alias("total"), F.min("place").alias("place"),
-               F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-               .filter(F.col("total") >= 2).filter(F.col("place") <= entries_per_language))
+    top = (counts.join(F.broadcast(least), "lang").filter("n >= least").withColumn("place", place)
+           .filter(F.col("place") <= entries_per_language).select("kind", "key").distinct())
+    entries = (counts.join(top, ["kind", "key"]).groupBy("kind", "key")
+               .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).filter("total >= 2"))
     rows = entries.select("kind", "key", *[F.coalesce(F.col("by")[lang], F.lit(0)).alias(f"n{i}") for i, lang in enumerate(languages)]).toArrow()
     kind = rows.column("kind").to_numpy()
     keys = rows.column("key").to_numpy().view(np.uint64)

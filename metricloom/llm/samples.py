@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples of labelled documents for the small models that are trained here."""
+"""Labelled documents for the small models that are trained here: all of them, or bounded, repeatable samples."""
 
 from __future__ import annotations
 
@@ -25,12 +25,16 @@ def smallest_hashes(ids: DataFrame, by: str, limit: int) -> DataFrame:
     return low.select("doc_id", by, turn.alias("_turn")).filter(F.col("_turn") <= limit).drop("_turn")
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label``, passing over rows without an id or label; of repeated labels the largest counts."""
+    return (labels.select("doc_id", F.col(label).alias("label")).filter("doc_id IS NOT NULL AND label IS NOT NULL")
+            .groupBy("doc_id").agg(F.max("label").alias("label")))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
     """``doc_id, text, label`` of up to ``per_label`` documents for each value of a label.
 
-    The documents with the smallest hash of their id are taken, so the sample is the same in each
-    run. Rows without an id or label are passed over; of repeated labels the largest counts.
+    The documents with the smallest hash of their id are taken, so the sample is the same in each run.
     """
-    known = (labels.select("doc_id", F.col(label).alias("label")).filter("doc_id IS NOT NULL AND label IS NOT NULL")
-             .groupBy("doc_id").agg(F.max("label").alias("label")))
+    known = known_labels(labels, label)
     return docs.select("doc_id", "text").join(F.broadcast(smallest_hashes(known, "label", per_label)), "doc_id")

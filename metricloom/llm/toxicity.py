@@ -1,16 +1,18 @@
 """Toxicity of whole texts by a small convolutional classifier over hashed words.
 
 Words are embedded by their hash; filters one, two and three words wide run over the text, and
-the strongest answer of each filter decides. The network is trained in numpy on a bounded sample
-of labelled texts. Words of fewer than three sample texts share the zero vector, so that names and
-typing errors can't be learned by heart.
+the strongest answer of each filter decides. The network learns from all labelled texts: they are dealt
+into shards, each shard improves the same network, and the means of what they found are the next
+one. Words of fewer than three texts share the zero vector, so that names and typing errors can't
+be learned by heart.
 
 The score is calibrated by language, as detected from the text: 0.7 is the point that separates
-toxic from other sample texts of that language. Nothing but the text goes into a score.
+toxic from other labelled texts of that language. Nothing but the text goes into a score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,23 +20,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import map_batches
+from metricloom.llm.frames import PART_BYTES, map_batches
 from metricloom.llm.language import LanguageModel, bare_words, fit_language
-from metricloom.llm.samples import held_out, labelled_texts
+from metricloom.llm.samples import held_out, known_labels
 from metricloom.llm.words import Words, split_words, text_slices
+from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
 
 THRESHOLD = 0.7
-SAMPLE_PER_LABEL = 1500
 MIN_TEXTS = 3
+VOCABULARY = 50_000
+SHARD_TEXTS = 4000
 
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 SIZE = 8
-EPOCHS = 30
+ROUNDS = 3
+EPOCHS = 10
 HIDDEN_WORDS = 0.3
 
 _FEW = 10
+_STEPS = 256
 
 
 @dataclass
@@ -99,35 +105,19 @@ def _bare(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.span_hashes(start, end), np.searchsorted(text, np.arange(len(words.counts) + 1))
 
 
-def _sample_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows = []
-    for i in range(batch.num_rows):
-        words = split_words(batch.column("text").slice(i, 1), lower=True)
-        rows.append(_bare(words)[0].tobytes())
-    return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(rows, pa.binary()),
-                                       batch.column("text")], names=["doc_id", "label", "words", "text"])
-
-
-def _lean(toxic_seen: np.ndarray, seen: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _lean(toxic_seen: np.ndarray, seen: np.ndarray, toxic: int, n: int) -> np.ndarray:
     """How far a word's share of toxic texts is from what chance gives, in units of two deviations."""
-    toxic, n = max(1.0, float(labels.sum())), len(labels)
+    toxic, clean = max(1, toxic), max(1, n - toxic)
     share = seen / n
-    apart = toxic_seen / toxic - (seen - toxic_seen) / max(1.0, n - toxic)
-    return np.clip(apart / np.sqrt(share * (1 - share) * (1 / toxic + 1 / max(1.0, n - toxic)) + 1e-6) / 2, -5, 5)
-
+    apart = toxic_seen / toxic - (seen - toxic_seen) / clean
+    return np.clip(apart / np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean) + 1e-6) / 2, -5, 5)
 
-def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, seed: int = 0) -> ToxicityModel:
-    """Train on the word hashes of labelled texts by Adam steps over small batches.
 
-    One number of each word's vector starts from how often toxic texts hold it, which a small
-    sample needs; some words are hidden in each step, so that no text hangs on one word.
-    """
+def new_model(keys: np.ndarray, lean: np.ndarray, seed: int = 0) -> ToxicityModel:
+    """An untrained network. One number of each word's vector starts from how often toxic texts hold the word."""
     rng = np.random.default_rng(seed)
-    distinct = [np.unique(t) for t in texts]
-    keys, word, seen = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
-    toxic_seen = np.bincount(word, np.repeat(labels, [len(d) for d in distinct]), len(keys))
-    often = seen >= MIN_TEXTS
-    keys, lean = (keys[often], _lean(toxic_seen[often], seen[often], labels)) if often.any() else (np.zeros(1, np.uint64), 0.0)
+    order = np.argsort(keys)
+    keys, lean = (keys[order], lean[order]) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1))
     model = ToxicityModel(keys, rng.normal(0, 0.1, (len(keys) + 1, SIZE)).astype(np.float32),
                           {w: rng.normal(0, 0.5, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS},
                           np.append(rng.normal(0, 0.3, len(WIDTHS) * FILTERS), 0.0).astype(np.float32))
@@ -135,13 +125,21 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, see
     model.vectors[0] = 0
     model.filters[1][0, :, 0] = np.eye(SIZE)[0]
     model.output[0] = 1
-    rows = [model.rows(t) for t in texts]
-    weigh = 0.5 / np.maximum(np.where(labels == 1, (labels == 1).mean(), (labels == 0).mean()), 1e-9)
+    return model
+
+
+def improve(model: ToxicityModel, rows: list[np.ndarray], labels: np.ndarray, toxic_share: float, epochs: int, seed: int) -> None:
+    """Train on texts, given as rows of the model's vectors, by Adam steps over small batches.
+
+    Some words are hidden in each step, so that no text hangs on one word.
+    """
+    rng = np.random.default_rng(seed)
+    weigh = 0.5 / np.where(labels == 1, toxic_share, 1 - toxic_share)
     parameters = [model.vectors, *model.filters.values(), model.output]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     step = 0
     for _ in range(epochs):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(rows))
         for batch in np.array_split(order, max(1, len(order) // 32)):
             step += 1
             words = np.concatenate([rows[i] for i in batch])
@@ -164,54 +162,138 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, see
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    return model
 
 
-def separating_point(values: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap that tells the labels apart with the fewest errors, each label weighing the same."""
+def separating_point(values: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The middle of the gap that tells the labels apart with the fewest errors, each label weighing the same.
+
+    ``toxic`` and ``clean`` are the numbers of texts with each value.
+    """
     order = np.argsort(values)
-    values, labels = values[order], labels[order]
-    missed = np.append(0, np.cumsum(labels == 1)) / max(1, (labels == 1).sum())
-    wrong = np.append(0, np.cumsum((labels == 0)[::-1]))[::-1] / max(1, (labels == 0).sum())
+    values, toxic, clean = values[order], toxic[order], clean[order]
+    missed = np.append(0, np.cumsum(toxic)) / max(1, toxic.sum())
+    wrong = np.append(0, np.cumsum(clean[::-1]))[::-1] / max(1, clean.sum())
     edges = np.concatenate([[values[0] - 2], values, [values[-1] + 2]])
     errors = missed + wrong
-    widest = np.where(errors == errors.min(), edges[1:] - edges[:-1], -1).argmax()
+    widest = np.where(errors <= errors.min() + 1e-12, edges[1:] - edges[:-1], -1).argmax()
     return float((edges[widest] + edges[widest + 1]) / 2)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Train on up to ``per_label`` documents of either ``toxic`` label; a fifth of them calibrates.
+def _labelled_words(docs: DataFrame, labels: DataFrame, languages: LanguageModel) -> DataFrame:
+    """``doc_id, label, spoken, words`` of every labelled document: its detected language and the hashes of its words."""
+    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(batch.column("text"), lower=True)
+        hashes, first = _bare(words)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("label"), pa.array(languages.predict(words)[0].astype(np.int32)),
+             pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["doc_id", "label", "spoken", "words"])
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(known_labels(labels, "toxic"), "doc_id")
+    return checkpoint(map_batches(texts.select("doc_id", "text", F.col("label").cast("int")), describe,
+                                  "doc_id long, label int, spoken int, words binary", PART_BYTES))
+
+
+def _texts_with(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For each word, how many texts of a batch hold it, and how many toxic ones."""
+    distinct = [np.unique(np.frombuffer(w, np.uint64)) for w in batch.column("words").to_pylist()]
+    keys, word, seen = np.unique(np.concatenate(distinct or [np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+    toxic = np.bincount(word, np.repeat(batch.column("label").to_numpy() == 1, [len(d) for d in distinct]), len(keys))
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen), pa.array(toxic.astype(np.int64))], names=["key", "n", "toxic"])
+
+
+def _vocabulary(texts: DataFrame, toxic: int, n: int) -> ToxicityModel:
+    """An untrained network for the words that most texts hold."""
+    seen = checkpoint(map_batches(texts, _texts_with, "key long, n long, toxic long").groupBy("key")
+                      .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter(F.col("n") >= MIN_TEXTS))
+    # The least number of texts grows by an eighth at a time until few enough words are left.
+    step = F.floor(F.log("n") * 8)
+    left, least = VOCABULARY, 0
+    for r in seen.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        left -= r["count"]
+        if left < 0:
+            least = r["step"] + 1
+            break
+    words = seen.filter(step >= least).toArrow()
+    count = words.column("n").to_numpy()
+    return new_model(words.column("key").to_numpy().view(np.uint64), _lean(words.column("toxic").to_numpy(), count, toxic, n))
+
+
+def _shard_trainer(model: ToxicityModel, toxic_share: float, epochs: int, seed: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that trains a copy of the network on a shard and returns its numbers in rows of ``SIZE``.
+
+    Rows from 0 on are the vectors of the shard's own words; filters and output layer follow at -1, -2 and so on.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("words", "ascending")])
+        rows = [model.rows(np.frombuffer(w, np.uint64)) for w in table.column("words").to_pylist()]
+        own = np.unique(np.concatenate([[0], *rows]))
+        part = ToxicityModel(model.keys, model.vectors[own], {w: f.copy() for w, f in model.filters.items()}, model.output.copy())
+        improve(part, [np.searchsorted(own, r) for r in rows], table.column("label").to_numpy(), toxic_share, epochs, seed)
+        shared = np.concatenate([*(f.ravel() for f in part.filters.values()), part.output])
+        shared = np.append(shared, np.zeros(-len(shared) % SIZE)).reshape(-1, SIZE)
+        values = np.concatenate([part.vectors, shared]).astype(np.float64)
+        at = np.concatenate([own, -1 - np.arange(len(shared))]).astype(np.int64)
+        return pa.table({"at": at, **{f"v{i}": values[:, i] for i in range(SIZE)}})
+    return run
+
+
+def _trained(model: ToxicityModel, texts: DataFrame, toxic: int, n: int) -> ToxicityModel:
+    """Train on all texts, in shards of about ``SHARD_TEXTS``; after each round the shards' means are the new network."""
+    shards = -(-n // SHARD_TEXTS)
+    dealt = texts.select("doc_id", "label", "words", F.pmod(F.xxhash64("doc_id", "words"), F.lit(shards)).alias("shard"))
+    columns = [f"v{i}" for i in range(SIZE)]
+    for turn in range(ROUNDS):
+        train = _shard_trainer(model, toxic / n, max(1, EPOCHS // shards), turn)
+        found = (dealt.groupBy("shard").applyInArrow(train, ", ".join(["at long", *(f"{c} double" for c in columns)]))
+                 .groupBy("at").agg(*[F.avg(c).alias(c) for c in columns]).toArrow().sort_by("at"))
+        at = found.column("at").to_numpy()
+        values = np.stack([found.column(c).to_numpy() for c in columns], axis=1).astype(np.float32)
+        vectors = model.vectors.copy()
+        vectors[at[at >= 0]] = values[at >= 0]
+        shared, filters, begin = values[at < 0][::-1].ravel(), {}, 0
+        for w, f in model.filters.items():
+            filters[w] = shared[begin:begin + f.size].reshape(f.shape)
+            begin += f.size
+        model = ToxicityModel(model.keys, vectors, filters, shared[begin:begin + len(model.output)])
+    return model
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on all documents with a ``toxic`` label; a fifth of them calibrates.
 
-    A language with fewer than ten sample texts of either label takes the common separating
+    A language with fewer than ten calibrating texts of either label takes the common separating
     point. Without documents of both labels every score is near 0.
     """
-    sample = map_batches(labelled_texts(docs, labels, "toxic", per_label), _sample_rows,
-                         "doc_id long, label int, words binary, text string").toArrow().sort_by("doc_id")
-    y = sample.column("label").to_numpy()
-    texts = [np.frombuffer(w, np.uint64) for w in sample.column("words").to_pylist()]
-    if len(set(y.tolist())) < 2:
-        model = train(texts or [np.zeros(1, np.uint64)], np.zeros(max(1, len(texts))), epochs=0)
+    languages = fit_language(docs)
+    texts = _labelled_words(docs, labels, languages).withColumn("check", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
+    sizes = {(r.check, r.label): r["count"] for r in texts.groupBy("check", "label").count().collect()}
+    if len({label for _, label in sizes}) < 2:
+        model = new_model(np.zeros(0, np.uint64), np.zeros(0))
         model.output[:] = 0
         model.output[-1] = -10
         return model
-    check = np.arange(len(y)) % 5 == 0
-    if (y[check] == 1).sum() < 5 * _FEW:
-        check = np.ones(len(y), bool)
-    fitted = ~check if not check.all() else check
-    model = train([t for t, f in zip(texts, fitted) if f], y[fitted])
-    model.languages = fit_language(docs)
-    value, spoken = np.zeros(len(y)), np.zeros(len(y), int)
-    for i in np.flatnonzero(check):
-        words = split_words(sample.column("text").combine_chunks().slice(int(i), 1), lower=True)
-        rows = model.rows(texts[i])
-        value[i] = model.logits(rows, np.array([0, len(rows)]))[0]
-        spoken[i] = model.languages.predict(words)[0][0]
-    common = separating_point(value[check], y[check])
-    model.cuts = np.full(len(model.languages.languages), common)
+    fitted = check = texts
+    if sizes.get((True, 1), 0) >= 5 * _FEW:
+        fitted, check = texts.filter("NOT check"), texts.filter("check")
+        sizes = {k: n for k, n in sizes.items() if not k[0]}
+    n, toxic = sum(sizes.values()), sum(c for (_, label), c in sizes.items() if label == 1)
+    model = _trained(_vocabulary(fitted, toxic, n), fitted, toxic, n)
+
+    def value(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
+        rows = model.rows(np.concatenate([np.zeros(0, np.uint64), *texts]))
+        found = model.logits(rows, np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)]))
+        return pa.RecordBatch.from_arrays([batch.column("spoken"), batch.column("label"), pa.array(np.round(np.clip(found, -30, 30) * _STEPS).astype(np.int64))],
+                                          names=["spoken", "label", "value"])
+    # Texts are counted by language and value in small steps, so that what is collected doesn't grow with them.
+    found = (map_batches(check, value, "spoken int, label int, value long", PART_BYTES).groupBy("spoken", "value")
+             .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("clean")).toArrow())
+    spoken, values, bad, good = (found.column(c).to_numpy() for c in ("spoken", "value", "toxic", "clean"))
+    model.languages = languages
+    model.cuts = np.full(len(languages.languages), separating_point(values / _STEPS, bad, good))
     for i in range(len(model.cuts)):
-        own = check & (spoken == i)
-        if min((y[own] == 1).sum(), (y[own] == 0).sum()) >= _FEW:
-            model.cuts[i] = separating_point(value[own], y[own])
+        own = spoken == i
+        if min(bad[own].sum(), good[own].sum()) >= _FEW:
+            model.cuts[i] = separating_point(values[own] / _STEPS, bad[own], good[own])
     return model
 
 

@@ -188,6 +188,14 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert (found.predicted[found.toxic == 0] == 0).mean() > 0.97 and (found.predicted[found.toxic == 1] == 1).mean() > 0.6
 
 
+def test_toxicity_learns_from_all_labelled_texts(spark):
+    # Made-up texts: each of 1000 words stands in twelve of them, so a part of the texts would miss words.
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('word', id % 1000, if(id % 2 = 0, ' foul', ' fair')) AS text", "'en' AS lang")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 2 = 0) AS toxic"))
+    assert len(model.keys) == 1002
+    assert (model.score(split_words(pa.array(["foul", "fair"]))) >= toxicity.THRESHOLD).tolist() == [True, False]
+
+
 def _counts(text: str | None) -> tuple[int, ...]:
     found = re.findall(WORD, text or "")
     runs = Counter(zip(found, found[1:], found[2:]))
