@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import map_batches, spare_memory
+from metricloom.llm.frames import map_batches, settle, spare_memory
 from metricloom.llm.samples import held_out
 from metricloom.llm.words import Words, mix, split_words, text_slices
-from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -163,8 +162,8 @@ def fit_language(docs: DataFrame, entries_per_language: int = ENTRIES_PER_LANGUA
 
     Of the words and runs that occur at least twice, each language's ``entries_per_language`` most frequent ones are kept.
     """
-    counts = checkpoint(docs.filter("lang IS NOT NULL").select("text", "lang").mapInArrow(_count, "lang string, kind int, key long, n long")
-                        .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")))
+    counts = settle(docs.filter("lang IS NOT NULL").select("text", "lang").mapInArrow(_count, "lang string, kind int, key long, n long")
+                    .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")))
     sizes = {(r.lang, r.kind): r.n for r in counts.groupBy("lang", "kind").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in sizes})
     # How many entries have each count tells from which count on a language's entries need to be ranked.

@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.frames import PART_BYTES, map_batches
+from metricloom.llm.frames import PART_BYTES, map_batches, settle
 from metricloom.llm.language import LanguageModel, bare_words, fit_language
 from metricloom.llm.samples import held_out, known_labels
 from metricloom.llm.words import Words, split_words, text_slices
-from metricloom.session import checkpoint
 from metricloom.sources.tables import read_table
 
 THRESHOLD = 0.7
@@ -188,8 +187,8 @@ def _labelled_words(docs: DataFrame, labels: DataFrame, languages: LanguageModel
             [batch.column("doc_id"), batch.column("label"), pa.array(languages.predict(words)[0].astype(np.int32)),
              pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["doc_id", "label", "spoken", "words"])
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(known_labels(labels, "toxic"), "doc_id")
-    return checkpoint(map_batches(texts.select("doc_id", "text", F.col("label").cast("int")), describe,
-                                  "doc_id long, label int, spoken int, words binary", PART_BYTES))
+    return settle(map_batches(texts.select("doc_id", "text", F.col("label").cast("int")), describe,
+                              "doc_id long, label int, spoken int, words binary", PART_BYTES))
 
 
 def _texts_with(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -202,7 +201,7 @@ def _texts_with(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _vocabulary(texts: DataFrame, toxic: int, n: int) -> ToxicityModel:
     """An untrained network for the words that most texts hold."""
-    seen = checkpoint(map_batches(texts, _texts_with, "key long, n long, toxic long").groupBy("key")
+    seen = settle(map_batches(texts, _texts_with, "key long, n long, toxic long").groupBy("key")
                       .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter(F.col("n") >= MIN_TEXTS))
     # The least number of texts grows by an eighth at a time until few enough words are left.
     step = F.floor(F.log("n") * 8)
@@ -243,8 +242,8 @@ def _trained(model: ToxicityModel, texts: DataFrame, toxic: int, n: int) -> Toxi
     columns = [f"v{i}" for i in range(SIZE)]
     for turn in range(ROUNDS):
         train = _shard_trainer(model, toxic / n, max(1, EPOCHS // shards), turn)
-        found = (dealt.groupBy("shard").applyInArrow(train, ", ".join(["at long", *(f"{c} double" for c in columns)]))
-                 .groupBy("at").agg(*[F.avg(c).alias(c) for c in columns]).toArrow().sort_by("at"))
+        found = settle(dealt.groupBy("shard").applyInArrow(train, ", ".join(["at long", *(f"{c} double" for c in columns)]))
+                       .groupBy("at").agg(*[F.avg(c).alias(c) for c in columns])).toArrow().sort_by("at")
         at = found.column("at").to_numpy()
         values = np.stack([found.column(c).to_numpy() for c in columns], axis=1).astype(np.float32)
         vectors = model.vectors.copy()
