@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.frames import PART_BYTES, map_batches, settle
 from metricloom.llm.language import LanguageModel, bare_words, fit_language
+from metricloom.llm.marks import is_marked, mark_table
 from metricloom.llm.samples import held_out, known_labels
 from metricloom.llm.words import Words, split_words, text_slices
 from metricloom.sources.tables import read_table
@@ -178,22 +180,21 @@ def separating_point(values: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -
     return float((edges[widest] + edges[widest + 1]) / 2)
 
 
-def _labelled_words(docs: DataFrame, labels: DataFrame, languages: LanguageModel) -> DataFrame:
-    """``doc_id, label, spoken, words`` of every labelled document: its detected language and the hashes of its words."""
-    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_words(batch.column("text"), lower=True)
-        hashes, first = _bare(words)
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("label"), pa.array(languages.predict(words)[0].astype(np.int32)),
-             pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["doc_id", "label", "spoken", "words"])
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(known_labels(labels, "toxic"), "doc_id")
-    return settle(map_batches(texts.select("doc_id", "text", F.col("label").cast("int")), describe,
-                              "doc_id long, label int, spoken int, words binary", PART_BYTES))
+def _likely_labelled(docs: DataFrame, marks: np.ndarray) -> DataFrame:
+    """``doc_id, text`` of all documents whose id is marked: the labelled ones and a few others, which a join drops later.
+
+    Without this, the join with the labels would shuffle the texts of all documents.
+    """
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = is_marked(marks, batch.column("key").to_numpy().view(np.uint64))
+        return batch.select(["doc_id", "text"]).filter(pa.array(found))
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")), keep, "doc_id long, text string")
 
 
 def _texts_with(batch: pa.RecordBatch) -> pa.RecordBatch:
     """For each word, how many texts of a batch hold it, and how many toxic ones."""
-    distinct = [np.unique(np.frombuffer(w, np.uint64)) for w in batch.column("words").to_pylist()]
+    hashes, first = _bare(split_words(batch.column("text"), lower=True))
+    distinct = [np.unique(hashes[a:b]) for a, b in pairwise(first)]
     keys, word, seen = np.unique(np.concatenate(distinct or [np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
     toxic = np.bincount(word, np.repeat(batch.column("label").to_numpy() == 1, [len(d) for d in distinct]), len(keys))
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen), pa.array(toxic.astype(np.int64))], names=["key", "n", "toxic"])
@@ -201,7 +202,7 @@ def _texts_with(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _vocabulary(texts: DataFrame, toxic: int, n: int) -> ToxicityModel:
     """An untrained network for the words that most texts hold."""
-    seen = settle(map_batches(texts, _texts_with, "key long, n long, toxic long").groupBy("key")
+    seen = settle(map_batches(texts, _texts_with, "key long, n long, toxic long", PART_BYTES).groupBy("key")
                       .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter(F.col("n") >= MIN_TEXTS))
     # The least number of texts grows by an eighth at a time until few enough words are left.
     step = F.floor(F.log("n") * 8)
@@ -216,6 +217,16 @@ def _vocabulary(texts: DataFrame, toxic: int, n: int) -> ToxicityModel:
     return new_model(words.column("key").to_numpy().view(np.uint64), _lean(words.column("toxic").to_numpy(), count, toxic, n))
 
 
+def _as_rows(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id, words``: each text as rows of the model's vectors, two bytes a word."""
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, first = _bare(split_words(batch.column("text"), lower=True))
+        found = model.rows(hashes).astype(np.uint16)
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([found[a:b].tobytes() for a, b in pairwise(first)], pa.binary())],
+                                          names=["doc_id", "words"])
+    return map_batches(texts, rows, "doc_id long, words binary", PART_BYTES)
+
+
 def _shard_trainer(model: ToxicityModel, toxic_share: float, epochs: int, seed: int) -> Callable[[pa.Table], pa.Table]:
     """A function that trains a copy of the network on a shard and returns its numbers in rows of ``SIZE``.
 
@@ -223,8 +234,8 @@ def _shard_trainer(model: ToxicityModel, toxic_share: float, epochs: int, seed:
     """
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("words", "ascending")])
-        rows = [model.rows(np.frombuffer(w, np.uint64)) for w in table.column("words").to_pylist()]
-        own = np.unique(np.concatenate([[0], *rows]))
+        rows = [np.frombuffer(w, np.uint16) for w in table.column("words").to_pylist()]
+        own = np.unique(np.concatenate([[0], *rows]).astype(np.int64))
         part = ToxicityModel(model.keys, model.vectors[own], {w: f.copy() for w, f in model.filters.items()}, model.output.copy())
         improve(part, [np.searchsorted(own, r) for r in rows], table.column("label").to_numpy(), toxic_share, epochs, seed)
         shared = np.concatenate([*(f.ravel() for f in part.filters.values()), part.output])
@@ -263,8 +274,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     point. Without documents of both labels every score is near 0.
     """
     languages = fit_language(docs)
-    texts = _labelled_words(docs, labels, languages).withColumn("check", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
-    sizes = {(r.check, r.label): r["count"] for r in texts.groupBy("check", "label").count().collect()}
+    known = known_labels(labels, "toxic").select("doc_id", F.col("label").cast("int").alias("label"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    sizes = {(r.check, r.label): r["count"] for r in texts.join(known, "doc_id").groupBy(calibrates.alias("check"), "label").count().collect()}
     if len({label for _, label in sizes}) < 2:
         model = new_model(np.zeros(0, np.uint64), np.zeros(0))
         model.output[:] = 0
@@ -272,19 +285,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return model
     fitted = check = texts
     if sizes.get((True, 1), 0) >= 5 * _FEW:
-        fitted, check = texts.filter("NOT check"), texts.filter("check")
+        fitted, check = texts.filter(~calibrates), texts.filter(calibrates)
         sizes = {k: n for k, n in sizes.items() if not k[0]}
     n, toxic = sum(sizes.values()), sum(c for (_, label), c in sizes.items() if label == 1)
-    model = _trained(_vocabulary(fitted, toxic, n), fitted, toxic, n)
+    marks = mark_table(known.select(F.xxhash64(F.col("doc_id").cast("long")).alias("key")))
+    fitted, check = _likely_labelled(fitted, marks), _likely_labelled(check, marks)
+    model = _vocabulary(fitted.join(known, "doc_id").select("text", "label"), toxic, n)
+    model = _trained(model, settle(_as_rows(fitted, model).join(known, "doc_id")), toxic, n)
 
     def value(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
-        rows = model.rows(np.concatenate([np.zeros(0, np.uint64), *texts]))
-        found = model.logits(rows, np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)]))
-        return pa.RecordBatch.from_arrays([batch.column("spoken"), batch.column("label"), pa.array(np.round(np.clip(found, -30, 30) * _STEPS).astype(np.int64))],
-                                          names=["spoken", "label", "value"])
+        words = split_words(batch.column("text"), lower=True)
+        hashes, first = _bare(words)
+        found = model.logits(model.rows(hashes), first)
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages.predict(words)[0].astype(np.int32)),
+                                           pa.array(np.round(np.clip(found, -30, 30) * _STEPS).astype(np.int64))], names=["doc_id", "spoken", "value"])
     # Texts are counted by language and value in small steps, so that what is collected doesn't grow with them.
-    found = (map_batches(check, value, "spoken int, label int, value long", PART_BYTES).groupBy("spoken", "value")
+    found = (map_batches(check, value, "doc_id long, spoken int, value long", PART_BYTES).join(known, "doc_id").groupBy("spoken", "value")
              .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("clean")).toArrow())
     spoken, values, bad, good = (found.column(c).to_numpy() for c in ("spoken", "value", "toxic", "clean"))
     model.languages = languages

@@ -13,7 +13,8 @@ import pytest
 import corpus_pipeline
 from metricloom.llm import (chat, chat_report, fingerprints, jaccard_join, language, line_dedup, mixing, packing, quality, rans,
                             tokens, toxicity)
-from metricloom.llm.frames import map_batches
+from metricloom.llm.frames import map_batches, settle
+from metricloom.llm.marks import mark_table
 from metricloom.llm.samples import held_out
 from metricloom.llm.words import split_words
 from metricloom.sources.tables import read_table
@@ -196,6 +197,27 @@ def test_toxicity_learns_from_all_labelled_texts(spark):
     assert (model.score(split_words(pa.array(["foul", "fair"]))) >= toxicity.THRESHOLD).tolist() == [True, False]
 
 
+def test_toxicity_keeps_little_of_the_texts_on_disk(spark, monkeypatch):
+    # Made-up texts of ten words.
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat(repeat('plain ', 9), if(id % 2 = 0, 'foul', 'fair')) AS text", "'en' AS lang")
+    kept = []
+
+    def watched(df):
+        done = settle(df)
+        kept.append(sum(done.selectExpr(f"sum(length({name}))").first()[0] for name, kind in done.dtypes if kind in ("string", "binary")))
+        return done
+    monkeypatch.setattr(toxicity, "settle", watched)
+    toxicity.fit_toxicity(docs, docs.filter("doc_id < 1000").selectExpr("doc_id", "int(doc_id % 2 = 0) AS toxic"))
+    assert 0 < sum(kept) <= 1000 * 10 * 2
+
+
+def test_only_likely_labelled_texts_meet_the_labels(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'text' AS text")
+    marks = mark_table(docs.filter("doc_id % 50 = 0").selectExpr("xxhash64(doc_id) AS key"))
+    found = {r.doc_id for r in toxicity._likely_labelled(docs, marks).collect()}
+    assert found >= set(range(0, 5000, 50)) and len(found) < 110
+
+
 def _counts(text: str | None) -> tuple[int, ...]:
     found = re.findall(WORD, text or "")
     runs = Counter(zip(found, found[1:], found[2:]))
