@@ -47,10 +47,8 @@ def bare_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def letter_runs(words: Words, start: np.ndarray, end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of ``length`` characters of each word, with a mark at both ends, and each run's word."""
-    lead = np.flatnonzero((words.data & 0xC0) != 0x80)
-    first, last = np.searchsorted(lead, start), np.searchsorted(lead, end)
-    lead = np.append(lead, len(words.data))
-    chars = words.span_hashes(lead[:-1], lead[1:]) if len(lead) > 1 else np.zeros(0, np.uint64)
+    before, chars = words.characters()
+    first, last = before[start], before[end]
     size = last - first + 2
     begins = np.concatenate([[0], np.cumsum(size)])
     word = np.repeat(np.arange(len(size)), size)

@@ -60,6 +60,7 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     _sums: np.ndarray | None = None
+    _characters: tuple[np.ndarray, np.ndarray] | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -76,6 +77,16 @@ class Words:
     def hashes(self) -> np.ndarray:
         return self.span_hashes(self.start, self.end)
 
+    def characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many characters begin before each byte, and a hash of each character."""
+        if self._characters is None:
+            lead = (self.data & 0xC0) != 0x80
+            before = np.zeros(len(self.data) + 1, np.int64)
+            np.cumsum(lead, out=before[1:])
+            start = np.flatnonzero(lead)
+            self._characters = before, self.span_hashes(start, np.append(start[1:], len(self.data))[:len(start)])
+        return self._characters
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sum of a value per byte over each text."""
         sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
