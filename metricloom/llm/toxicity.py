@@ -59,10 +59,11 @@ class ToxicityModel:
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
         return np.where(self.keys[at] == hashes, at + 1, 0)
 
-    def pooled(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pooled(self, rows: np.ndarray, first: np.ndarray, places: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The strongest answer of each filter in each text, at least 0, and where it begins (-1: nowhere).
 
         ``first[i]:first[i + 1]`` are the words of text i. A filter never spans two texts.
+        Only training needs the ``places`` where the answers begin.
         """
         n = np.diff(first)
         text = np.repeat(np.arange(len(n)), n)
@@ -79,13 +80,15 @@ class ToxicityModel:
             top = np.maximum.reduceat(answer, starts, axis=0)
             texts, columns = own[starts], slice(w * FILTERS, (w + 1) * FILTERS)
             best[texts, columns] = np.maximum(top, 0)
+            if not places:
+                continue
             run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(own))))
             hit, filt = np.nonzero((answer == top[run]) & (answer > 0))
             where[own[hit], w * FILTERS + filt] = begin[hit]
         return best, where
 
     def logits(self, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return self.pooled(rows, first)[0] @ self.output[:-1] + self.output[-1]
+        return self.pooled(rows, first, places=False)[0] @ self.output[:-1] + self.output[-1]
 
     def score(self, words: Words) -> np.ndarray:
         """The calibrated score of each text."""
