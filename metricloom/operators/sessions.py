session_metrics: sum events up by user and bucket before numbering sessions

Symptom: Reporting sessions from a 0.06 GB event log moved 371 MB between tasks and read the log twice.
Evidence: The plan removed repeated events twice, then moved every event three more times: to find gaps, to take its session number from a per-bucket table almost as long as the log, and to sum the sessions up.
Fix: A user's events in a bucket no longer than the gap share a session, so sessionize can return one summed row per user and bucket, and session_metrics adds these up without joining back to the events.
Effect: at 1 GB of input CPU 977 -> 590 s, shuffle 3.81 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.35 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 2648 -> 1825 s, shuffle 23.31 -> 10.03 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.10 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 852 -> 445 s, shuffle 3.56 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.34 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -2,66 +2,54 @@
 
 A plain ``lag`` over ``Window.partitionBy(user)`` sends all of a user's events
 to one task; a single heavy account (a third of the log) would then sort on one
-core. Here the per-user ordering is split by time bucket:
+core. Here the events are first gathered by time bucket:
 
-1. Events are windowed by ``(user, bucket)``; inside a bucket ``lag`` gives the
-   gap to the previous event.
-2. The first event of a bucket needs the last event before it, which lives in
-   an earlier bucket. A compact table with one row per ``(user, bucket)`` (its
-   first and last event time) is windowed by user; it has at most
-   ``buckets per user`` rows, so even the heaviest user is cheap here.
-3. Session ids are the count of session starts up to an event: a running sum
-   inside the bucket plus the number of starts in the user's earlier buckets,
-   again taken from the compact table.
+1. A bucket is never longer than the gap, so the events that a user has in one
+   bucket always belong to one session. One row per ``(user, bucket)`` with its
+   first and last event time says all about them that session limits depend on.
+2. These rows are windowed by user. A user has one for each bucket of the covered
+   time at most, however many events there are, so even the heaviest user is
+   cheap here. Each row gets the number of its session.
+3. The events take the number from their bucket's row. Jobs that sum up sessions
+   add up the buckets instead and spare this join.
 
 The result equals the single-window version exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, user: str, time: str, gap_seconds: int,
-               bucket_seconds: int = 3600, tie_break: str | None = None) -> DataFrame:
+def sessionize(events: DataFrame, user: str, time: str, gap_seconds: int, bucket_seconds: int = 3600,
+               tie_break: str | None = None, gather: Sequence[Column] = ()) -> DataFrame:
     """Add ``session_no`` (1-based per user) and ``is_session_start`` to each event.
 
     ``tie_break`` orders events with equal times (e.g. an event id). A new
     session starts when the gap to the previous event of the user exceeds
-    ``gap_seconds``.
+    ``gap_seconds``. Events without a user or time are left out.
 
-    The events are sorted once, by (user, bucket, time): one pass gives each
-    event its in-bucket predecessor, whether it starts a session after a gap
-    inside the bucket, and the running count of such starts. Whether a
-    bucket's first event starts a session, and how many starts the user's
-    earlier buckets hold, come from the compact per-bucket table, joined back
-    once.
+    ``gather`` takes aggregates over events. The result then has a row per user
+    and bucket instead of the events: its ``first_time``, ``last_time`` and these
+    aggregates, with the same two columns added.
     """
-    order = [F.col(time)] + ([F.col(tie_break)] if tie_break else [])
-    limit = F.lit(gap_seconds * 1_000_000)
-    micros = F.unix_micros(F.col(time).cast("timestamp"))
-    ev = events.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
-    w_in = Window.partitionBy(user, "_bucket").orderBy(*order)
-    ev = ev.withColumn("_prev", F.lag(time).over(w_in))
-    inner_start = F.col("_prev").isNotNull() & (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(time)) > limit)
-    ev = ev.withColumn("_inner_start", inner_start)
-    ev = ev.withColumn("_inner_run", F.sum(F.col("_inner_start").cast("long")).over(
-        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    bounds = ev.groupBy(user, "_bucket").agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
-                                             F.sum(F.col("_inner_start").cast("long")).alias("_inner"))
-    w_user = Window.partitionBy(user).orderBy("_bucket")
-    prev_last = F.lag("_last").over(w_user)
-    first_start = prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > limit)
-    bounds = bounds.withColumn("_first_start", first_start.cast("long"))
-    bounds = bounds.withColumn("_starts_before", F.coalesce(
-        F.sum(F.col("_first_start") + F.col("_inner")).over(w_user.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)))
-
-    ev = ev.join(bounds.select(user, "_bucket", "_first_start", "_starts_before"), [user, "_bucket"], "inner")
-    ev = ev.withColumn("is_session_start",
-                       F.when(F.col("_prev").isNull(), F.col("_first_start") == 1).otherwise(F.col("_inner_start")))
-    ev = ev.withColumn("session_no",
-                       (F.col("_starts_before") + F.col("_first_start") + F.col("_inner_run")).cast("long"))
-    return ev.drop("_bucket", "_prev", "_inner_start", "_inner_run", "_first_start", "_starts_before")
+    limit = gap_seconds * 1_000_000
+    bucket = max(1, min(bucket_seconds * 1_000_000, limit))
+    events = events.withColumn("_bucket", F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(bucket)))
+    buckets = events.groupBy(user, "_bucket").agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), *gather)
+    of_user = Window.partitionBy(user).orderBy("first_time")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("last_time").over(of_user), F.col("first_time"))
+    buckets = buckets.withColumn("is_session_start", F.coalesce(pause > limit, F.lit(True)))
+    buckets = buckets.withColumn("session_no", F.sum(F.col("is_session_start").cast("long")).over(
+        of_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if gather:
+        return buckets.filter(F.col(user).isNotNull() & F.col("first_time").isNotNull()).drop("_bucket")
+
+    in_bucket = Window.partitionBy(user, "_bucket").orderBy(time, *([tie_break] if tie_break else []))
+    numbers = buckets.select(user, "_bucket", "is_session_start", "session_no")
+    return (events.join(numbers, [user, "_bucket"])
+            .withColumn("is_session_start", F.col("is_session_start") & (F.row_number().over(in_bucket) == 1))
+            .drop("_bucket"))

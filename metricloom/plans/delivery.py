@@ -539,16 +539,17 @@ SELECT city_id, previous::DOUBLE AS previous, current::DOUBLE AS current,
 def session_metrics(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessionise events by inactivity and report sessions, duration and orders per session by platform.
 
-    Session boundaries come from a time-bucketed window (see
+    Events are summed up per user and time bucket before they are put into sessions (see
     ``operators.sessions``), so one very active user never lands in one task.
     """
     ev = app_events(spark, data_dir, ["user_id", "event_time", "event", "platform"]).filter(
         F.col("user_id").isNotNull())
-    sess = sessionize(ev, "user_id", "event_time", gap_minutes * 60, tie_break="event_id")
-    per = sess.groupBy("user_id", "session_no").agg(
+    sess = sessionize(ev, "user_id", "event_time", gap_minutes * 60, gather=[
         F.min_by("platform", F.struct("event_time", "event_id")).alias("platform"),
-        F.min("event_time").alias("start"), F.max("event_time").alias("end"),
-        F.count_if(F.col("event") == "order").alias("orders"))
+        F.count_if(F.col("event") == "order").alias("orders")])
+    per = sess.groupBy("user_id", "session_no").agg(
+        F.min_by("platform", "first_time").alias("platform"), F.min("first_time").alias("start"),
+        F.max("last_time").alias("end"), F.sum("orders").alias("orders"))
     minutes = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")) / F.lit(60_000_000.0)
     out = per.groupBy("platform").agg(F.count(F.lit(1)).alias("sessions"), F.avg(minutes).alias("mean_minutes"),
                                       F.sum("orders").alias("_orders"))

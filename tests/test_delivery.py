@@ -129,3 +129,30 @@ def test_order_value_spread_on_odd_rows(spark):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     assert_same(d.order_value_spread(spark, odd), odd, d.ORDER_VALUE_SPREAD_SQL)
+
+
+def test_sessions_gathered_by_bucket(spark):
+    import datetime as dt
+    import random
+
+    from metricloom.operators.sessions import sessionize
+    # Made-up events, some of them without a user or a time.
+    rng = random.Random(3)
+    base = dt.datetime(2024, 3, 1)
+    rows = [(n, rng.choice([None, 1, 1, 1, 2, 3]), rng.choice([None, *[base + dt.timedelta(minutes=rng.randrange(6000))] * 20])) for n in range(800)]
+    df = spark.createDataFrame(rows, "event_id long, user_id long, t timestamp_ntz")
+    for gap in (0, 60, 1800, 7200):
+        events = sessionize(df, "user_id", "t", gap, tie_break="event_id")
+        buckets = sessionize(df, "user_id", "t", gap, gather=[F.count("event_id").alias("n")])
+        assert events.count() == sum(u is not None and t is not None for _, u, t in rows)
+        assert events.filter("is_session_start").count() == events.select("user_id", "session_no").distinct().count()
+        of_events = events.groupBy("user_id", "session_no").agg(F.min("t"), F.max("t"), F.count("t"))
+        of_buckets = buckets.groupBy("user_id", "session_no").agg(F.min("first_time"), F.max("last_time"), F.sum("n"))
+        assert sorted(of_events.collect()) == sorted(of_buckets.collect())
+
+
+def test_session_metrics_reads_the_log_once(spark, sf0001):
+    plan = d.session_metrics(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    # The copies of an event, the buckets, the users, the platforms and the share of all sessions.
+    assert plan.count("Exchange") == 5
