@@ -17,7 +17,8 @@ def order_review_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``order_row`` and ``review_row`` number the rows that repeat an order's total or a review. The
     numbering runs over one order or one buyer's lines of a product at a time; lines without a review
-    are spread by their own id instead of meeting in one group. The mean rating of a product is
+    are spread by their own id instead of meeting in one group. Lines are numbered
+    on their way to their order, which sorts them by order anyway. The mean rating of a product is
     aggregated and joined, so that a best-seller's lines never share a task.
     """
     orders = current_orders(spark, data_dir).select("order_id", "order_date", "status", F.col("total_amount").cast("decimal(18,2)").alias("total_amount"), "buyer_id")
@@ -27,17 +28,16 @@ def order_review_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = (read_table(spark, data_dir, "reviews", ["review_id", "user_id", "product_id", "rating", "review_date"])
                .groupBy(F.col("user_id").alias("buyer_id"), "product_id")
                .agg(F.max_by(F.struct("review_id", "rating", "review_date"), F.struct("review_date", "review_id")).alias("review")))
-    rows = (orders.join(lines, "order_id", "left").join(reviews, ["buyer_id", "product_id"], "left")
-            .select("*", "review.*").drop("review"))
-    ratings = rows.filter("rating IS NOT NULL").groupBy("product_id").agg(F.avg("rating").alias("product_rating"))
     of_order = Window.partitionBy("order_id")
-    alone = F.when(F.col("review_id").isNull(), F.xxhash64("order_id", "order_item_id"))
-    of_review = Window.partitionBy("review_id", alone).orderBy("order_item_id")
-    rows = rows.withColumns({
-        "order_row": F.row_number().over(of_order.orderBy("order_item_id")).cast("long"),
-        "items_per_order": F.sum("quantity").over(of_order),
-        "review_row": F.when(F.col("review_id").isNotNull(), F.row_number().over(of_review)).cast("long")})
-    rows = rows.join(ratings, "product_id", "left").join(products, "product_id", "left").join(categories, "category_id", "left")
+    lines = lines.withColumns({"order_row": F.row_number().over(of_order.orderBy("order_item_id")).cast("long"),
+                               "items_per_order": F.sum("quantity").over(of_order)})
+    rows = orders.join(lines, "order_id", "left").withColumn("order_row", F.coalesce("order_row", F.lit(1)))
+    rows = rows.join(reviews, ["buyer_id", "product_id"], "left").select("*", "review.*").drop("review")
+    ratings = rows.filter("rating IS NOT NULL").groupBy("product_id").agg(F.avg("rating").alias("product_rating"))
+    alone = F.when(F.col("review_id").isNull(), F.coalesce("order_item_id", "order_id"))
+    of_review = Window.partitionBy("review_id", alone).orderBy("order_item_id", "order_row")
+    rows = rows.withColumn("review_row", F.when(F.col("review_id").isNotNull(), F.row_number().over(of_review)).cast("long"))
+    rows = rows.join(ratings, "product_id", "left").join(products.join(categories, "category_id", "left"), "product_id", "left")
     return rows.select("order_id", "order_item_id", "order_date", "status", "total_amount", "buyer_id", "product_id", "title", "seller_id",
                        "category_id", "category_name", "quantity", "price_at_order_time", "review_id", "rating", "review_date", "order_row",
                        "review_row", "items_per_order", "product_rating")

@@ -7,6 +7,7 @@ import os
 import zipfile
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,35 @@ def test_order_review_mart_by_hand(spark, tmp_path):
                    (2, 12): ("paid", 2, 1, 3, 3, 4.0), (3, None): ("paid", None, 1, None, None, None)}
 
 
+def test_order_review_mart_on_odd_rows(spark, tmp_path):
+    # Made-up rows: a review id that two buyers share, lines that come twice, and missing buyers, products, quantities and ratings.
+    at = lambda d: dt.datetime(2024, 1, d)
+    orders = [(n, [5, 6, 7, None][n % 4], at(1 + n), [" Paid", None][n % 2], Decimal(n), at(2 + n)) for n in range(12)]
+    lines = [(n // 2, n // 2 % 10, [7, 8, None][n // 2 % 3], [2, None][n // 2 % 2], Decimal(1)) for n in range(48)] + [(99, None, 7, 1, Decimal(1))]
+    frames = {
+        "shop_orders": (orders + orders[:5], "order_id long, buyer_id long, order_date timestamp_ntz, status string, total_amount decimal(18,2), updated_at timestamp_ntz"),
+        "order_lines": (lines, "order_item_id long, order_id long, product_id long, quantity int, price_at_order_time decimal(18,2)"),
+        "products": ([(7, "mug", 1, 3), (9, "cup", 1, None)], "product_id long, title string, seller_id long, category_id long"),
+        "categories": ([(3, "home")], "category_id long, name string"),
+        "reviews": ([(1, 5, 7, 1.0, at(4)), (1, 6, 7, 4.0, at(5)), (2, 6, 8, None, at(5)), (3, None, 7, 2.0, at(5)), (4, 7, None, 2.0, at(5))],
+                    "review_id long, user_id long, product_id long, rating double, review_date timestamp_ntz"),
+    }
+    for name, (rows, schema) in frames.items():
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), tmp_path / f"{name}.parquet")
+    assert_same(review_mart.order_review_frame(spark, str(tmp_path)), str(tmp_path), review_mart.ORDER_REVIEW_MART_SQL)
+
+
+def test_lines_are_numbered_on_their_way_to_the_order(spark, sf001):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(broadcast, "-1")  # as with tables too large to copy to each task
+    try:
+        plan = review_mart.order_review_frame(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(broadcast)
+    # Orders and lines move by order for the mart and for the mean ratings, and not once more to number them.
+    assert plan.count("Exchange hashpartitioning(order_id") == 4
+
+
 def test_daily_kpis_match_the_whole_log(spark, sf0001, out_dir):
     assert_same(kpi_table.daily_kpi_refresh(spark, sf0001, out_dir), sf0001, kpi_table.DAILY_KPI_REFRESH_SQL)
 
