@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +30,10 @@ def add_delivery(spark: SparkSession, parts: DataFrame, figures: Callable[[DataF
     """
     schema = T.StructType(parts.schema.fields).add("event_month", "string")
     parts = parts.distinct().withColumn("event_month", F.date_format("event_day", "yyyy-MM")).hint("rebalance", "event_month")
-    path = write_run(parts.sortWithinPartitions("event_month", "event_day"), table, "parts", partition_by=["event_month"])
-    days = sorted(r[0] for r in spark.read.schema(schema).parquet(path).select("event_day").distinct().collect())
+    written = Observation()  # notes the days while the parts are written, so that they needn't be read again for them
+    parts = parts.sortWithinPartitions("event_month", "event_day").observe(written, F.collect_set("event_day").alias("days"))
+    write_run(parts, table, "parts", partition_by=["event_month"])
+    days = sorted(written.get["days"])
     if days:
         months = sorted({f"{day:%Y-%m}" for day in days})
         known = spark.read.schema(schema.add("run", "string")).parquet(f"{table}/parts")

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
 
 from metricloom.plans import feeds, kpi_table, listings, review_mart, startups
 from metricloom.sources.files import read_latest_run
@@ -97,6 +98,15 @@ def test_late_and_repeated_deliveries(spark, out_dir):
     assert kpi_table.take_delivery(spark, late.limit(0), out_dir) == []
 
 
+def test_a_delivery_reads_parts_once(spark, out_dir, monkeypatch):
+    read, paths = DataFrameReader.parquet, []
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *a, **b: paths.extend(a) or read(self, *a, **b))
+    events = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), "order", 5.0), (2, 1, None, "menu", None)],
+                                   "event_id long, user_id long, event_time timestamp_ntz, event string, revenue double")
+    assert kpi_table.take_delivery(spark, events, out_dir) == [dt.date(2024, 1, 1)]
+    assert len(paths) == 1
+
+
 def test_startup_analysis_table(spark, out_dir):
     data = os.path.join(data_root(), "sf0.1")
     got = startups.startup_analysis_table(spark, data, out_dir)
