@@ -23,9 +23,9 @@ def take_delivery(spark: SparkSession, events: DataFrame, table: str) -> list:
                         F.when(is_order, F.col("revenue").cast("decimal(18,2)")).alias("revenue"))
 
     def figures(known: DataFrame) -> DataFrame:
-        return known.groupBy("event_day").agg(
-            F.count_distinct("user_id").alias("active_users"), F.count("order_event").alias("orders"),
-            F.count_distinct(F.when(F.col("order_event").isNotNull(), F.col("user_id"))).alias("buyers"),
+        users = known.groupBy("event_day", "user_id").agg(F.count("order_event").alias("orders"), F.sum("revenue").alias("revenue"))
+        return users.groupBy("event_day").agg(
+            F.count("user_id").alias("active_users"), F.sum("orders").alias("orders"), F.count_if(F.col("orders") > 0).alias("buyers"),
             F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"))
     return add_delivery(spark, parts, figures, table)
 

@@ -107,6 +107,17 @@ def test_a_delivery_reads_parts_once(spark, out_dir, monkeypatch):
     assert len(paths) == 1
 
 
+def test_daily_figures_count_each_user_once_without_copying_rows(spark, monkeypatch):
+    monkeypatch.setattr(kpi_table, "add_delivery", lambda spark, parts, figures, table: figures(parts))
+    at = dt.datetime(2024, 1, 1)
+    events = spark.createDataFrame([(1, 1, at, "order", 5.0), (2, 1, at, " ORDER", 0.5), (3, 1, at, "menu", 9.0), (4, 2, at, "order", None), (5, 3, at, "menu", None),
+                                    (None, 4, at, "order", 1.0), (6, None, at, "order", 1.0), (7, 5, at, " ", 1.0), (8, 5, at + dt.timedelta(1), "menu", 1.0)],
+                                   "event_id long, user_id long, event_time timestamp_ntz, event string, revenue double")
+    figures = kpi_table.take_delivery(spark, events, "")
+    assert {r.event_day.day: tuple(r)[1:] for r in figures.collect()} == {1: (4, 3, 2, 6.5), 2: (1, 0, 0, 0.0)}
+    assert "Expand" not in figures._jdf.queryExecution().executedPlan().toString()
+
+
 def test_startup_analysis_table(spark, out_dir):
     data = os.path.join(data_root(), "sf0.1")
     got = startups.startup_analysis_table(spark, data, out_dir)
